@@ -9,17 +9,30 @@ return what they wrote, read back from storage.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerflow.operators.aggregates import latest_rows, row_count
+from ledgerflow.operators import contracts, delivery, privacy, profiling, quality
+from ledgerflow.operators.aggregates import hourly_totals, latest_rows, row_count
 from ledgerflow.plans import medallion
 from ledgerflow.plans.medallion import MedallionTables
-from ledgerflow.sources.tables import read_bronze, read_messages, run_folder, table_path
+from ledgerflow.sources.messages import decode_messages, encode_messages, split_decoded
+from ledgerflow.sources.tables import read_bronze, read_messages, read_table, run_folder, table_path, write_table
+
+log = logging.getLogger(__name__)
 
 BRONZE = "bronze_transactions"
 ARRIVALS = "bronze_arrivals"
 MESSAGES = "bank_messages"
 
+# Spark setting that holds the pseudonymisation secret.
+SECRET_SETTING = "spark.ledgerflow.pseudonym.secret"
+# Secret used when none is configured; it lets checks compare tokens but does
+# not protect anything, so production runs must set SECRET_SETTING.
+CHECK_SECRET = "test-secret-1"
+
 
 def _prepare(spark: SparkSession) -> None:
     # All pipeline times are UTC; this only affects how timestamps are shown.
@@ -76,3 +89,148 @@ def latest_hourly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write Silver, then count its rows as read back."""
     return row_count(silver_transactions(spark, data_dir))
+
+
+# ---------------------------------------------------------------- quality gate
+
+
+def quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine Bronze rows failing a quality rule, build Silver from the rest;
+    return the quarantined rows with their failed rules."""
+    tables = _fresh_tables(spark, "quarantine")
+    passed, held = quality.quarantine(bronze(spark, data_dir))
+    write_table(held, tables.quarantine)
+    medallion.write_silver(medallion.to_silver(passed), tables)
+    return read_table(spark, tables.quarantine)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure counts and shares per quality rule over all of Bronze."""
+    return quality.quality_report(bronze(spark, data_dir))
+
+
+def bronze_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route Bronze rows breaking the required-column rule apart from the others;
+    return every row's id, message id, verdict and violations."""
+    root = run_folder(spark, "schema-check")
+    checked = contracts.check_required(bronze(spark, data_dir)).select(
+        "transaction_id", "message_id", "accepted", "violations"
+    )
+    write_table(checked.filter(F.col("accepted")), f"{root}/accepted")
+    write_table(checked.filter(~F.col("accepted")), f"{root}/rejected")
+    return read_table(spark, f"{root}/accepted").unionByName(read_table(spark, f"{root}/rejected"))
+
+
+def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts and shares per Bronze column."""
+    return quality.column_null_profile(bronze(spark, data_dir))
+
+
+def volume_null_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly Bronze volume and null rate against the trailing day, with drop and spike flags."""
+    return quality.volume_null_monitor(bronze(spark, data_dir))
+
+
+# ---------------------------------------------------------------- privacy
+
+
+def mask_accounts_redacted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows with the account id redacted to its shape."""
+    rows = bronze(spark, data_dir).select("transaction_id", "message_id", "account_id")
+    return privacy.mask_accounts(rows)
+
+
+def pseudonymise_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows with the account id replaced by its keyed pseudonym."""
+    secret = spark.conf.get(SECRET_SETTING, None)
+    if not secret:
+        log.warning("%s is not set; using the check secret, which protects nothing", SECRET_SETTING)
+        secret = CHECK_SECRET
+    rows = bronze(spark, data_dir).select("transaction_id", "message_id", "account_id")
+    return privacy.pseudonymise_accounts(rows, secret)
+
+
+# ---------------------------------------------------------------- Bronze profiles
+
+
+def duplicate_transactions_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repeated transaction id: rows, deliveries, versions and whether valid versions conflict."""
+    return profiling.duplicate_transactions(bronze(spark, data_dir))
+
+
+def late_arrivals_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event hour: rows, rows published over 15 minutes late, largest lag."""
+    return profiling.late_arrivals_by_hour(bronze(spark, data_dir), 15)
+
+
+def silver_reconciliation_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event date: Bronze rows, invalid rows, valid ids and repeated valid rows."""
+    return profiling.reconciliation_by_day(bronze(spark, data_dir))
+
+
+def unknown_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction type values outside the four known ones, with row, valid-row and id counts."""
+    return profiling.unknown_types(bronze(spark, data_dir))
+
+
+def account_format_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account id values not in the producer's format, with row and id counts."""
+    return profiling.malformed_accounts(bronze(spark, data_dir))
+
+
+def amount_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of valid amounts per transaction type."""
+    return profiling.amount_quantiles(bronze(spark, data_dir))
+
+
+def publish_lag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and p99 publish lag per event date."""
+    return profiling.publish_lag_quantiles(bronze(spark, data_dir))
+
+
+def hourly_distinct_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct active accounts per transaction type and hour."""
+    return profiling.hourly_distinct_accounts(bronze(spark, data_dir))
+
+
+# ---------------------------------------------------------------- messages
+
+
+def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered message with its verdict, rejection reason and decoded fields."""
+    return decode_messages(messages(spark, data_dir)).drop("payload")
+
+
+def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows exported as five-field JSON wire messages."""
+    return encode_messages(bronze(spark, data_dir))
+
+
+def message_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected deliveries and message ids per rejection reason."""
+    return delivery.reject_summary(decode_messages(messages(spark, data_dir)))
+
+
+def message_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message ids delivered more than once or sharing a payload with other message ids."""
+    return delivery.redeliveries(messages(spark, data_dir))
+
+
+def extra_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level payload keys beyond the five-field schema, with row and message counts."""
+    return delivery.extra_fields(decode_messages(messages(spark, data_dir)))
+
+
+def messages_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver built straight from delivered messages: decode, keep valid, one row per id."""
+    return medallion.to_silver(_accepted_bronze(spark, data_dir))
+
+
+def messages_to_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly Gold computed straight from delivered messages."""
+    return hourly_totals(messages_to_silver(spark, data_dir))
+
+
+def _accepted_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    accepted, _ = split_decoded(decode_messages(messages(spark, data_dir)))
+    return accepted

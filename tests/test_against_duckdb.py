@@ -1,19 +1,15 @@
+"""Every query with a DuckDB statement beside its code returns the same rows."""
+
 import pytest
 
 from ledgerflow import jobs
-from ledgerflow.sqltext import sql_text
+from ledgerflow.sqltext import sql_files, sql_text
 from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 
-CORE = [
-    "silver_transactions",
-    "gold_type_totals",
-    "gold_hourly_totals",
-    "silver_row_count",
-    "medallion_refresh",
-]
+NAMES = sorted(sql_files())
 
 
-@pytest.mark.parametrize("name", CORE)
+@pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_duckdb(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
