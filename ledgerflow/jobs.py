@@ -9,14 +9,15 @@ return what they wrote, read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import contracts, delivery, privacy, profiling, quality
+from ledgerflow.operators import arrivals, contracts, delivery, privacy, profiling, quality
 from ledgerflow.operators.aggregates import hourly_totals, latest_rows, row_count
-from ledgerflow.plans import medallion
+from ledgerflow.plans import backfill, incremental, medallion
 from ledgerflow.plans.medallion import MedallionTables
 from ledgerflow.sources.messages import decode_messages, encode_messages, split_decoded
 from ledgerflow.sources.tables import read_bronze, read_messages, read_table, run_folder, table_path, write_table
@@ -234,3 +235,78 @@ def messages_to_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def _accepted_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted, _ = split_decoded(decode_messages(messages(spark, data_dir)))
     return accepted
+
+
+# ---------------------------------------------------------------- incremental and backfill
+
+# The range the backfill job rebuilds, inclusive, as UTC dates.
+BACKFILL_START = dt.date(2024, 3, 10)
+BACKFILL_END = dt.date(2024, 3, 12)
+
+
+def _refreshed_then_merged(spark: SparkSession, data_dir: str) -> MedallionTables:
+    """Full refresh over bronze_transactions, then an incremental merge of the
+    bronze_arrivals batch read as a file stream."""
+    tables = _fresh_tables(spark, "incremental")
+    medallion.refresh(spark, bronze(spark, data_dir), tables)
+    incremental.refresh_incremental(
+        spark,
+        data_dir,
+        tables,
+        checkpoint=f"{tables.root}/_checkpoints/arrivals",
+        file_pattern=f"{ARRIVALS}.parquet",
+    )
+    return tables
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after merging the newly landed batch into a full refresh of the earlier Bronze."""
+    return medallion.read_silver(spark, _refreshed_then_merged(spark, data_dir))
+
+
+def incremental_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold hourly after the incremental merge."""
+    return medallion.read_gold_hourly(spark, _refreshed_then_merged(spark, data_dir))
+
+
+def incremental_gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold totals after the incremental merge."""
+    return medallion.read_gold_totals(spark, _refreshed_then_merged(spark, data_dir))
+
+
+def arrival_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction id of the new batch as new, redelivery or revision."""
+    return arrivals.classify_arrivals(bronze(spark, data_dir), bronze(spark, data_dir, ARRIVALS))
+
+
+def incremental_touched_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event dates the new batch can change in Silver, with the number of ids on each."""
+    return arrivals.touched_dates(bronze(spark, data_dir), bronze(spark, data_dir, ARRIVALS))
+
+
+def _backfilled(spark: SparkSession, data_dir: str) -> MedallionTables:
+    tables = _fresh_tables(spark, "backfill")
+    source = bronze(spark, data_dir)
+    medallion.refresh(spark, source, tables)
+    backfill.backfill(spark, source, tables, BACKFILL_START, BACKFILL_END)
+    return tables
+
+
+def date_range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows of 2024-03-10..2024-03-12 after rebuilding that range from Bronze."""
+    tables = _backfilled(spark, data_dir)
+    return (
+        medallion.read_silver(spark, tables, with_partition=True)
+        .where(F.col(medallion.PARTITION).between(F.lit(BACKFILL_START), F.lit(BACKFILL_END)))
+        .drop(medallion.PARTITION)
+    )
+
+
+def backfill_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold hourly rows of the backfilled range."""
+    tables = _backfilled(spark, data_dir)
+    return (
+        medallion.read_gold_hourly(spark, tables, with_partition=True)
+        .where(F.col(medallion.PARTITION).between(F.lit(BACKFILL_START), F.lit(BACKFILL_END)))
+        .drop(medallion.PARTITION)
+    )
