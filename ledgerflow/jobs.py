@@ -20,6 +20,7 @@ from ledgerflow.operators.aggregates import hourly_totals, latest_rows, row_coun
 from ledgerflow.plans import backfill, incremental, medallion
 from ledgerflow.plans.medallion import MedallionTables
 from ledgerflow.sources.messages import decode_messages, encode_messages, split_decoded
+from ledgerflow.streaming import ingest, medallion_stream, rejects
 from ledgerflow.sources.tables import read_bronze, read_messages, read_table, run_folder, table_path, write_table
 
 log = logging.getLogger(__name__)
@@ -310,3 +311,75 @@ def backfill_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col(medallion.PARTITION).between(F.lit(BACKFILL_START), F.lit(BACKFILL_END)))
         .drop(medallion.PARTITION)
     )
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the message-to-Bronze ingest stream until caught up; return Bronze as landed."""
+    root = run_folder(spark, "ingest")
+    query = ingest.ingest_stream(
+        ingest.message_stream(spark, data_dir, f"{MESSAGES}.parquet"),
+        bronze=f"{root}/bronze",
+        rejects=f"{root}/rejects",
+        checkpoint=f"{root}/_checkpoints/ingest",
+    )
+    query.awaitTermination()
+    return ingest.read_landed_bronze(spark, f"{root}/bronze")
+
+
+def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the reject counter stream until caught up; return counts per publish hour and reason."""
+    root = run_folder(spark, "reject-counts")
+    table = f"{root}/reject_counts"
+    query = rejects.reject_counts_stream(
+        ingest.message_stream(spark, data_dir, f"{MESSAGES}.parquet"), table, f"{root}/_checkpoints/rejects"
+    )
+    query.awaitTermination()
+    return read_table(spark, table, "publish_hour timestamp, reason string, deliveries long")
+
+
+def _stream_tables(spark: SparkSession, label: str) -> medallion_stream.StreamTables:
+    return medallion_stream.StreamTables(run_folder(spark, label))
+
+
+def _run_stream_silver(spark: SparkSession, data_dir: str, tables) -> None:
+    source = medallion_stream.bronze_stream(spark, data_dir, f"{BRONZE}.parquet")
+    medallion_stream.run_until_caught_up(medallion_stream.start_silver(source, tables))
+
+
+def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run streaming Silver over Bronze until caught up; return the Silver it wrote."""
+    tables = _stream_tables(spark, "stream-silver")
+    _run_stream_silver(spark, data_dir, tables)
+    return read_table(spark, tables.silver, medallion_stream.schemas.SILVER)
+
+
+def stream_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run streaming Silver, then streaming hourly Gold; return the closed hours emitted."""
+    tables = _stream_tables(spark, "stream-hourly")
+    _run_stream_silver(spark, data_dir, tables)
+    medallion_stream.run_until_caught_up(medallion_stream.start_gold_hourly(spark, tables))
+    return read_table(spark, tables.gold_hourly, medallion_stream.schemas.GOLD_HOURLY)
+
+
+def stream_gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run streaming Silver, then streaming totals per type; return the running totals."""
+    tables = _stream_tables(spark, "stream-totals")
+    _run_stream_silver(spark, data_dir, tables)
+    medallion_stream.run_until_caught_up(medallion_stream.start_gold_totals(spark, tables))
+    return read_table(spark, tables.gold_totals, medallion_stream.schemas.GOLD_TOTALS)
+
+
+def stream_messages_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The always-on job: messages -> streaming Silver -> both streaming Gold tables; returns Gold totals."""
+    tables = _stream_tables(spark, "stream-messages")
+    decoded = decode_messages(ingest.message_stream(spark, data_dir, f"{MESSAGES}.parquet"))
+    accepted, _ = split_decoded(decoded)
+    medallion_stream.run_until_caught_up(medallion_stream.start_silver(accepted, tables))
+    medallion_stream.run_until_caught_up(
+        medallion_stream.start_gold_hourly(spark, tables),
+        medallion_stream.start_gold_totals(spark, tables),
+    )
+    return read_table(spark, tables.gold_totals, medallion_stream.schemas.GOLD_TOTALS)
