@@ -290,3 +290,34 @@ def test_distinct_accounts_within_error(spark, request, folder):
     assert set(got) == set(exact)
     for k, accts in exact.items():
         assert abs(got[k] - len(accts)) <= max(0.1 * len(accts), 2), k
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_messages_to_silver_and_hourly(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    table = pq.read_table(os.path.join(data_dir, "bank_messages.parquet")).to_pylist()
+    best = {}
+    for row in table:
+        reason, f = decode(row["payload"])
+        if reason or not (math.isfinite(f["amount"]) and f["amount"] > 0):
+            continue
+        key = (f["timestamp"], f["amount"], f["account_id"], f["transaction_type"])
+        if f["transaction_id"] not in best or key < best[f["transaction_id"]][0]:
+            best[f["transaction_id"]] = (key, f)
+    got = {}
+    for r in jobs.messages_to_silver(spark, data_dir).collect():
+        assert r.transaction_id not in got
+        got[r.transaction_id] = (r.account_id, r.amount, r.transaction_type, r.timestamp)
+    assert got == {
+        tid: (f["account_id"], f["amount"], f["transaction_type"], f["timestamp"]) for tid, (_, f) in best.items()
+    }
+    hourly = defaultdict(lambda: [0, 0.0])
+    for _, f in best.values():
+        h = hourly[(f["transaction_type"], f["timestamp"].replace(minute=0, second=0, microsecond=0))]
+        h[0] += 1
+        h[1] += f["amount"]
+    rows = jobs.messages_to_gold_hourly(spark, data_dir).collect()
+    assert len(rows) == len(hourly)
+    for r in rows:
+        n, total = hourly[(r.transaction_type, r.hour_window)]
+        assert r.total_transactions == n and math.isclose(r.total_amount, total, rel_tol=1e-12)
