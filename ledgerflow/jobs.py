@@ -21,7 +21,7 @@ from ledgerflow.plans import backfill, incremental, medallion
 from ledgerflow.plans.medallion import MedallionTables
 from ledgerflow.sources.messages import decode_messages, encode_messages, split_decoded
 from ledgerflow.streaming import ingest, medallion_stream, rejects
-from ledgerflow.sources.tables import read_bronze, read_messages, read_table, run_folder, table_path, write_table
+from ledgerflow.sources.tables import read_bronze, read_messages, read_table, run_folder, spread, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,7 @@ def bronze(spark: SparkSession, data_dir: str, name: str = BRONZE) -> DataFrame:
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     _prepare(spark)
-    return read_messages(spark, table_path(data_dir, MESSAGES))
+    return spread(read_messages(spark, table_path(data_dir, MESSAGES)))
 
 
 def _fresh_tables(spark: SparkSession, label: str) -> MedallionTables:

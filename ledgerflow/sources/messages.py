@@ -47,26 +47,47 @@ def _bracket_step(c: Column) -> Column:
     return F.when(c.isin("{", "["), 1).when(c.isin("}", "]"), -1).otherwise(0)
 
 
-def _nothing_after_object(payload: Column) -> Column:
-    """True when no JSON value follows the first top-level object.
+# Bracket pairs removed by regex before the rare per-character depth scan;
+# payloads nested deeper than this inside the object fall back to the scan.
+_PAIR_PASSES = 6
 
-    String literals are blanked and the rest reduced to its brackets. Inside
-    the outer pair the bracket depth must never drop below zero; if it does,
-    the outer object closed early and something follows it. Almost every
-    payload reduces to "{}" and skips the scan.
-    """
-    blanked = F.regexp_replace(payload, _JSON_STRING, '""')
-    brackets = F.regexp_replace(blanked, r"[^\[\]{}]", "")
-    inner = brackets.substr(F.lit(2), F.length(brackets) - 2)
-    lowest = F.aggregate(
-        F.split(inner, ""),
+
+def _never_below_zero(brackets: Column) -> Column:
+    """True when the running bracket depth of `brackets` never drops below zero."""
+    return F.aggregate(
+        F.split(brackets, ""),
         F.struct(F.lit(0).alias("d"), F.lit(0).alias("lo")),
         lambda acc, c: F.struct(
             (acc["d"] + _bracket_step(c)).alias("d"),
             F.least(acc["lo"], acc["d"] + _bracket_step(c)).alias("lo"),
         ),
-    )["lo"]
-    return blanked.rlike(_ONE_OBJECT_SHAPE) & ((brackets == F.lit("{}")) | (lowest >= 0))
+    )["lo"] >= 0
+
+
+def _flag_single_object(df: DataFrame, payload: str, out: str) -> DataFrame:
+    """Add boolean `out`: true when no JSON value follows the first top-level object.
+
+    String literals are blanked and the rest reduced to its brackets. Inside
+    the outer pair the brackets must balance: adjacent pairs are removed by a
+    few regex passes, which empties any balanced sequence of moderate depth.
+    If something is left (an object that closed early, or deep nesting), a
+    per-character scan decides whether the depth ever drops below zero. Each
+    stage is its own projection, so the regex work stays in generated code
+    and only the rare fallback is interpreted.
+    """
+    blanked = df.withColumn("__blank", F.regexp_replace(F.col(payload), _JSON_STRING, '""'))
+    brackets = F.regexp_replace(F.col("__blank"), r"[^\[\]{}]", "")
+    staged = blanked.withColumn("__shape", F.col("__blank").rlike(_ONE_OBJECT_SHAPE)).withColumn(
+        "__inner", brackets.substr(F.lit(2), F.length(brackets) - 2)
+    )
+    reduced = F.col("__inner")
+    for _ in range(_PAIR_PASSES):
+        reduced = F.regexp_replace(reduced, r"\{\}|\[\]", "")
+    staged = staged.withColumn("__reduced", reduced)
+    single = F.col("__shape") & F.when(F.col("__reduced") == F.lit(""), F.lit(True)).otherwise(
+        _never_below_zero(F.col("__inner"))
+    )
+    return staged.withColumn(out, single).drop("__blank", "__shape", "__inner", "__reduced")
 
 
 def decode_messages(df: DataFrame, payload: str = "payload") -> DataFrame:
@@ -76,45 +97,56 @@ def decode_messages(df: DataFrame, payload: str = "payload") -> DataFrame:
     the five decoded fields (NULL when rejected): amount as double, timestamp
     as a UTC instant with microseconds, text exactly as sent. All input
     columns are kept. Works unchanged on streaming DataFrames.
+
+    The payload is parsed once; field extraction and the checks are separate
+    projections over the parsed value, which the optimizer keeps apart
+    because the parse is too costly to repeat.
     """
-    p = F.col(payload)
-    v = F.try_parse_json(p)
-    well_formed = F.coalesce(
-        v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & _nothing_after_object(p),
-        F.lit(False),
+    keep = [c for c in df.columns if c not in ("status", "reason", *MESSAGE_FIELDS)]
+    parsed = _flag_single_object(df.select(*keep, F.try_parse_json(F.col(payload)).alias("__v")), payload, "__single")
+    v = F.col("__v")
+    fields = parsed.select(
+        *keep,
+        F.coalesce(
+            v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & F.col("__single"), F.lit(False)
+        ).alias("__object"),
+        *[F.variant_get(v, f"$.{n}", "variant").alias(f"__{n}") for n in MESSAGE_FIELDS],
     )
-    raw = {name: F.variant_get(v, f"$.{name}", "variant") for name in MESSAGE_FIELDS}
-    kind = {name: F.schema_of_variant(raw[name]) for name in MESSAGE_FIELDS}
-
+    kind = {n: F.schema_of_variant(F.col(f"__{n}")) for n in MESSAGE_FIELDS}
     missing = F.lit(False)
-    for name in MESSAGE_FIELDS:
-        missing = missing | raw[name].isNull() | (kind[name] == F.lit("VOID"))
+    for n in MESSAGE_FIELDS:
+        missing = missing | F.col(f"__{n}").isNull() | (kind[n] == F.lit("VOID"))
     wrong = ~kind["amount"].rlike(_NUMBER_TYPES)
-    for name in _STRING_FIELDS:
-        wrong = wrong | (kind[name] != F.lit("STRING"))
-    instant = parse_iso_instant(F.variant_get(v, "$.timestamp", "string"))
-
-    reason = (
-        F.when(~well_formed, F.lit(MALFORMED))
+    for n in _STRING_FIELDS:
+        wrong = wrong | (kind[n] != F.lit("STRING"))
+    text = {n: F.variant_get(F.col(f"__{n}"), "$", "string") for n in _STRING_FIELDS}
+    checked = fields.select(
+        *keep,
+        *[F.col(f"__{n}") for n in MESSAGE_FIELDS],
+        F.when(~F.col("__object"), F.lit(MALFORMED))
         .when(missing, F.lit(MISSING_FIELD))
         .when(wrong, F.lit(WRONG_TYPE))
-        .when(instant.isNull(), F.lit(BAD_TIMESTAMP))
+        .alias("__early"),
+    ).select(
+        *keep,
+        "__early",
+        *[F.when(F.col("__early").isNull(), text[n]).alias(n) for n in _STRING_FIELDS if n != "timestamp"],
+        F.when(F.col("__early").isNull(), F.variant_get(F.col("__amount"), "$", "double")).alias("amount"),
+        F.when(F.col("__early").isNull(), parse_iso_instant(text["timestamp"])).alias("timestamp"),
     )
+    reason = F.coalesce(F.col("__early"), F.when(F.col("timestamp").isNull(), F.lit(BAD_TIMESTAMP)))
     ok = reason.isNull()
-    decoded = {
-        "transaction_id": F.variant_get(v, "$.transaction_id", "string"),
-        "account_id": F.variant_get(v, "$.account_id", "string"),
-        "amount": F.variant_get(v, "$.amount", "double"),
-        "transaction_type": F.variant_get(v, "$.transaction_type", "string"),
-        "timestamp": instant,
-    }
-    keep = [c for c in df.columns if c not in ("status", "reason", *MESSAGE_FIELDS)]
-    return df.select(
-        *keep,
+    out = [
+        *[F.col(c) for c in keep],
         F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("status"),
         reason.alias("reason"),
-        *[F.when(ok, decoded[n]).alias(n) for n in MESSAGE_FIELDS],
-    )
+        *[F.when(ok, F.col(n)).alias(n) for n in MESSAGE_FIELDS],
+    ]
+    # Each row is emitted through a one-element generator. Filters applied
+    # later on status or decoded fields then stay above it instead of being
+    # rewritten into the full decode expressions below, which would parse
+    # every payload again for each condition.
+    return checked.select(F.inline(F.array(F.struct(*out))))
 
 
 def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
