@@ -306,11 +306,7 @@ def date_range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold hourly rows of the backfilled range."""
     tables = _backfilled(spark, data_dir)
-    return (
-        medallion.read_gold_hourly(spark, tables, with_partition=True)
-        .where(F.col(medallion.PARTITION).between(F.lit(BACKFILL_START), F.lit(BACKFILL_END)))
-        .drop(medallion.PARTITION)
-    )
+    return medallion.read_gold_hourly(spark, tables).where(backfill.in_range("hour_window", BACKFILL_START, BACKFILL_END))
 
 
 # ---------------------------------------------------------------- streaming

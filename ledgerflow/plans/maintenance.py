@@ -1,6 +1,6 @@
 """Date-partition maintenance shared by incremental refresh and backfill.
 
-Silver and Gold hourly are partitioned by UTC event date. A change is staged
+Silver is partitioned by UTC event date. A change is staged
 in full under the table root's staging folder first, then published with a
 dynamic partition overwrite, so no write ever reads the table it replaces.
 Dates whose new content is empty are overwritten with an empty file, since a
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.timecols import utc_date, utc_hour_start
 from ledgerflow.operators.aggregates import hourly_totals
+from ledgerflow.schemas import GOLD_HOURLY
 from ledgerflow.plans.medallion import (
     PARTITION,
     MedallionTables,
@@ -36,6 +37,26 @@ def collect_dates(df: DataFrame, col: str = PARTITION) -> list[dt.date]:
     return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
 
 
+def by_date(df: DataFrame) -> DataFrame:
+    """Cluster rows by date before a date-partitioned write.
+
+    The rebalance hint lets adaptive execution give each date as many tasks
+    as its size needs: a small date becomes one file, a large date several
+    files of the advisory size, instead of one file per date in every task.
+    """
+    return df.hint("rebalance", PARTITION)
+
+
+def dates_with_files(df: DataFrame) -> set[dt.date]:
+    """Dates of the partition folders a date-partitioned table read has files in."""
+    found = set()
+    for path in df.inputFiles():
+        for part in path.split("/"):
+            if part.startswith(f"{PARTITION}="):
+                found.add(dt.date.fromisoformat(part.split("=", 1)[1]))
+    return found
+
+
 def replace_dates(
     spark: SparkSession,
     content: DataFrame,
@@ -49,10 +70,10 @@ def replace_dates(
     if not dates:
         return
     staged_path = f"{staging}/{uuid.uuid4().hex[:12]}"
-    write_table(content, staged_path, partition_by=(PARTITION,))
+    write_table(by_date(content), staged_path, partition_by=(PARTITION,))
     staged = spark.read.schema(content.schema).parquet(staged_path)
     write_table(staged, table, partition_by=(PARTITION,), dynamic=True)
-    written = set(collect_dates(staged))
+    written = dates_with_files(staged)
     empty = content.drop(PARTITION).limit(0)
     for d in dates:
         if d not in written:
@@ -62,22 +83,22 @@ def replace_dates(
 def refresh_gold_hours(spark: SparkSession, tables: MedallionTables, hours: DataFrame) -> None:
     """Recompute Gold hourly for the hours in `hours` (column hour_window) from
     Silver as written, keep every other hour as written, then roll Gold totals
-    up again."""
+    up again.
+
+    Only the Silver dates holding a touched hour are scanned. Gold hourly is
+    calendar-sized, so its new contents are staged in full and then replace
+    the table.
+    """
     hours = hours.select("hour_window").distinct()
     dates = collect_dates(hours.select(utc_date("hour_window").alias(PARTITION)))
     if not dates:
         return
-    date_list = [F.lit(d) for d in dates]
-    silver = read_silver(spark, tables, with_partition=True).where(F.col(PARTITION).isin(*date_list))
+    silver = read_silver(spark, tables, with_partition=True).where(F.col(PARTITION).isin(*[F.lit(d) for d in dates]))
     recomputed = hourly_totals(silver.drop(PARTITION)).join(F.broadcast(hours), "hour_window", "left_semi")
-    kept = (
-        read_gold_hourly(spark, tables, with_partition=True)
-        .where(F.col(PARTITION).isin(*date_list))
-        .drop(PARTITION)
-        .join(F.broadcast(hours), "hour_window", "left_anti")
-    )
-    content = kept.unionByName(recomputed).withColumn(PARTITION, utc_date("hour_window"))
-    replace_dates(spark, content, tables.gold_hourly, dates, tables.staging("gold_hourly"))
+    kept = read_gold_hourly(spark, tables).join(F.broadcast(hours), "hour_window", "left_anti")
+    staged_path = f"{tables.staging('gold_hourly')}/{uuid.uuid4().hex[:12]}"
+    write_table(kept.unionByName(recomputed), staged_path)
+    write_table(spark.read.schema(GOLD_HOURLY).parquet(staged_path), tables.gold_hourly)
     write_gold_totals(spark, tables)
 
 

@@ -5,9 +5,12 @@ Gold tables derive from that snapshot, so the three tables always agree even
 while Bronze keeps growing. Each table is replaced as a whole, so rerunning
 after a partial failure repairs all three.
 
-Gold hourly is computed from the Silver snapshot (one scan of three columns)
-and Gold totals are rolled up from Gold hourly, which holds at most one row
-per type and hour, instead of scanning Silver a second time.
+Silver is partitioned by event date so incremental refreshes and backfills
+rewrite only the dates they touch. Gold hourly holds at most one row per type
+and hour, a size set by the calendar rather than the data volume, so it is one
+unpartitioned table. It is computed from the Silver snapshot (one scan of
+three columns), and Gold totals are rolled up from it instead of scanning
+Silver a second time.
 """
 
 from __future__ import annotations
@@ -27,7 +30,6 @@ from ledgerflow.sources.tables import read_table, write_table
 PARTITION = "event_date"
 
 _SILVER_STORED = T.StructType([*schemas.SILVER.fields, T.StructField(PARTITION, T.DateType())])
-_HOURLY_STORED = T.StructType([*schemas.GOLD_HOURLY.fields, T.StructField(PARTITION, T.DateType())])
 
 
 @dataclass(frozen=True)
@@ -65,9 +67,8 @@ def read_silver(spark: SparkSession, tables: MedallionTables, with_partition: bo
     return df if with_partition else df.select(*schemas.SILVER_COLUMNS)
 
 
-def read_gold_hourly(spark: SparkSession, tables: MedallionTables, with_partition: bool = False) -> DataFrame:
-    df = read_table(spark, tables.gold_hourly, _HOURLY_STORED)
-    return df if with_partition else df.select(*(f.name for f in schemas.GOLD_HOURLY.fields))
+def read_gold_hourly(spark: SparkSession, tables: MedallionTables) -> DataFrame:
+    return read_table(spark, tables.gold_hourly, schemas.GOLD_HOURLY)
 
 
 def read_gold_totals(spark: SparkSession, tables: MedallionTables) -> DataFrame:
@@ -83,7 +84,7 @@ def write_gold(spark: SparkSession, tables: MedallionTables) -> None:
     """Rebuild both Gold tables from the Silver table as written."""
     snapshot = read_silver(spark, tables)
     hourly = hourly_totals(snapshot)
-    write_table(hourly.withColumn(PARTITION, utc_date("hour_window")), tables.gold_hourly, partition_by=(PARTITION,))
+    write_table(hourly, tables.gold_hourly)
     write_gold_totals(spark, tables)
 
 
