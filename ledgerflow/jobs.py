@@ -21,7 +21,16 @@ from ledgerflow.plans import backfill, incremental, medallion
 from ledgerflow.plans.medallion import MedallionTables
 from ledgerflow.sources.messages import decode_messages, encode_messages, split_decoded
 from ledgerflow.streaming import ingest, medallion_stream, rejects
-from ledgerflow.sources.tables import read_bronze, read_messages, read_table, run_folder, spread, table_path, write_table
+from ledgerflow.sources.tables import (
+    read_bronze,
+    read_messages,
+    read_table,
+    run_folder,
+    spread,
+    table_path,
+    workspace_root,
+    write_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -215,6 +224,7 @@ def message_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message ids delivered more than once or sharing a payload with other message ids."""
+    workspace_root(spark)
     return delivery.redeliveries(messages(spark, data_dir))
 
 

@@ -20,34 +20,44 @@ def redeliveries(messages: DataFrame) -> DataFrame:
     published under another message id: deliveries, max_attempt and
     other_ids (distinct other message ids sharing one of its payloads).
 
-    Counting other ids needs no pairs for the usual case of one payload per
-    message id: it is the payload's id count minus one. Only message ids
-    carrying several different payloads (not expected from the producer) are
-    matched id by id.
+    Deliveries are first folded per (message id, payload), so copies cost one
+    row per task before any shuffle, and the folded table is checkpointed so
+    the log is scanned once. Counting other ids needs no pairs in the
+    usual case of one payload per message id: it is the payload's id count
+    minus one. Only message ids carrying several different payloads (not
+    expected from the producer) are matched id by id.
     """
-    per_message = messages.groupBy("message_id").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.max("delivery_attempt").alias("max_attempt"),
+    # The folded pairs feed every branch below; checkpointing them to the
+    # session's checkpoint directory reads the message log once.
+    pairs = (
+        messages.groupBy("message_id", _payload_key())
+        .agg(F.count(F.lit(1)).alias("n"), F.max("delivery_attempt").alias("attempt"))
+        .checkpoint()
+    )
+    per_message = pairs.groupBy("message_id").agg(
+        F.sum("n").cast("long").alias("deliveries"),
+        F.max("attempt").alias("max_attempt"),
+        F.count(F.lit(1)).alias("payloads"),
+        F.min("payload_key").alias("payload_key"),
     )
-    pairs = messages.select("message_id", _payload_key()).distinct()
     ids_per_payload = pairs.groupBy("payload_key").agg(F.count(F.lit(1)).alias("ids"))
-    payloads_per_id = pairs.groupBy("message_id").agg(F.count(F.lit(1)).alias("payloads"))
     single = (
-        payloads_per_id.filter(F.col("payloads") == 1)
-        .join(pairs, "message_id")
+        per_message.where(F.col("payloads") == 1)
         .join(ids_per_payload, "payload_key")
-        .select("message_id", (F.col("ids") - 1).alias("other_ids"))
+        .select("message_id", "deliveries", "max_attempt", (F.col("ids") - 1).alias("other_ids"))
     )
-    several = payloads_per_id.filter(F.col("payloads") > 1).join(pairs, "message_id").select("message_id", "payload_key")
+    several = per_message.where(F.col("payloads") > 1).select("message_id", "deliveries", "max_attempt")
+    several_pairs = pairs.select("message_id", "payload_key").join(several.select("message_id"), "message_id", "left_semi")
     others = (
-        several.join(pairs.withColumnRenamed("message_id", "other_id"), "payload_key")
+        several_pairs.join(pairs.select(F.col("message_id").alias("other_id"), "payload_key"), "payload_key")
+        .where(F.col("other_id") != F.col("message_id"))
         .groupBy("message_id")
-        .agg(F.count_distinct(F.when(F.col("other_id") != F.col("message_id"), F.col("other_id"))).alias("other_ids"))
+        .agg(F.count_distinct("other_id").alias("other_ids"))
     )
-    other_ids = single.unionByName(others)
+    several = several.join(others, "message_id", "left").fillna(0, ["other_ids"])
     return (
-        per_message.join(other_ids, "message_id")
-        .filter((F.col("deliveries") > 1) | (F.col("other_ids") > 0))
+        single.unionByName(several)
+        .where((F.col("deliveries") > 1) | (F.col("other_ids") > 0))
         .select("message_id", "deliveries", "max_attempt", F.col("other_ids").cast("long").alias("other_ids"))
     )
 
