@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import arrivals, contracts, delivery, privacy, profiling, quality
+from ledgerflow.operators.aggregates import account_daily_activity as daily_activity
 from ledgerflow.operators.aggregates import hourly_totals, latest_rows, row_count
 from ledgerflow.plans import backfill, incremental, medallion
 from ledgerflow.plans.medallion import MedallionTables
@@ -102,6 +103,11 @@ def silver_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_count(silver_transactions(spark, data_dir))
 
 
+def account_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and UTC day: Silver transactions, amount and distinct types."""
+    return daily_activity(medallion.to_silver(bronze(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- quality gate
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import exact_sum
-from ledgerflow.functions.timecols import utc_hour_start
+from ledgerflow.functions.timecols import utc_date, utc_hour_start
 
 
 def type_totals(df: DataFrame, by: Sequence[str] = ("transaction_type",)) -> DataFrame:
@@ -62,3 +62,17 @@ def latest_rows(hourly: DataFrame, k: int = 10) -> DataFrame:
     that keeps only k rows per task.
     """
     return hourly.orderBy(F.col("hour_window").desc(), F.col("transaction_type").asc_nulls_last()).limit(k)
+
+
+def account_daily_activity(silver: DataFrame) -> DataFrame:
+    """Per account and UTC day of Silver rows: transactions, exact amount sum
+    and number of distinct transaction types.
+
+    Partial aggregation before the shuffle keeps a hot account, however large
+    its share of rows, to one row per task and day in the exchange.
+    """
+    return silver.groupBy("account_id", utc_date("timestamp").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        exact_sum("amount").alias("total_amount"),
+        F.count_distinct("transaction_type").alias("distinct_types"),
+    )
