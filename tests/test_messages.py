@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow import jobs
 from ledgerflow.operators.privacy import keyed_token, redact_shape
-from ledgerflow.sources.messages import decode_messages, encode_messages
-from tests.reference_decoder import decode
+from ledgerflow.sources.messages import decode_messages
+from tests.plain_decoder import decode
 
 VALID = {
     "transaction_id": "m1",
@@ -98,7 +98,7 @@ def test_decode_keeps_microseconds_and_zones(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_decode_matches_reference_on_message_log(spark, request, folder):
+def test_decode_matches_plain_python_on_message_log(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     table = pq.read_table(os.path.join(data_dir, "bank_messages.parquet")).to_pylist()
     got = jobs.message_decode(spark, data_dir).select(
