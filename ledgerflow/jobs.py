@@ -291,6 +291,12 @@ def incremental_gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return medallion.read_gold_totals(spark, _refreshed_then_merged(spark, data_dir))
 
 
+def silver_survivor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids whose Silver survivor the newly landed batch added or replaced, with old and new event times."""
+    tables = _refreshed_then_merged(spark, data_dir)
+    return incremental.read_changes(spark, tables).drop("batch_id")
+
+
 def arrival_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction id of the new batch as new, redelivery or revision."""
     return arrivals.classify_arrivals(bronze(spark, data_dir), bronze(spark, data_dir, ARRIVALS))

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow import schemas
 from ledgerflow.plans.maintenance import collect_dates, hours_of, refresh_gold_hours, replace_dates
@@ -55,6 +56,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, tables: MedallionTables,
     )
     write_table(changes, f"{staging}/changes")
     changes = spark.read.schema(changes.schema).parquet(f"{staging}/changes")
+    record_changes(changes, tables, batch_id)
 
     new_rows = with_event_date(changes.select(*FIVE))
     dates = collect_dates(new_rows.select(PARTITION).unionByName(changes.select(F.col("old_date").alias(PARTITION))))
@@ -70,6 +72,37 @@ def merge_batch(spark: SparkSession, batch: DataFrame, tables: MedallionTables,
     refresh_gold_hours(spark, tables, touched)
 
 
+AUDIT = T.StructType([
+    T.StructField("transaction_id", T.StringType()),
+    T.StructField("change", T.StringType()),
+    T.StructField("old_timestamp", T.TimestampType()),
+    T.StructField("new_timestamp", T.TimestampType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+
+def record_changes(changes: DataFrame, tables: MedallionTables, batch_id: int) -> None:
+    """Keep an audit of the ids whose Silver survivor a batch adds or replaces.
+
+    Written before Silver is touched, and only when the batch changes
+    something: a replay that finds Silver already updated computes no
+    changes and leaves the first record in place.
+    """
+    audit = changes.select(
+        "transaction_id",
+        F.when(F.col("old_timestamp").isNull(), F.lit("new")).otherwise(F.lit("replaced")).alias("change"),
+        "old_timestamp",
+        F.col("timestamp").alias("new_timestamp"),
+    )
+    if audit.limit(1).count():
+        write_table(audit, f"{tables.changes}/batch_id={batch_id}")
+
+
+def read_changes(spark: SparkSession, tables: MedallionTables) -> DataFrame:
+    """The survivor-change audit of all merged batches."""
+    return spark.read.schema(AUDIT).parquet(tables.changes)
+
+
 def refresh_incremental(
     spark: SparkSession,
     landing: str,

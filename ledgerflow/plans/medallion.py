@@ -50,6 +50,10 @@ class MedallionTables:
     def gold_hourly(self) -> str:
         return f"{self.root}/gold_hourly"
 
+    @property
+    def changes(self) -> str:
+        return f"{self.root}/silver_changes"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"

@@ -142,9 +142,13 @@ def test_merge_equals_full_refresh_and_is_replay_safe(spark, tmp_path):
     # The day t14 left holds nothing now, in Silver or Gold.
     dates = {r[0] for r in medallion.read_silver(spark, tables, with_partition=True).select("event_date").collect()}
     assert dt.date(2024, 1, 5) not in dates
-    # Replaying the same batch changes nothing.
-    incremental.merge_batch(spark, frame(spark, ARRIVALS), tables, 1)
+    audit = {(r.transaction_id, r.change) for r in incremental.read_changes(spark, tables).collect()}
+    assert ("t06", "replaced") in audit and ("t13", "new") in audit and ("t14", "replaced") in audit
+    assert not any(tid in ("t02", "t03", "t07") for tid, _ in audit)
+    # Replaying the same batch changes nothing, and the audit keeps its record.
+    incremental.merge_batch(spark, frame(spark, ARRIVALS), tables, 0)
     assert _merged(spark, tables) == (silver, hourly, totals)
+    assert {(r.transaction_id, r.change) for r in incremental.read_changes(spark, tables).collect()} == audit
 
 
 def test_stream_merge_processes_each_file_once(spark, tmp_path):
