@@ -127,15 +127,16 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route Bronze rows breaking the required-column rule apart from the others;
-    return every row's id, message id, verdict and violations."""
+    """Route Bronze rows breaking the required-column rule apart from the others
+    (one pass, written into accepted=true and accepted=false folders); return
+    every row's id, message id, verdict and violations."""
     root = run_folder(spark, "schema-check")
     checked = contracts.check_required(bronze(spark, data_dir)).select(
-        "transaction_id", "message_id", "accepted", "violations"
+        "transaction_id", "message_id", "violations", "accepted"
     )
-    write_table(checked.filter(F.col("accepted")), f"{root}/accepted")
-    write_table(checked.filter(~F.col("accepted")), f"{root}/rejected")
-    return read_table(spark, f"{root}/accepted").unionByName(read_table(spark, f"{root}/rejected"))
+    write_table(checked, f"{root}/checked", partition_by=("accepted",))
+    stored = "transaction_id string, message_id long, violations array<string>, accepted boolean"
+    return read_table(spark, f"{root}/checked", stored).select("transaction_id", "message_id", "accepted", "violations")
 
 
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
