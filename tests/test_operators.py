@@ -1,9 +1,14 @@
 """Operator-level checks: synthetic rows, SQL Gold, survivor choice, plans."""
 
 import contextlib
+import datetime as dt
 import io
+import math
 import re
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
@@ -86,3 +91,33 @@ def test_filters_reach_the_scan_and_no_python_runs(spark, sf001):
     assert "GreaterThan(amount,0.0)" in plan and "LessThan(amount,Infinity)" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
     assert plan.count("Exchange") == 1
+
+
+_IDS = st.sampled_from(["a", "b", "B", "b ", "c"])
+_AMOUNTS = st.sampled_from([None, 0.0, -0.0, -5.0, 0.01, 1.005, 2.5, 2.5, 4999.99, 250000.0, float("nan"), float("inf"), float("-inf")])
+_TIMES = st.sampled_from([None, *[dt.datetime(2024, 3, d, h, tzinfo=dt.timezone.utc) for d in (1, 2) for h in (0, 23)]])
+_ROWS = st.tuples(
+    _IDS,
+    st.sampled_from([None, "ACC-1001", "acc-1001", " ACC-1001"]),
+    _AMOUNTS,
+    st.sampled_from([None, "DEPOSIT", "payment", "TRANSFER "]),
+    _TIMES,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(_ROWS, max_size=40))
+def test_silver_matches_brute_force(spark, rows):
+    full = [(*r, None, i, dt.datetime(2024, 3, 3, tzinfo=dt.timezone.utc)) for i, r in enumerate(rows)]
+    got = {r.transaction_id: tuple(r) for r in to_silver(spark.createDataFrame(full, schemas.BRONZE)).collect()}
+    best = {}
+    for tid, acc, amount, typ, t in rows:
+        if None in (acc, amount, typ, t) or not math.isfinite(amount) or amount <= 0:
+            continue
+        key = (t, amount, acc, typ)
+        if tid not in best or key < best[tid]:
+            best[tid] = key
+    assert set(got) == set(best)
+    for tid, (t, amount, acc, typ) in best.items():
+        _, g_acc, g_amount, g_typ, g_t = got[tid]
+        assert (g_acc, g_amount, g_typ, g_t.replace(tzinfo=dt.timezone.utc)) == (acc, amount, typ, t)
