@@ -56,11 +56,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, tables: MedallionTables,
     )
     write_table(changes, f"{staging}/changes")
     changes = spark.read.schema(changes.schema).parquet(f"{staging}/changes")
-    record_changes(changes, tables, batch_id)
 
     new_rows = with_event_date(changes.select(*FIVE))
     dates = collect_dates(new_rows.select(PARTITION).unionByName(changes.select(F.col("old_date").alias(PARTITION))))
     if dates:
+        record_changes(changes, tables, batch_id)
         keep = (
             read_silver(spark, tables, with_partition=True)
             .where(F.col(PARTITION).isin(*[F.lit(d) for d in dates]))
@@ -84,7 +84,7 @@ AUDIT = T.StructType([
 def record_changes(changes: DataFrame, tables: MedallionTables, batch_id: int) -> None:
     """Keep an audit of the ids whose Silver survivor a batch adds or replaces.
 
-    Written before Silver is touched, and only when the batch changes
+    Called before Silver is touched, and only when the batch changes
     something: a replay that finds Silver already updated computes no
     changes and leaves the first record in place.
     """
@@ -94,8 +94,7 @@ def record_changes(changes: DataFrame, tables: MedallionTables, batch_id: int) -
         "old_timestamp",
         F.col("timestamp").alias("new_timestamp"),
     )
-    if audit.limit(1).count():
-        write_table(audit, f"{tables.changes}/batch_id={batch_id}")
+    write_table(audit, f"{tables.changes}/batch_id={batch_id}")
 
 
 def read_changes(spark: SparkSession, tables: MedallionTables) -> DataFrame:
