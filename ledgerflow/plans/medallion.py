@@ -18,7 +18,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import schemas
@@ -130,7 +129,3 @@ def gold_sql(spark: SparkSession, silver: DataFrame, model: str) -> DataFrame:
     text = {"totals": GOLD_TOTALS_SPARK_SQL, "hourly": GOLD_HOURLY_SPARK_SQL}[model]
     return spark.sql(text, silver=silver)
 
-
-def silver_dates(df: DataFrame) -> DataFrame:
-    """Distinct UTC event dates of rows (a small, calendar-bounded set)."""
-    return df.select(utc_date("timestamp").alias(PARTITION)).where(F.col(PARTITION).isNotNull()).distinct()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerflow import schemas
 from ledgerflow.operators.aggregates import hourly_totals, type_totals
 from ledgerflow.operators.cleaning import deduplicate, keep_positive, normalize_timestamp
+from ledgerflow.operators.contracts import enforce_schema
 from ledgerflow.plans.medallion import gold_sql
 from ledgerflow.plans.silver import to_silver
 from ledgerflow.sources.messages import decode_messages, encode_messages
@@ -121,3 +122,17 @@ def test_silver_matches_brute_force(spark, rows):
     for tid, (t, amount, acc, typ) in best.items():
         _, g_acc, g_amount, g_typ, g_t = got[tid]
         assert (g_acc, g_amount, g_typ, g_t.replace(tzinfo=dt.timezone.utc)) == (acc, amount, typ, t)
+
+
+def test_enforce_schema_routes_rows(spark):
+    # Made-up rows: one complete, one missing two required fields, one missing only optional data.
+    t = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        ("a", "ACC-1", 0.0, "DEPOSIT", t, None, 1, t),
+        ("b", None, None, "DEPOSIT", t, "{}", 2, t),
+        ("c", "ACC-1", float("nan"), "x", t, None, 3, t),
+    ]
+    accepted, rejected = enforce_schema(spark.createDataFrame(rows, schemas.BRONZE))
+    assert sorted(r.transaction_id for r in accepted.collect()) == ["a", "c"]
+    assert [(r.transaction_id, r.violations) for r in rejected.collect()] == [("b", ["account_id", "amount"])]
+    assert set(accepted.columns) == set(schemas.BRONZE_COLUMNS)
