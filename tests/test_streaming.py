@@ -101,3 +101,12 @@ def test_reject_counts_do_not_depend_on_batches_or_restarts(spark, request, tmp_
     expected = rejects.reject_counts(jobs.messages(spark, data_dir))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert jobs.stream_reject_counts(spark, data_dir).exceptAll(expected).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_stream_from_messages_keeps_one_row_per_id(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    totals = jobs.stream_messages_to_gold(spark, data_dir).collect()
+    batch = jobs.messages_to_silver(spark, data_dir)
+    assert sum(r.total_transactions for r in totals) == batch.count()
+    assert {r.transaction_type for r in totals} == {r[0] for r in batch.select("transaction_type").distinct().collect()}
