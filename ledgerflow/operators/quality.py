@@ -153,3 +153,10 @@ def volume_null_monitor(
         F.coalesce(F.col("row_count") < F.lit(drop_ratio) * F.col("baseline_count"), F.lit(False)).alias("volume_drop"),
         F.coalesce(F.col("null_rate") > F.col("baseline_null_rate") + F.lit(null_jump), F.lit(False)).alias("null_spike"),
     )
+
+
+def check_rules(df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The quality gate in one call: (passing rows, quarantined rows with
+    `failed_rules`, per-rule failure report)."""
+    passed, quarantined = quarantine(df)
+    return passed, quarantined, quality_report(df)

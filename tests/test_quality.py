@@ -58,3 +58,14 @@ def test_monitor_fills_gaps_and_flags(spark):
     assert dip.volume_drop and abs(dip.baseline_count - (23 * 10 + 0) / 24) < 1e-9
     spike = out[ts(1, 0) + dt.timedelta(hours=29)]
     assert spike.null_rows == 5 and spike.null_spike
+
+
+def test_check_rules_accounts_for_every_row(spark, sf001):
+    from ledgerflow import jobs
+
+    rows = jobs.bronze(spark, sf001)
+    passed, held, report = quality.check_rules(rows)
+    assert passed.count() + held.count() == rows.count()
+    failed = {r.rule: r.failed_rows for r in report.collect()}
+    flat = held.selectExpr("explode(failed_rules) AS rule").groupBy("rule").count().collect()
+    assert {r.rule: r["count"] for r in flat} == {k: v for k, v in failed.items() if v}
