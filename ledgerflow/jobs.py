@@ -15,13 +15,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow import schemas
 from ledgerflow.operators import arrivals, contracts, delivery, privacy, profiling, quality
 from ledgerflow.operators.aggregates import account_daily_activity as daily_activity
 from ledgerflow.operators.aggregates import hourly_totals, latest_rows, row_count
 from ledgerflow.plans import backfill, incremental, medallion
 from ledgerflow.plans.medallion import MedallionTables
 from ledgerflow.sources.messages import decode_messages, encode_messages, split_decoded
-from ledgerflow.streaming import ingest, medallion_stream, rejects
 from ledgerflow.sources.tables import (
     read_bronze,
     read_messages,
@@ -32,6 +32,7 @@ from ledgerflow.sources.tables import (
     workspace_root,
     write_table,
 )
+from ledgerflow.streaming import ingest, medallion_stream, rejects
 
 log = logging.getLogger(__name__)
 
@@ -52,11 +53,13 @@ def _prepare(spark: SparkSession) -> None:
 
 
 def bronze(spark: SparkSession, data_dir: str, name: str = BRONZE) -> DataFrame:
+    """A Bronze table of the folder, read with the declared Bronze schema."""
     _prepare(spark)
     return read_bronze(spark, table_path(data_dir, name))
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered-message log of the folder, spread over the cores for decoding."""
     _prepare(spark)
     return spread(read_messages(spark, table_path(data_dir, MESSAGES)))
 
@@ -372,7 +375,7 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run streaming Silver over Bronze until caught up; return the Silver it wrote."""
     tables = _stream_tables(spark, "stream-silver")
     _run_stream_silver(spark, data_dir, tables)
-    return read_table(spark, tables.silver, medallion_stream.schemas.SILVER)
+    return read_table(spark, tables.silver, schemas.SILVER)
 
 
 def stream_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,7 +383,7 @@ def stream_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _stream_tables(spark, "stream-hourly")
     _run_stream_silver(spark, data_dir, tables)
     medallion_stream.run_until_caught_up(medallion_stream.start_gold_hourly(spark, tables))
-    return read_table(spark, tables.gold_hourly, medallion_stream.schemas.GOLD_HOURLY)
+    return read_table(spark, tables.gold_hourly, schemas.GOLD_HOURLY)
 
 
 def stream_gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,7 +391,7 @@ def stream_gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _stream_tables(spark, "stream-totals")
     _run_stream_silver(spark, data_dir, tables)
     medallion_stream.run_until_caught_up(medallion_stream.start_gold_totals(spark, tables))
-    return read_table(spark, tables.gold_totals, medallion_stream.schemas.GOLD_TOTALS)
+    return read_table(spark, tables.gold_totals, schemas.GOLD_TOTALS)
 
 
 def stream_messages_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,4 +404,4 @@ def stream_messages_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
         medallion_stream.start_gold_hourly(spark, tables),
         medallion_stream.start_gold_totals(spark, tables),
     )
-    return read_table(spark, tables.gold_totals, medallion_stream.schemas.GOLD_TOTALS)
+    return read_table(spark, tables.gold_totals, schemas.GOLD_TOTALS)
