@@ -7,9 +7,10 @@ is merged by `merge_batch`:
 
 1. Candidates: the batch's valid rows, reduced to one per id.
 2. Current survivors of those ids are fetched from Silver with a semi join.
-3. Winners are recomputed over current survivors and candidates with the
-   same survivor order as the full refresh, so the result equals a full
-   refresh over all Bronze landed so far.
+3. One grouped pass over current survivors and candidates picks the winner
+   with the same survivor order as the full refresh, so the result equals a
+   full refresh over all Bronze landed so far, and keeps the current row to
+   tell which ids change.
 4. Silver is rewritten only for dates whose rows change: the dates of new
    winners and the dates of the survivors they replace, which may lie on
    other days.
@@ -29,13 +30,37 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import schemas
+from ledgerflow.operators.cleaning import SURVIVOR_ORDER
 from ledgerflow.plans.maintenance import collect_dates, hours_of, refresh_gold_hours, replace_dates
 from ledgerflow.plans.medallion import PARTITION, MedallionTables, read_silver, with_event_date
 from ledgerflow.plans.silver import to_silver
-from ledgerflow.operators.cleaning import deduplicate
 from ledgerflow.sources.tables import write_table
 
 FIVE = list(schemas.SILVER_COLUMNS)
+_OLD_ROW = T.StructType([*(schemas.SILVER[c] for c in SURVIVOR_ORDER), T.StructField(PARTITION, T.DateType())])
+
+
+def _changed_survivors(current: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Ids whose survivor changes: one grouped pass over the current Silver
+    rows of the batch's ids and the batch's candidates, taking the winner
+    (smallest in survivor order, as in the full refresh) and the current row.
+    Columns: the five of the new survivor, old_date and old_timestamp (NULL
+    for ids new to Silver)."""
+    order = [*SURVIVOR_ORDER]
+    old = F.struct(*order, PARTITION)
+    tagged = current.select("transaction_id", *order, old.alias("__old")).unionByName(
+        candidates.select("transaction_id", *order, F.lit(None).cast(_OLD_ROW).alias("__old"))
+    )
+    per_id = tagged.groupBy("transaction_id").agg(
+        F.min(F.struct(*order)).alias("__win"), F.max("__old").alias("__old")
+    )
+    moved = F.col("__old").isNull() | (F.col("__win") != F.struct(*[F.col(f"__old.{c}") for c in order]))
+    return per_id.where(moved).select(
+        "transaction_id",
+        *[F.col(f"__win.{c}").alias(c) for c in order],
+        F.col(f"__old.{PARTITION}").alias("old_date"),
+        F.col("__old.timestamp").alias("old_timestamp"),
+    ).select(*FIVE, "old_date", "old_timestamp")
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, tables: MedallionTables, batch_id: int) -> None:
@@ -46,14 +71,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, tables: MedallionTables,
 
     silver = read_silver(spark, tables, with_partition=True)
     current = silver.join(candidates.select("transaction_id"), "transaction_id", "left_semi")
-    winners = deduplicate(current.select(*FIVE).unionByName(candidates))
-
-    old = current.select("transaction_id", F.struct(*FIVE).alias("old_row"), F.col(PARTITION).alias("old_date"))
-    changes = (
-        winners.join(old, "transaction_id", "left")
-        .where(F.col("old_row").isNull() | (F.struct(*FIVE) != F.col("old_row")))
-        .select(*FIVE, "old_date", F.col("old_row.timestamp").alias("old_timestamp"))
-    )
+    changes = _changed_survivors(current, candidates)
     write_table(changes, f"{staging}/changes")
     changes = spark.read.schema(changes.schema).parquet(f"{staging}/changes")
 
