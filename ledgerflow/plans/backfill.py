@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from ledgerflow import schemas
 from ledgerflow.operators.cleaning import deduplicate, keep_valid
-from ledgerflow.plans.maintenance import collect_dates, hours_of, refresh_gold_hours, replace_dates
+from ledgerflow.functions.timecols import utc_hour_start
+from ledgerflow.plans.maintenance import refresh_gold_hours, replace_dates
 from ledgerflow.plans.medallion import PARTITION, MedallionTables, read_silver, with_event_date
 from ledgerflow.sources.tables import write_table
 
@@ -54,8 +55,9 @@ def backfill(spark: SparkSession, bronze: DataFrame, tables: MedallionTables, st
     range_dates = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
     outside = read_silver(spark, tables, with_partition=True).where(~F.col(PARTITION).isin(*[F.lit(d) for d in range_dates]))
     moved = outside.join(inside.select("transaction_id"), "transaction_id", "left_semi")
-    moved_dates = collect_dates(moved)
-    moved_hours = hours_of(moved)
+    # Dates and hours the moved rows leave: a calendar-sized list, collected once.
+    moved_keys = moved.select(PARTITION, utc_hour_start("timestamp").alias("hour_window")).distinct().collect()
+    moved_dates = sorted({r[PARTITION] for r in moved_keys})
 
     content = inside
     if moved_dates:
@@ -65,12 +67,11 @@ def backfill(spark: SparkSession, bronze: DataFrame, tables: MedallionTables, st
             .join(inside.select("transaction_id"), "transaction_id", "left_anti")
         )
         content = content.unionByName(kept)
-    moved_hours_rows = moved_hours.collect()
     replace_dates(spark, content, tables.silver, [*range_dates, *moved_dates], staging)
 
     lo, hi = range_bounds(start, end)
     range_hours = spark.range(1).select(
         F.explode(F.sequence(F.lit(lo), F.lit(hi - dt.timedelta(hours=1)), F.expr("INTERVAL 1 HOUR"))).alias("hour_window")
     )
-    extra = spark.createDataFrame([(r.hour_window,) for r in moved_hours_rows], "hour_window timestamp")
+    extra = spark.createDataFrame([(r.hour_window,) for r in moved_keys], "hour_window timestamp")
     refresh_gold_hours(spark, tables, range_hours.unionByName(extra))
