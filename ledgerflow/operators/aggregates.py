@@ -24,15 +24,20 @@ def type_totals(df: DataFrame, by: Sequence[str] = ("transaction_type",)) -> Dat
     )
 
 
-def hourly_totals(df: DataFrame, by: Sequence[str] = ("transaction_type",), ts: str = "timestamp") -> DataFrame:
-    """Per group and UTC hour (start inclusive, end exclusive): count and amount sum.
-
-    Hours without rows have no row; rows with a NULL time are not counted.
-    Columns: *by, total_transactions, total_amount, hour_window.
+def hourly_totals(
+    df: DataFrame, by: Sequence[str] = ("transaction_type",), ts: str = "timestamp", duration: str = "1 hour"
+) -> DataFrame:
+    """Per group and tumbling window (start inclusive, end exclusive): count and amount sum.
+
+    Windows are UTC clock hours by default; any other `duration` uses
+    epoch-aligned tumbling windows. Windows without rows have no row; rows
+    with a NULL time are not counted. Columns: *by, total_transactions,
+    total_amount, hour_window (the window start).
     """
+    start = utc_hour_start(ts) if duration == "1 hour" else F.window(ts, duration).start
     return (
         df.filter(F.col(ts).isNotNull())
-        .groupBy(*by, utc_hour_start(ts).alias("hour_window"))
+        .groupBy(*by, start.alias("hour_window"))
         .agg(
             F.count(F.lit(1)).alias("total_transactions"),
             exact_sum("amount").alias("total_amount"),

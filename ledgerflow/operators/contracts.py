@@ -6,23 +6,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.schemas import REQUIRED_BRONZE_COLUMNS
 
 
-def check_required(df: DataFrame, required: Sequence[str] = REQUIRED_BRONZE_COLUMNS) -> DataFrame:
+def _required(required) -> list[str]:
+    if isinstance(required, T.StructType):
+        return [f.name for f in required.fields if not f.nullable]
+    return list(required)
+
+
+def check_required(df: DataFrame, required: Sequence[str] | T.StructType = REQUIRED_BRONZE_COLUMNS) -> DataFrame:
     """Add `violations` (the required columns that are NULL, in declared order,
     empty when none) and `accepted` (no violations). One row per input row.
+    `required` is a list of column names or a declared schema, whose
+    non-nullable fields are the required ones.
 
     Values are not otherwise judged: zero or NaN amounts, odd case and white
     space are the quality rules' concern, not the schema's.
     """
-    violations = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]))
+    violations = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in _required(required)]))
     return df.withColumn("violations", violations).withColumn("accepted", F.size("violations") == 0)
 
 
 def enforce_schema(
-    df: DataFrame, required: Sequence[str] = REQUIRED_BRONZE_COLUMNS
+    df: DataFrame, required: Sequence[str] | T.StructType = REQUIRED_BRONZE_COLUMNS
 ) -> tuple[DataFrame, DataFrame]:
     """Route rows: (accepted rows, rejected rows with their `violations`)."""
     checked = check_required(df, required)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.predicates import valid_amount
-from ledgerflow.functions.timecols import MICROS_PER_HOUR, utc_hour_start
+from ledgerflow.functions.timecols import utc_hour_start
 
 RULES = ("id_not_null", "amount_positive", "required_fields")
 
@@ -98,9 +98,13 @@ def volume_null_monitor(
     lookback: int = 24,
     drop_ratio: float = 0.5,
     null_jump: float = 0.05,
+    period: str = "1 hour",
 ) -> DataFrame:
     """Per UTC event hour, volume and null rate against the preceding `lookback` hours.
 
+    `period` may name another fixed length ("15 minutes", "1 day"); periods
+    are then epoch-aligned and `hour_start` holds each period's start.
+
     Every hour from the first to the last one holding a timestamp gets a row,
     empty hours included (row_count 0, null_rate NULL). baseline_count is the
     mean row_count of up to `lookback` preceding hours; baseline_null_rate the
@@ -115,13 +119,15 @@ def volume_null_monitor(
     """
     ts = F.col("timestamp")
     null_row = F.col("account_id").isNull() | F.col("amount").isNull() | F.col("transaction_type").isNull()
+    step = F.expr(f"INTERVAL {period}")
+    bucket = utc_hour_start(ts) if period == "1 hour" else F.window(ts, period).start
     hourly = (
         df.filter(ts.isNotNull())
-        .groupBy(utc_hour_start(ts).alias("hour_start"))
+        .groupBy(bucket.alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("row_count"), F.count_if(null_row).alias("null_rows"))
     )
     span = hourly.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
-    grid = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
+    grid = span.select(F.explode(F.sequence("lo", "hi", step)).alias("hour_start"))
     filled = (
         grid.join(hourly, "hour_start", "left")
         .select(
@@ -134,7 +140,7 @@ def volume_null_monitor(
     sent = filled.select(
         "hour_start", "row_count", "null_rate", F.explode(F.sequence(F.lit(1), F.lit(lookback))).alias("k")
     ).select(
-        F.timestamp_micros(F.unix_micros("hour_start") + F.col("k").cast("long") * MICROS_PER_HOUR).alias("hour_start"),
+        (F.col("hour_start") + step * F.col("k")).alias("hour_start"),
         "row_count",
         "null_rate",
     )

@@ -22,6 +22,13 @@ BRONZE = T.StructType([
     T.StructField("publish_time", T.TimestampType()),
 ])
 
+# Bronze as declared: the five message fields are required, `data` optional.
+# Tables read back from Parquet report every column as nullable, so this is
+# checked row by row (see operators.contracts), not trusted from the file.
+DECLARED_BRONZE = T.StructType(
+    [T.StructField(f.name, f.dataType, f.name not in REQUIRED_BRONZE_COLUMNS) for f in BRONZE.fields]
+)
+
 SILVER = T.StructType([f for f in BRONZE.fields if f.name in MESSAGE_FIELDS])
 
 GOLD_TOTALS = T.StructType([

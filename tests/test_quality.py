@@ -69,3 +69,29 @@ def test_check_rules_accounts_for_every_row(spark, sf001):
     failed = {r.rule: r.failed_rows for r in report.collect()}
     flat = held.selectExpr("explode(failed_rules) AS rule").groupBy("rule").count().collect()
     assert {r.rule: r["count"] for r in flat} == {k: v for k, v in failed.items() if v}
+
+
+def test_monitor_and_totals_over_other_periods(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ledgerflow import jobs
+    from ledgerflow.operators.aggregates import hourly_totals
+    from ledgerflow.plans.silver import to_silver
+
+    rows = jobs.bronze(spark, sf001)
+    daily = quality.volume_null_monitor(rows, lookback=7, period="1 day").collect()
+    assert all(r.hour_start.hour == 0 and r.hour_start.minute == 0 for r in daily)
+    assert sum(r.row_count for r in daily) == rows.where(F.col("timestamp").isNotNull()).count()
+    quarter = hourly_totals(to_silver(rows), duration="15 minutes")
+    assert quarter.agg(F.sum("total_transactions")).first()[0] == to_silver(rows).count()
+    assert quarter.where(F.minute("hour_window") % 15 != 0).count() == 0
+
+
+def test_declared_schema_marks_required_columns(spark):
+    from ledgerflow.operators.contracts import enforce_schema
+
+    t = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    df = bronze(spark, [("a", None, 1.0, "DEPOSIT", t, None, 1, t), ("b", "ACC-1", 1.0, "DEPOSIT", t, None, 2, t)])
+    accepted, rejected = enforce_schema(df, schemas.DECLARED_BRONZE)
+    assert [r.transaction_id for r in accepted.collect()] == ["b"]
+    assert [r.violations for r in rejected.collect()] == [["account_id"]]
