@@ -24,6 +24,7 @@ from ledgerflow.operators.aggregates import hourly_totals
 from ledgerflow.schemas import GOLD_HOURLY
 from ledgerflow.plans.medallion import (
     PARTITION,
+    by_date,
     MedallionTables,
     read_gold_hourly,
     read_silver,
@@ -37,16 +38,6 @@ def collect_dates(df: DataFrame, col: str = PARTITION) -> list[dt.date]:
     return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
 
 
-def by_date(df: DataFrame) -> DataFrame:
-    """Cluster rows by date before a date-partitioned write.
-
-    The rebalance hint lets adaptive execution give each date as many tasks
-    as its size needs: a small date becomes one file, a large date several
-    files of the advisory size, instead of one file per date in every task.
-    """
-    return df.hint("rebalance", PARTITION)
-
-
 def dates_with_files(df: DataFrame) -> set[dt.date]:
     """Dates of the partition folders a date-partitioned table read has files in."""
     found = set()

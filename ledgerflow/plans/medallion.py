@@ -78,9 +78,23 @@ def read_gold_totals(spark: SparkSession, tables: MedallionTables) -> DataFrame:
     return read_table(spark, tables.gold_totals, schemas.GOLD_TOTALS)
 
 
+def by_date(df: DataFrame) -> DataFrame:
+    """Cluster rows by date before a date-partitioned write.
+
+    The rebalance hint adds one shuffle on the date and lets adaptive
+    execution give each date as many tasks as its size needs: a small date
+    becomes one file, a large date several files of the advisory size. Without
+    it every task of the preceding shuffle would write one file per date it
+    holds, which at scale means millions of small files.
+    """
+    return df.hint("rebalance", PARTITION)
+
+
 def write_silver(silver: DataFrame, tables: MedallionTables) -> None:
-    """Replace Silver with `silver` (five columns), partitioned by event date."""
-    write_table(with_event_date(silver.select(*schemas.SILVER_COLUMNS)), tables.silver, partition_by=(PARTITION,))
+    """Replace Silver with `silver` (five columns), partitioned by event date
+    into files of the advisory size."""
+    rows = with_event_date(silver.select(*schemas.SILVER_COLUMNS))
+    write_table(by_date(rows), tables.silver, partition_by=(PARTITION,))
 
 
 def write_gold(spark: SparkSession, tables: MedallionTables) -> None:
