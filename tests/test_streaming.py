@@ -110,3 +110,20 @@ def test_stream_from_messages_keeps_one_row_per_id(spark, request, folder):
     batch = jobs.messages_to_silver(spark, data_dir)
     assert sum(r.total_transactions for r in totals) == batch.count()
     assert {r.transaction_type for r in totals} == {r[0] for r in batch.select("transaction_type").distinct().collect()}
+
+
+def test_ingest_then_refresh_equals_refresh_of_decoded_messages(spark, sf001, tmp_path):
+    from ledgerflow.operators.aggregates import type_totals
+    from ledgerflow.plans.scheduled_run import RunTables, ingest_and_refresh
+    from ledgerflow.plans.silver import to_silver
+
+    landing = str(tmp_path / "msgs")
+    _split_messages(spark, sf001, landing, 2)
+    run = RunTables(str(tmp_path / "run"))
+    totals = ingest_and_refresh(spark, landing, run)
+    accepted, _ = split_decoded(decode_messages(jobs.messages(spark, sf001)))
+    expected = type_totals(to_silver(accepted))
+    assert totals.exceptAll(expected).count() == 0 and expected.exceptAll(totals).count() == 0
+    # A second run with no new files lands nothing and refreshes to the same totals.
+    again = ingest_and_refresh(spark, landing, run)
+    assert again.exceptAll(expected).count() == 0 and ingest.read_landed_bronze(spark, run.bronze).count() == accepted.count()
