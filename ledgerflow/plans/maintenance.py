@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.timecols import utc_date, utc_hour_start
 from ledgerflow.operators.aggregates import hourly_totals
-from ledgerflow.schemas import GOLD_HOURLY
 from ledgerflow.plans.medallion import (
     PARTITION,
-    by_date,
     MedallionTables,
+    by_date,
     read_gold_hourly,
     read_silver,
     write_gold_totals,
 )
+from ledgerflow.schemas import GOLD_HOURLY
 from ledgerflow.sources.tables import write_table
 
 

@@ -72,6 +72,9 @@ CASES = [
     (json.dumps(VALID)[:-1] + ', "amount": 1}', "malformed"),
     ("\x00\x01garbage", "malformed"),
     ("  " + json.dumps(VALID) + "\n", None),
+    (_with(extra=[[[[[[[[[[{"a": [1, {"b": "}]"}]}]]]]]]]]]]), None),
+    (_with(extra=[[[[[[[[[[1]]]]]]]]]]) + "]", "malformed"),
+    (_with(extra=[[[[[[[[[[1]]]]]]]]]]) + "{}", "malformed"),
     (_with(account_id="ACC-1001\t"), None),
     (_with(account_id="Zürich-ü"), None),
 ]
