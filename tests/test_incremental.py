@@ -5,6 +5,8 @@ import math
 import uuid
 from collections import Counter
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
@@ -186,3 +188,25 @@ def test_backfill_rebuilds_range_without_duplicates(spark, tmp_path):
     before = _merged(spark, tables)
     backfill.backfill(spark, bronze, tables, start, end)
     assert _merged(spark, tables) == before
+
+
+_IDS = st.sampled_from(["i1", "i2", "i3", "i4", "i5", "i6"])
+_AMOUNTS = st.sampled_from([None, 0.0, -3.0, 1.0, 2.5, 2.5, 7.25, float("nan")])
+_TIMES = st.sampled_from([None, ts(2024, 1, 1, 23, 30), ts(2024, 1, 2, 0, 30), ts(2024, 1, 2, 9), ts(2024, 1, 3, 12)])
+_ROW = st.tuples(_IDS, st.sampled_from(["ACC-1", "ACC-2", None]), _AMOUNTS, st.sampled_from(["DEPOSIT", "FEE"]), _TIMES)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(history=st.lists(_ROW, min_size=1, max_size=12), new=st.lists(_ROW, max_size=8), repeats=st.integers(0, 3))
+def test_merge_equals_refresh_of_union(spark, tmp_path_factory, history, new, repeats):
+    hist = [row(*r, i) for i, r in enumerate(history)]
+    batch = [row(*r, 100 + i) for i, r in enumerate(new)] + hist[:repeats]
+    tables = MedallionTables(str(tmp_path_factory.mktemp("merge")))
+    medallion.refresh(spark, frame(spark, hist), tables)
+    incremental.merge_batch(spark, frame(spark, batch), tables, 0)
+    expected = brute_silver(hist + batch)
+    merged = _merged(spark, tables)
+    assert merged[0] == expected
+    assert merged[1] == brute_hourly(expected)
+    incremental.merge_batch(spark, frame(spark, batch), tables, 0)
+    assert _merged(spark, tables) == merged
