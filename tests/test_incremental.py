@@ -210,3 +210,28 @@ def test_merge_equals_refresh_of_union(spark, tmp_path_factory, history, new, re
     assert merged[1] == brute_hourly(expected)
     incremental.merge_batch(spark, frame(spark, batch), tables, 0)
     assert _merged(spark, tables) == merged
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    stale=st.lists(_ROW, min_size=1, max_size=10),
+    later=st.lists(_ROW, max_size=8),
+    first_day=st.sampled_from([dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)]),
+    days=st.integers(0, 1),
+)
+def test_backfill_property(spark, tmp_path_factory, stale, later, first_day, days):
+    old = [row(*r, i) for i, r in enumerate(stale)]
+    full = old + [row(*r, 100 + i) for i, r in enumerate(later)]
+    tables = MedallionTables(str(tmp_path_factory.mktemp("backfill")))
+    medallion.refresh(spark, frame(spark, old), tables)
+    start, end = first_day, first_day + dt.timedelta(days=days)
+    backfill.backfill(spark, frame(spark, full), tables, start, end)
+    truth = brute_silver(full)
+    silver = as_silver(medallion.read_silver(spark, tables))
+    assert {k: v for k, v in silver.items() if start <= v[4].date() <= end} == {
+        k: v for k, v in truth.items() if start <= v[4].date() <= end
+    }
+    assert as_hourly(medallion.read_gold_hourly(spark, tables)) == brute_hourly(silver)
+    before = _merged(spark, tables)
+    backfill.backfill(spark, frame(spark, full), tables, start, end)
+    assert _merged(spark, tables) == before
