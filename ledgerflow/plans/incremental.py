@@ -128,9 +128,13 @@ def refresh_incremental(
     file_pattern: str = "*.parquet",
     max_files_per_batch: int | None = None,
 ) -> None:
-    """Process every Bronze file in `landing` (matching `file_pattern`) that the
-    checkpoint has not seen, then stop."""
-    reader = spark.readStream.schema(schemas.BRONZE).option("pathGlobFilter", file_pattern)
+    """Process every Bronze file under `landing` (matching `file_pattern`, in
+    any subfolder) that the checkpoint has not seen, then stop."""
+    reader = (
+        spark.readStream.schema(schemas.BRONZE)
+        .option("pathGlobFilter", file_pattern)
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     query = (

@@ -31,7 +31,11 @@ REJECTS = T.StructType([
 
 def message_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet", max_files_per_batch: int | None = None) -> DataFrame:
     """The delivered-message log in `folder` as a stream, with its declared schema."""
-    reader = spark.readStream.schema(schemas.MESSAGES).option("pathGlobFilter", file_pattern)
+    reader = (
+        spark.readStream.schema(schemas.MESSAGES)
+        .option("pathGlobFilter", file_pattern)
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(folder)

@@ -235,3 +235,24 @@ def test_backfill_property(spark, tmp_path_factory, stale, later, first_day, day
     before = _merged(spark, tables)
     backfill.backfill(spark, frame(spark, full), tables, start, end)
     assert _merged(spark, tables) == before
+
+
+def test_two_landings_on_real_tables_equal_full_silver(spark, sf001, tmp_path):
+    from ledgerflow import jobs
+    from ledgerflow.sqltext import sql_text
+    from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
+
+    arrivals = jobs.bronze(spark, sf001, "bronze_arrivals")
+    cut = arrivals.approxQuantile("message_id", [0.5], 0.0)[0]
+    landing = str(tmp_path / "landing")
+    tables = MedallionTables(str(tmp_path / "tables"))
+    medallion.refresh(spark, jobs.bronze(spark, sf001), tables)
+    checkpoint = str(tmp_path / "ck")
+    arrivals.where(F.col("message_id") <= cut).coalesce(1).write.parquet(f"{landing}/first")
+    incremental.refresh_incremental(spark, landing, tables, checkpoint, file_pattern="*.parquet")
+    arrivals.where(F.col("message_id") > cut).coalesce(1).write.parquet(f"{landing}/second")
+    incremental.refresh_incremental(spark, landing, tables, checkpoint, file_pattern="*.parquet")
+    con = duck(sf001)
+    assert_same(rows_of_spark(medallion.read_silver(spark, tables)), rows_of_duck(con, sql_text("incremental_refresh")))
+    assert_same(rows_of_spark(medallion.read_gold_hourly(spark, tables)), rows_of_duck(con, sql_text("incremental_gold_hourly")))
+    assert_same(rows_of_spark(medallion.read_gold_totals(spark, tables)), rows_of_duck(con, sql_text("incremental_gold_totals")))
