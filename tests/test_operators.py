@@ -136,3 +136,27 @@ def test_enforce_schema_routes_rows(spark):
     assert sorted(r.transaction_id for r in accepted.collect()) == ["a", "c"]
     assert [(r.transaction_id, r.violations) for r in rejected.collect()] == [("b", ["account_id", "amount"])]
     assert set(accepted.columns) == set(schemas.BRONZE_COLUMNS)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(moments=st.lists(st.datetimes(min_value=dt.datetime(1900, 1, 1), max_value=dt.datetime(2200, 1, 1)), min_size=20, max_size=50))
+def test_utc_time_helpers_match_python(spark, moments):
+    from ledgerflow.functions.timecols import iso_utc_text, lag_seconds, utc_date, utc_hour_start
+
+    utc = [m.replace(tzinfo=dt.timezone.utc) for m in moments]
+    df = spark.createDataFrame([(i, m) for i, m in enumerate(utc)], "i int, t timestamp")
+    got = df.select(
+        "i",
+        F.unix_micros(utc_hour_start("t")).alias("h"),
+        utc_date("t").alias("d"),
+        iso_utc_text("t").alias("s"),
+        lag_seconds(F.col("t"), F.lit(dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc))).alias("lag"),
+    ).collect()
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    for r in got:
+        m = utc[r.i]
+        hour = m.replace(minute=0, second=0, microsecond=0)
+        assert r.h == (hour - epoch) // dt.timedelta(microseconds=1)
+        assert r.d == m.date()
+        assert r.s == m.strftime("%Y-%m-%dT%H:%M:%S.%f")
+        assert abs(r.lag - (m - dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)).total_seconds()) < 1e-6
