@@ -85,6 +85,8 @@ def refresh_gold_hours(spark: SparkSession, tables: MedallionTables, hours: Data
     if not dates:
         return
     silver = read_silver(spark, tables, with_partition=True).where(F.col(PARTITION).isin(*[F.lit(d) for d in dates]))
+    # The touched hours number at most 24 per day of the time span, whatever
+    # the data volume, so broadcasting them is safe.
     recomputed = hourly_totals(silver.drop(PARTITION)).join(F.broadcast(hours), "hour_window", "left_semi")
     kept = read_gold_hourly(spark, tables).join(F.broadcast(hours), "hour_window", "left_anti")
     staged_path = f"{tables.staging('gold_hourly')}/{uuid.uuid4().hex[:12]}"
