@@ -66,16 +66,19 @@ def with_event_date(df: DataFrame, ts: str = "timestamp") -> DataFrame:
 
 
 def read_silver(spark: SparkSession, tables: MedallionTables, with_partition: bool = False) -> DataFrame:
-    df = read_table(spark, tables.silver, _SILVER_STORED)
+    """Silver as written (empty if it was never written)."""
+    df = read_table(spark, tables.silver, _SILVER_STORED, missing_ok=True)
     return df if with_partition else df.select(*schemas.SILVER_COLUMNS)
 
 
 def read_gold_hourly(spark: SparkSession, tables: MedallionTables) -> DataFrame:
-    return read_table(spark, tables.gold_hourly, schemas.GOLD_HOURLY)
+    """Gold hourly as written (empty if it was never written)."""
+    return read_table(spark, tables.gold_hourly, schemas.GOLD_HOURLY, missing_ok=True)
 
 
 def read_gold_totals(spark: SparkSession, tables: MedallionTables) -> DataFrame:
-    return read_table(spark, tables.gold_totals, schemas.GOLD_TOTALS)
+    """Gold totals as written (empty if they were never written)."""
+    return read_table(spark, tables.gold_totals, schemas.GOLD_TOTALS, missing_ok=True)
 
 
 def by_date(df: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import schemas
@@ -21,12 +22,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, schema=None, format: str = "parquet", **options) -> DataFrame:
-    """Scan a whole table; with `schema`, read exactly those columns and types."""
+def read_table(
+    spark: SparkSession, path: str, schema=None, format: str = "parquet", missing_ok: bool = False, **options
+) -> DataFrame:
+    """Scan a whole table; with `schema`, read exactly those columns and types.
+
+    With `missing_ok` (and a schema), a table that does not exist yet reads
+    as empty, so a first incremental run can start from nothing.
+    """
     reader = spark.read.format(format).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    try:
+        return reader.load(path)
+    except AnalysisException as err:
+        if missing_ok and schema is not None and err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:

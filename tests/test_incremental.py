@@ -256,3 +256,12 @@ def test_two_landings_on_real_tables_equal_full_silver(spark, sf001, tmp_path):
     assert_same(rows_of_spark(medallion.read_silver(spark, tables)), rows_of_duck(con, sql_text("incremental_refresh")))
     assert_same(rows_of_spark(medallion.read_gold_hourly(spark, tables)), rows_of_duck(con, sql_text("incremental_gold_hourly")))
     assert_same(rows_of_spark(medallion.read_gold_totals(spark, tables)), rows_of_duck(con, sql_text("incremental_gold_totals")))
+
+
+def test_first_merge_into_tables_that_do_not_exist(spark, tmp_path):
+    tables = tables_in(tmp_path)
+    assert medallion.read_silver(spark, tables).count() == 0
+    incremental.merge_batch(spark, frame(spark, HISTORY), tables, 0)
+    expected = brute_silver(HISTORY)
+    silver, hourly, _ = _merged(spark, tables)
+    assert silver == expected and hourly == brute_hourly(expected)
