@@ -200,7 +200,8 @@ def test_encode_round_trips_through_decode(spark, request, folder):
 
 
 def test_pseudonyms_are_keyed_hmac(spark):
-    # Made-up account ids, including odd spacing and case.
+    # Made-up account ids, including odd spacing and case; the secrets are
+    # made-up check keys, not real credentials.
     ids = ["ACC-1001", "acc-1001", " ACC-1001", "ACC-2718\t", None, "ÄCC-1"]
     df = spark.createDataFrame([(i,) for i in ids], "account_id string")
     got = [r.t for r in df.select(keyed_token("account_id", "test-secret-1").alias("t")).collect()]
@@ -217,6 +218,7 @@ def test_pseudonyms_are_keyed_hmac(spark):
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_pseudonymise_job(spark, request, folder):
+    # With no secret configured the job uses the made-up check key.
     data_dir = request.getfixturevalue(folder)
     rows = jobs.pseudonymise_accounts(spark, data_dir).collect()
     src = {(r.transaction_id, r.message_id): r.account_id for r in jobs.bronze(spark, data_dir).collect()}
