@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.operators import arrivals, contracts, delivery, privacy, profiling, quality
+from ledgerflow.operators import arrivals, cleaning, contracts, delivery, privacy, profiling, quality
 from ledgerflow.operators.aggregates import account_daily_activity as daily_activity
 from ledgerflow.operators.aggregates import hourly_totals, latest_rows, row_count
 from ledgerflow.plans import backfill, incremental, medallion
@@ -111,6 +111,37 @@ def account_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_activity(medallion.to_silver(bronze(spark, data_dir)))
 
 
+# ---------------------------------------------------------------- single operators over Bronze
+
+
+def scan_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole Bronze table, read with its declared schema."""
+    return bronze(spark, data_dir)
+
+
+def keep_positive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows whose amount is a finite number above zero, every other column untouched."""
+    return cleaning.keep_positive(bronze(spark, data_dir))
+
+
+def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One whole Bronze row per transaction id, before any validity filter: the
+    smallest by (timestamp, amount, account_id, transaction_type, then the other
+    columns), NULLs first."""
+    return cleaning.deduplicate(bronze(spark, data_dir))
+
+
+def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows that satisfy the declared Bronze schema (all required columns present)."""
+    accepted, _ = contracts.enforce_schema(bronze(spark, data_dir), schemas.DECLARED_BRONZE)
+    return accepted
+
+
+def gold_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold hourly totals written as Spark SQL over the Silver of all Bronze."""
+    return medallion.gold_sql(spark, medallion.to_silver(bronze(spark, data_dir)), "hourly")
+
+
 # ---------------------------------------------------------------- quality gate
 
 

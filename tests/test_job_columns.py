@@ -20,6 +20,11 @@ COLUMNS = {
     "latest_hourly_rows": GOLD_HOURLY,
     "silver_row_count": "count bigint",
     "account_daily_activity": "account_id string, event_date date, transactions bigint, total_amount double, distinct_types bigint",
+    "scan_bronze": BRONZE,
+    "keep_positive": BRONZE,
+    "deduplicate": BRONZE,
+    "enforce_schema": BRONZE,
+    "gold_sql": GOLD_HOURLY,
     "quality_quarantine": BRONZE + ", failed_rules array<string>",
     "quality_report": "rule string, checked_rows bigint, failed_rows bigint, failed_share double",
     "bronze_schema_check": "transaction_id string, message_id bigint, accepted boolean, violations array<string>",
