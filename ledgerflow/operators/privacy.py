@@ -41,10 +41,12 @@ def keyed_token(c, secret: str) -> Column:
 
 def mask_accounts(df: DataFrame, column: str = "account_id", out: str = "account_masked") -> DataFrame:
     """Replace `column` by its redacted shape, named `out`."""
-    return df.withColumn(out, redact_shape(column)).drop(column) if out != column else df.withColumn(column, redact_shape(column))
+    masked = df.withColumn(out, redact_shape(column))
+    return masked.drop(column) if out != column else masked
 
 
 def pseudonymise_accounts(df: DataFrame, secret: str, column: str = "account_id", out: str = "account_token") -> DataFrame:
     """Replace `column` by its keyed pseudonym, named `out`."""
     token = keyed_token(column, secret)
-    return df.withColumn(out, token).drop(column) if out != column else df.withColumn(column, token)
+    tokened = df.withColumn(out, token)
+    return tokened.drop(column) if out != column else tokened

@@ -83,7 +83,12 @@ def column_null_profile(df: DataFrame) -> DataFrame:
     per_col = counts.select(
         "__rows",
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"__n{i}").alias("null_rows")) for i, c in enumerate(df.columns)])
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("column_name"), F.col(f"__n{i}").alias("null_rows"))
+                    for i, c in enumerate(df.columns)
+                ]
+            )
         ).alias("x"),
     )
     return per_col.select(

@@ -29,7 +29,9 @@ REJECTS = T.StructType([
 ])
 
 
-def message_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet", max_files_per_batch: int | None = None) -> DataFrame:
+def message_stream(
+    spark: SparkSession, folder: str, file_pattern: str = "*.parquet", max_files_per_batch: int | None = None
+) -> DataFrame:
     """The delivered-message log in `folder` as a stream, with its declared schema."""
     reader = (
         spark.readStream.schema(schemas.MESSAGES)
@@ -59,7 +61,10 @@ def ingest_stream(
         decoded.unpersist()
 
     writer = decode_messages(messages).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=processing_time or "10 seconds")
     return writer.start()
 
 
