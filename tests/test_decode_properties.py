@@ -95,3 +95,20 @@ def test_decoder_agrees_with_plain_python(spark, batch):
             assert r.transaction_type == fields["transaction_type"]
             assert r.amount == fields["amount"] or (math.isinf(r.amount) and math.isinf(fields["amount"])), payload
             assert r.us == _micros(fields["timestamp"]), payload
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(batch=st.lists(payloads(), min_size=30, max_size=60))
+def test_extra_fields_agree_with_plain_python(spark, batch):
+    from collections import Counter
+
+    from ledgerflow.operators.delivery import extra_fields
+
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(batch)], "message_id long, payload string")
+    got = {r.field_name: r.rows for r in extra_fields(decode_messages(df)).collect()}
+    expected = Counter()
+    for payload in batch:
+        reason, _ = decode(payload)
+        if reason != "malformed":
+            expected.update(k for k in json.loads(payload) if k not in FIELDS)
+    assert got == dict(expected)
