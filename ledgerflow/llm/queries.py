@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import quality_rules, simhash
+from ledgerflow.llm import decontaminate, packing, quality_rules, secrets, simhash
 from ledgerflow.llm.columns import read_documents
-from ledgerflow.sources.tables import read_table, table_path
+from ledgerflow.sources.tables import read_table, run_folder, table_path
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,3 +20,32 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of every document and the smallest id among its near-duplicates."""
     return simhash.near_duplicates(read_documents(spark, folder))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat a benchmark item, with the item, the place and the similarity."""
+    return decontaminate.find_leaks(read_documents(spark, folder), read_table(spark, table_path(folder, "benchmark")))
+
+
+def spans_digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """From (doc_id, spans): counts of the base kinds, a digest of their spans, and all spans as text."""
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*wanted):
+        return F.filter("spans", lambda s: s["kind"].isin(*wanted))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(joined(of(*kinds)), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, found with a new ledger."""
+    found = secrets.scan(read_documents(spark, folder), run_folder(spark, "secret-ledger"))
+    return spans_digest(found, secrets.BASE_KINDS)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token sequences of at most 2,048 tokens."""
+    return packing.pack(read_documents(spark, folder), packing.default_tokenizer())
