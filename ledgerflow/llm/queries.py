@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontaminate, packing, quality_rules, secrets, simhash
+from ledgerflow.llm import decontaminate, packing, passages, personal_data, quality_rules, secrets, simhash
 from ledgerflow.llm.columns import read_documents
 from ledgerflow.sources.tables import read_table, run_folder, table_path
 
@@ -49,3 +49,14 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token sequences of at most 2,048 tokens."""
     return packing.pack(read_documents(spark, folder), packing.default_tokenizer())
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document start earlier in the corpus, and a digest of what is left."""
+    kept = passages.remove_repeats(read_documents(spark, folder))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail addresses, network addresses, cards, phones and accounts in every document."""
+    return spans_digest(personal_data.scan(read_documents(spark, folder)), personal_data.BASE_KINDS)
