@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontaminate, packing, passages, personal_data, quality_rules, secrets, simhash
+from ledgerflow.llm import (
+    decontaminate,
+    language,
+    packing,
+    passages,
+    personal_data,
+    quality_model,
+    quality_rules,
+    secrets,
+    simhash,
+    toxicity,
+)
 from ledgerflow.llm.columns import read_documents
 from ledgerflow.sources.tables import read_table, run_folder, table_path
 
@@ -60,3 +71,20 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail addresses, network addresses, cards, phones and accounts in every document."""
     return spans_digest(personal_data.scan(read_documents(spark, folder)), personal_data.BASE_KINDS)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic."""
+    scored = toxicity.score(read_documents(spark, folder), read_table(spark, table_path(folder, "labels")))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document and how sure that is."""
+    return language.identify(read_documents(spark, folder))
+
+
+def document_quality_score(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality; a lenient cut, since a lost document can't be had back."""
+    scored = quality_model.score(read_documents(spark, folder), read_table(spark, table_path(folder, "labels")))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
