@@ -44,7 +44,7 @@ def strings(column: pa.Array) -> list[str]:
     return [x or "" for x in column.to_pylist()]
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def blocks(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds at most `max_bytes` of text, or a single longer one."""
     for batch in batches:
         sizes = pc.binary_length(batch[text]).fill_null(0).to_pylist()

@@ -11,6 +11,7 @@ import os
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import tokenizers
 from pyspark import TaskContext
@@ -25,7 +26,9 @@ END_TOKEN = 1
 #: Tasks whose leftovers one task of the next pass takes.
 MERGED_TASKS = 32
 #: Words whose token ids a task remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
+#: Marks that often follow a word and never belong to a token with letters.
+MARKS = b".,;:!?|*&%$#"
 
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PLACED = f"{PIECE}, sequence_id long, offset long, open boolean"
@@ -35,27 +38,66 @@ _NAMES = [c.split()[0] for c in PLACED.split(", ")]
 class WordTokenizer:
     """Token ids of texts as little-endian 32-bit numbers, looked up word by word.
 
-    For tokenizers that never join characters across white space: the ids of
-    a text are then those of its words, and common words are tokenised once.
+    For tokenizers that split texts at white space and between letters and
+    marks: the ids of a text are then those of its parts, common words are
+    tokenised once, and new ones many at a time.
     """
 
     def __init__(self, path: str):
         self.model = tokenizers.Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.codes = [i.to_bytes(4, "little") for i in range(self.model.get_vocab_size())]
+        self.ignores_case = self._ids("Az") == self._ids("az") == [t.id for t in self.model.model.tokenize("az")]
+
+    def _ids(self, text: str) -> list[int]:
+        return self.model.encode(text, add_special_tokens=False).ids
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        split = [t.split() for t in texts]
+        split = [t.lower().split() for t in texts] if self.ignores_case else [t.split() for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
-        new = list(set().union(*split) - self.known.keys())
-        for begin in range(0, len(new), 10_000):
-            words = new[begin : begin + 10_000]
-            codes = self.model.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            for word, code in zip(words, codes, strict=True):
-                self.known[word] = b"".join(i.to_bytes(4, "little") for i in code.ids)
+        letters, others, joined = set(), set(), []
+        for word in set().union(*split).difference(self.known):
+            core = word.rstrip(MARKS)
+            if core.isalpha() or core.decode().lower().isalpha():  # for bytes, isalpha means A to Z
+                letters.add(core)
+                if len(core) < len(word):
+                    others.add(word[len(core) :])
+                    joined.append((word, core))
+            else:
+                others.add(word)
+        self._learn(list(others.difference(self.known)))
+        new = letters.difference(self.known)
+        if self.ignores_case:  # such letters reach the vocabulary unchanged
+            tokenize, code = self.model.model.tokenize, self.codes
+            for word in [w for w in new if w.isalpha()]:
+                self.known[word] = b"".join([code[t.id] for t in tokenize(word.decode())])
+                new.remove(word)
+        new = list(new)
+        for begin in range(0, len(new), 1000):
+            self._learn_letters(new[begin : begin + 1000])
+        for word, core in joined:
+            self.known[word] = self.known[core] + self.known[word[len(core) :]]
         get = self.known.__getitem__
         return (b"".join(map(get, words)) for words in split)
 
+    def _learn(self, words: list[bytes]) -> None:
+        codes = self.model.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        for word, code in zip(words, codes, strict=True):
+            self.known[word] = np.array(code.ids, "<u4").tobytes()
+
+    def _learn_letters(self, words: list[bytes]) -> None:
+        """Tokenise words of letters only as one text, and tell them apart by the word each token belongs to."""
+        code = self.model.encode(b" ".join(words).decode(), add_special_tokens=False)
+        owner = np.array(code.word_ids, np.int64)
+        begins = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) * 4
+        if len(begins) != len(words):  # some letter falls apart when normalised
+            self._learn(words)
+            return
+        ids = np.array(code.ids, "<u4").tobytes()
+        for word, begin, end in zip(words, begins.tolist(), [*begins[1:].tolist(), len(ids)], strict=True):
+            self.known[word] = ids[begin:end]
+
 
 class OpenSequences:
     """A fixed number of sequences that are being filled; `place` returns those that it closes."""

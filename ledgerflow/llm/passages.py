@@ -25,7 +25,7 @@ ANCHOR = 8
 #: Documents looked at to find anchors so common that their windows are dealt out one by one.
 SKEW_SAMPLE = 20_000
 COMMON_SHARE = 0.002
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 _BASE = 0x9E3779B97F4A7C15
 _NO_ID = -(2**63)
@@ -114,7 +114,7 @@ def repeated_ranges(source: DataFrame) -> DataFrame:
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Words()
-        for batch in blocks(batches, "text"):
+        for batch in blocks(batches, "text", 12 << 20):
             doc, start, whole, anchor = _windows(_ids(batch), utf8(batch["text"]), known)
             if not len(doc):
                 continue

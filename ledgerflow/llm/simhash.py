@@ -76,7 +76,7 @@ def near(words: np.ndarray, planes: np.ndarray, queries: np.ndarray, max_bits: i
     return ~(over | beyond)
 
 
-def link_groups(prints: np.ndarray, starts: np.ndarray, max_bits: int, chunk: int = 1 << 15) -> np.ndarray:
+def link_groups(prints: np.ndarray, starts: np.ndarray, max_bits: int, chunk: int = 1 << 13) -> np.ndarray:
     """For each fingerprint, the index of one that it is linked to, by itself or through others of its group.
 
     Groups are the runs of `prints` that begin at `starts`. In every group at

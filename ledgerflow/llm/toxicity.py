@@ -114,7 +114,7 @@ class FuzzyLexicon:
     def find(self, raw: str) -> tuple[int, int] | None:
         """`match` for a word as it stands in a text, remembered."""
         if raw not in self.known:
-            if len(self.known) > 400_000:
+            if len(self.known) > 200_000:
                 self.known.clear()
             self.known[raw] = self.match(plain_word(raw))
         return self.known[raw]
@@ -165,7 +165,7 @@ def learn_lexicon(examples: DataFrame) -> dict[str, float]:
             for text, toxic in zip(strings(batch["text"]), batch["toxic"].to_pylist(), strict=True):
                 words = {w for w in map(plain_word, text.split()) if 3 <= len(w) <= 40}
                 counts[toxic].update(words | {f"{w[:k]}*" for w in words for k in range(5, min(len(w), 9))})
-            if len(counts[0]) + len(counts[1]) > 500_000:
+            if len(counts[0]) + len(counts[1]) > 200_000:
                 yield rows(counts)
                 counts = {0: Counter(), 1: Counter()}
         yield rows(counts)
