@@ -21,13 +21,14 @@ from ledgerflow.operators.aggregates import account_daily_activity as daily_acti
 from ledgerflow.operators.aggregates import hourly_totals, latest_rows, row_count
 from ledgerflow.plans import backfill, incremental, medallion
 from ledgerflow.plans.medallion import MedallionTables
+from ledgerflow.plans.scheduled_run import RunTables, ingest_and_refresh
 from ledgerflow.sources.messages import decode_messages, encode_messages, split_decoded
 from ledgerflow.sources.tables import (
     read_bronze,
     read_messages,
     read_table,
     run_folder,
-    spread,
+    stream_path,
     table_path,
     workspace_root,
     write_table,
@@ -59,9 +60,9 @@ def bronze(spark: SparkSession, data_dir: str, name: str = BRONZE) -> DataFrame:
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered-message log of the folder, spread over the cores for decoding."""
+    """The delivered-message log of the folder."""
     _prepare(spark)
-    return spread(read_messages(spark, table_path(data_dir, MESSAGES)))
+    return read_messages(spark, table_path(data_dir, MESSAGES))
 
 
 def _fresh_tables(spark: SparkSession, label: str) -> MedallionTables:
@@ -77,6 +78,13 @@ def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return medallion.refresh(spark, bronze(spark, data_dir), tables)
 
 
+def scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land newly delivered messages in Bronze, then refresh Silver and Gold from old and new rows; returns Gold hourly."""
+    tables = RunTables(run_folder(spark, "scheduled"))
+    ingest_and_refresh(spark, stream_path(data_dir, MESSAGES), tables, earlier=bronze(spark, data_dir))
+    return medallion.read_gold_hourly(spark, tables.medallion)
+
+
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write Silver from all of Bronze and return it as written."""
     tables = _fresh_tables(spark, "silver")
@@ -303,10 +311,9 @@ def _refreshed_then_merged(spark: SparkSession, data_dir: str) -> MedallionTable
     medallion.refresh(spark, bronze(spark, data_dir), tables)
     incremental.refresh_incremental(
         spark,
-        data_dir,
+        stream_path(data_dir, ARRIVALS),
         tables,
         checkpoint=f"{tables.root}/_checkpoints/arrivals",
-        file_pattern=f"{ARRIVALS}.parquet",
     )
     return tables
 
@@ -329,7 +336,7 @@ def incremental_gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_survivor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids whose Silver survivor the newly landed batch added or replaced, with old and new event times."""
     tables = _refreshed_then_merged(spark, data_dir)
-    return incremental.read_changes(spark, tables).drop("batch_id")
+    return incremental.read_changes(spark, tables).drop("source", "batch_id")
 
 
 def arrival_classification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,7 +380,7 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the message-to-Bronze ingest stream until caught up; return Bronze as landed."""
     root = run_folder(spark, "ingest")
     query = ingest.ingest_stream(
-        ingest.message_stream(spark, data_dir, f"{MESSAGES}.parquet"),
+        ingest.message_stream(spark, stream_path(data_dir, MESSAGES)),
         bronze=f"{root}/bronze",
         rejects=f"{root}/rejects",
         checkpoint=f"{root}/_checkpoints/ingest",
@@ -387,7 +394,7 @@ def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "reject-counts")
     table = f"{root}/reject_counts"
     query = rejects.reject_counts_stream(
-        ingest.message_stream(spark, data_dir, f"{MESSAGES}.parquet"), table, f"{root}/_checkpoints/rejects"
+        ingest.message_stream(spark, stream_path(data_dir, MESSAGES)), table, f"{root}/_checkpoints/rejects"
     )
     query.awaitTermination()
     return read_table(spark, table, "publish_hour timestamp, reason string, deliveries long")
@@ -398,7 +405,7 @@ def _stream_tables(spark: SparkSession, label: str) -> medallion_stream.StreamTa
 
 
 def _run_stream_silver(spark: SparkSession, data_dir: str, tables) -> None:
-    source = medallion_stream.bronze_stream(spark, data_dir, f"{BRONZE}.parquet")
+    source = medallion_stream.bronze_stream(spark, stream_path(data_dir, BRONZE))
     medallion_stream.run_until_caught_up(medallion_stream.start_silver(source, tables))
 
 
@@ -428,7 +435,7 @@ def stream_gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_messages_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The always-on job: messages -> streaming Silver -> both streaming Gold tables; returns Gold totals."""
     tables = _stream_tables(spark, "stream-messages")
-    decoded = decode_messages(ingest.message_stream(spark, data_dir, f"{MESSAGES}.parquet"))
+    decoded = decode_messages(ingest.message_stream(spark, stream_path(data_dir, MESSAGES)))
     accepted, _ = split_decoded(decoded)
     medallion_stream.run_until_caught_up(medallion_stream.start_silver(accepted, tables))
     medallion_stream.run_until_caught_up(

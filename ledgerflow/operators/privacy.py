@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -35,8 +35,10 @@ def keyed_token(c, secret: str) -> Column:
     inner_pad = bytearray(b ^ 0x36 for b in key)
     outer_pad = bytearray(b ^ 0x5C for b in key)
     col = F.col(c) if isinstance(c, str) else c
-    inner = F.unhex(F.sha2(F.concat(F.lit(inner_pad), F.encode(col, "UTF-8")), 256))
-    return F.sha2(F.concat(F.lit(outer_pad), inner), 256)
+    # Read from a one-row table, so no plan or event log shows the key.
+    pads = SparkSession.active().createDataFrame([(inner_pad, outer_pad)], "inner_pad binary, outer_pad binary")
+    inner = F.unhex(F.sha2(F.concat(pads.select("inner_pad").scalar(), F.encode(col, "UTF-8")), 256))
+    return F.sha2(F.concat(pads.select("outer_pad").scalar(), inner), 256)
 
 
 def mask_accounts(df: DataFrame, column: str = "account_id", out: str = "account_masked") -> DataFrame:

@@ -1,32 +1,31 @@
 """Date-range backfill: rebuild the Silver dates of a range from Bronze.
 
 Deduplicating only the rows inside the range would revive copies whose
-survivor lies outside it, so every valid copy of each id seen in the range is
-fetched from all of Bronze (a semi join on id) and the survivor recomputed
-with the full-refresh order. Survivors dated in the range replace the range's
-partitions; an id whose survivor now lies in the range is removed from the
-other date that still holds it. Gold hourly is recomputed for the range's
-hours and the hours rows moved away from. Rerunning the same range rewrites
-the same content.
+survivor lies outside it. One grouping of all valid Bronze rows by id therefore
+finds each id's survivor, in the full-refresh order, and whether the id has a row in the
+range. Survivors dated in the range replace the range's partitions. Where
+the survivor of such an id has moved into or out of the range, the other date
+is rewritten too, so no id is lost or kept twice. Gold hourly is recomputed for
+all rewritten dates. Rerunning the same range rewrites the same content.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import schemas
-from ledgerflow.operators.cleaning import deduplicate, keep_valid
-from ledgerflow.functions.timecols import utc_hour_start
-from ledgerflow.plans.maintenance import refresh_gold_hours, replace_dates
+from ledgerflow.operators.cleaning import SURVIVOR_ORDER, keep_valid
+from ledgerflow.plans.maintenance import collect_dates, publish_dates, refresh_gold_dates, remove_staged, stage_dates
 from ledgerflow.plans.medallion import PARTITION, MedallionTables, read_silver, with_event_date
 from ledgerflow.sources.tables import write_table
 
 FIVE = list(schemas.SILVER_COLUMNS)
-_INSIDE = T.StructType([*schemas.SILVER.fields, T.StructField(PARTITION, T.DateType())])
+_STORED = T.StructType([*schemas.SILVER.fields, T.StructField(PARTITION, T.DateType())])
 
 
 def _utc_midnight(d: dt.date) -> dt.datetime:
@@ -44,34 +43,31 @@ def in_range(ts: str, start: dt.date, end: dt.date):
 
 
 def backfill(spark: SparkSession, bronze: DataFrame, tables: MedallionTables, start: dt.date, end: dt.date) -> None:
-    """Rewrite Silver dates start..end (inclusive, UTC) from `bronze`, then Gold for the touched hours."""
-    valid = keep_valid(bronze.select(*FIVE))
-    ids = valid.where(in_range("timestamp", start, end)).select("transaction_id").distinct()
-    winners = deduplicate(valid.join(ids, "transaction_id", "left_semi"))
-    staging = tables.staging(f"backfill-{start.isoformat()}-{end.isoformat()}")
-    write_table(with_event_date(winners.where(in_range("timestamp", start, end))), f"{staging}/inside")
-    inside = spark.read.schema(_INSIDE).parquet(f"{staging}/inside")
+    """Rewrite Silver dates start..end (inclusive, UTC) from `bronze`, then Gold for the rewritten dates."""
+    staging = tables.staging(f"backfill-{uuid.uuid4().hex[:12]}")
+    survivor = F.min(F.struct(*SURVIVOR_ORDER)).alias("row")
+    seen = F.max(in_range("timestamp", start, end)).alias("seen")
+    per_id = keep_valid(bronze.select(*FIVE)).groupBy("transaction_id").agg(survivor, seen).where("seen")
+    write_table(with_event_date(per_id.select("transaction_id", "row.*").select(*FIVE)), f"{staging}/winners")
+    winners = spark.read.schema(_STORED).parquet(f"{staging}/winners")
 
     range_dates = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-    outside = read_silver(spark, tables, with_partition=True).where(~F.col(PARTITION).isin(*[F.lit(d) for d in range_dates]))
-    moved = outside.join(inside.select("transaction_id"), "transaction_id", "left_semi")
-    # Dates and hours the moved rows leave: a calendar-sized list, collected once.
-    moved_keys = moved.select(PARTITION, utc_hour_start("timestamp").alias("hour_window")).distinct().collect()
-    moved_dates = sorted({r[PARTITION] for r in moved_keys})
-
-    content = inside
-    if moved_dates:
-        kept = (
-            read_silver(spark, tables, with_partition=True)
-            .where(F.col(PARTITION).isin(*[F.lit(d) for d in moved_dates]))
-            .join(inside.select("transaction_id"), "transaction_id", "left_anti")
-        )
-        content = content.unionByName(kept)
-    replace_dates(spark, content, tables.silver, [*range_dates, *moved_dates], staging)
+    silver = read_silver(spark, tables, with_partition=True)
 
-    lo, hi = range_bounds(start, end)
-    range_hours = spark.range(1).select(
-        F.explode(F.sequence(F.lit(lo), F.lit(hi - dt.timedelta(hours=1)), F.expr("INTERVAL 1 HOUR"))).alias("hour_window")
+    def outside(rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(PARTITION).isin(*[F.lit(d) for d in range_dates]))
+
+    stale = outside(silver).join(winners.select("transaction_id"), "transaction_id", "left_semi")
+    arrived = outside(winners).join(silver, FIVE, "left_anti")
+    left = stale.join(winners, FIVE, "left_anti")
+    other_dates = collect_dates(arrived.select(PARTITION).unionByName(left.select(PARTITION)))
+    dates = [*range_dates, *other_dates]
+
+    kept = silver.where(F.col(PARTITION).isin(*[F.lit(d) for d in other_dates])).join(
+        winners.select("transaction_id"), "transaction_id", "left_anti"
     )
-    extra = spark.createDataFrame([(r.hour_window,) for r in moved_keys], "hour_window timestamp")
-    refresh_gold_hours(spark, tables, range_hours.unionByName(extra))
+    content = winners.where(F.col(PARTITION).isin(*[F.lit(d) for d in dates])).unionByName(kept)
+    stage_dates(spark, content, dates, staging)
+    publish_dates(spark, tables.silver, _STORED, staging)
+    refresh_gold_dates(spark, tables, dates)
+    remove_staged(spark, staging)

@@ -11,30 +11,37 @@ is merged by `merge_batch`:
    with the same survivor order as the full refresh, so the result equals a
    full refresh over all Bronze landed so far, and keeps the current row to
    tell which ids change.
-4. Silver is rewritten only for dates whose rows change: the dates of new
-   winners and the dates of the survivors they replace, which may lie on
-   other days.
-5. Gold hourly is recomputed for every hour the batch's candidates or the
-   replaced survivors fall in, and Gold totals are rolled up again. Both are
-   read from staged copies, never from Silver after its rewrite.
-
-A replayed micro-batch finds its winners already in Silver, changes no Silver
-date, and still recomputes the batch's hours, which repairs Gold if a failure
-came between the two writes.
+4. The new content of every Silver date whose rows change is staged: the dates
+   of new winners and of the survivors they replace, which may lie on other
+   days. Only then is Silver rewritten, from the staged copy.
+5. Gold hourly is recomputed from Silver for those dates, and Gold totals are
+   rolled up again.
+
+A micro-batch that is replayed after a stop finds its staged copy and publishes
+it again, so all three tables end up as if it had run once.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import schemas
 from ledgerflow.operators.cleaning import SURVIVOR_ORDER
-from ledgerflow.plans.maintenance import collect_dates, hours_of, refresh_gold_hours, replace_dates
+from ledgerflow.plans.maintenance import (
+    collect_dates,
+    publish_dates,
+    refresh_gold_dates,
+    remove_staged,
+    stage_dates,
+    staged_dates,
+)
 from ledgerflow.plans.medallion import PARTITION, MedallionTables, read_silver, with_event_date
 from ledgerflow.plans.silver import to_silver
-from ledgerflow.sources.tables import write_table
+from ledgerflow.sources.tables import read_table, write_table
 
 FIVE = list(schemas.SILVER_COLUMNS)
 _OLD_ROW = T.StructType([*(schemas.SILVER[c] for c in SURVIVOR_ORDER), T.StructField(PARTITION, T.DateType())])
@@ -63,9 +70,25 @@ def _changed_survivors(current: DataFrame, candidates: DataFrame) -> DataFrame:
     ).select(*FIVE, "old_date", "old_timestamp")
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, tables: MedallionTables, batch_id: int) -> None:
-    """Merge one batch of Bronze rows into Silver and Gold (see module docstring)."""
-    staging = tables.staging(f"batch-{batch_id}")
+def merge_batch(
+    spark: SparkSession, batch: DataFrame, tables: MedallionTables, batch_id: int, source: str = "manual"
+) -> None:
+    """Merge one batch of Bronze rows into Silver and Gold (see module docstring).
+
+    `source` tells streams with batch numbers of their own apart.
+    """
+    staging = tables.staging(f"merge-{source}-{batch_id}")
+    if staged_dates(spark, staging) is None:
+        _plan_merge(spark, batch, tables, batch_id, source, staging)
+    stored = read_silver(spark, tables, with_partition=True).schema
+    refresh_gold_dates(spark, tables, publish_dates(spark, tables.silver, stored, staging))
+    remove_staged(spark, staging)
+
+
+def _plan_merge(
+    spark: SparkSession, batch: DataFrame, tables: MedallionTables, batch_id: int, source: str, staging: str
+) -> None:
+    """Stage the new content of the Silver dates that the batch changes, and record the changes."""
     write_table(to_silver(batch), f"{staging}/candidates")
     candidates = spark.read.schema(schemas.SILVER).parquet(f"{staging}/candidates")
 
@@ -78,16 +101,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, tables: MedallionTables,
     new_rows = with_event_date(changes.select(*FIVE))
     dates = collect_dates(new_rows.select(PARTITION).unionByName(changes.select(F.col("old_date").alias(PARTITION))))
     if dates:
-        record_changes(changes, tables, batch_id)
-        keep = (
-            read_silver(spark, tables, with_partition=True)
-            .where(F.col(PARTITION).isin(*[F.lit(d) for d in dates]))
-            .join(changes.select("transaction_id"), "transaction_id", "left_anti")
-        )
-        replace_dates(spark, keep.unionByName(new_rows), tables.silver, dates, tables.staging("silver"))
-
-    touched = hours_of(candidates).unionByName(hours_of(changes.select(F.col("old_timestamp").alias("timestamp"))))
-    refresh_gold_hours(spark, tables, touched)
+        record_changes(changes, tables, batch_id, source)
+    keep = silver.where(F.col(PARTITION).isin(*[F.lit(d) for d in dates])).join(
+        changes.select("transaction_id"), "transaction_id", "left_anti"
+    )
+    stage_dates(spark, keep.unionByName(new_rows), dates, staging)
 
 
 AUDIT = T.StructType([
@@ -95,11 +113,12 @@ AUDIT = T.StructType([
     T.StructField("change", T.StringType()),
     T.StructField("old_timestamp", T.TimestampType()),
     T.StructField("new_timestamp", T.TimestampType()),
+    T.StructField("source", T.StringType()),
     T.StructField("batch_id", T.LongType()),
 ])
 
 
-def record_changes(changes: DataFrame, tables: MedallionTables, batch_id: int) -> None:
+def record_changes(changes: DataFrame, tables: MedallionTables, batch_id: int, source: str) -> None:
     """Keep an audit of the ids whose Silver survivor a batch adds or replaces.
 
     Called before Silver is touched, and only when the batch changes
@@ -112,12 +131,12 @@ def record_changes(changes: DataFrame, tables: MedallionTables, batch_id: int) -
         "old_timestamp",
         F.col("timestamp").alias("new_timestamp"),
     )
-    write_table(audit, f"{tables.changes}/batch_id={batch_id}")
+    write_table(audit, f"{tables.changes}/source={source}/batch_id={batch_id}")
 
 
 def read_changes(spark: SparkSession, tables: MedallionTables) -> DataFrame:
-    """The survivor-change audit of all merged batches."""
-    return spark.read.schema(AUDIT).parquet(tables.changes)
+    """The survivor-change audit of all merged batches; no rows if none changed anything."""
+    return read_table(spark, tables.changes, AUDIT, missing_ok=True)
 
 
 def refresh_incremental(
@@ -137,9 +156,10 @@ def refresh_incremental(
     )
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    source = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
     query = (
         reader.parquet(landing)
-        .writeStream.foreachBatch(lambda df, batch_id: merge_batch(spark, df, tables, batch_id))
+        .writeStream.foreachBatch(lambda df, batch_id: merge_batch(spark, df, tables, batch_id, source))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

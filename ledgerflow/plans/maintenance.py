@@ -6,7 +6,7 @@ dynamic partition overwrite, so no write ever reads the table it replaces.
 Dates whose new content is empty are overwritten with an empty file, since a
 dynamic overwrite leaves a partition alone when no row names it.
 
-The lists of dates handled here come from calendars (days and hours touched),
+The lists of dates handled here come from calendars (the days touched),
 so collecting them to the driver is bounded by the time span, not the data.
 """
 
@@ -16,21 +16,21 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerflow.functions.timecols import utc_date, utc_hour_start
 from ledgerflow.operators.aggregates import hourly_totals
 from ledgerflow.plans.medallion import (
     PARTITION,
     MedallionTables,
     by_date,
-    read_gold_hourly,
     read_silver,
+    with_event_date,
     write_gold_totals,
 )
-from ledgerflow.schemas import GOLD_HOURLY
-from ledgerflow.sources.tables import write_table
+from ledgerflow.sources.tables import read_table, write_table
 
 
 def collect_dates(df: DataFrame, col: str = PARTITION) -> list[dt.date]:
@@ -38,63 +38,64 @@ def collect_dates(df: DataFrame, col: str = PARTITION) -> list[dt.date]:
     return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
 
 
-def dates_with_files(df: DataFrame) -> set[dt.date]:
-    """Dates of the partition folders a date-partitioned table read has files in."""
-    found = set()
-    for path in df.inputFiles():
-        for part in path.split("/"):
-            if part.startswith(f"{PARTITION}="):
-                found.add(dt.date.fromisoformat(part.split("=", 1)[1]))
-    return found
-
-
-def replace_dates(
-    spark: SparkSession,
-    content: DataFrame,
-    table: str,
-    dates: Iterable[dt.date],
-    staging: str,
-) -> None:
-    """Make the `dates` partitions of `table` hold exactly `content` (which has
-    the partition column and only rows of those dates); other dates are kept."""
-    dates = sorted(set(dates))
+def stage_dates(spark: SparkSession, content: DataFrame, dates: Iterable[dt.date], staging: str) -> None:
+    """Write the new content of the `dates` partitions of a table to the `staging` folder, to be published later."""
+    write_table(by_date(content), f"{staging}/rows", partition_by=(PARTITION,))
+    # The dates come last: a staged copy counts as complete once they are there.
+    listed = spark.createDataFrame([(d,) for d in sorted(set(dates))], f"{PARTITION} date")
+    write_table(listed.coalesce(1), f"{staging}/dates")
+
+
+def publish_dates(spark: SparkSession, table: str, schema: T.StructType, staging: str) -> list[dt.date]:
+    """Make the staged dates of `table` hold exactly what was staged; other dates keep their files.
+
+    Publishing the same staged copy again gives the same table, also after a
+    stop between any two writes. Returns the dates.
+    """
+    dates = staged_dates(spark, staging)
     if not dates:
-        return
-    staged_path = f"{staging}/{uuid.uuid4().hex[:12]}"
-    write_table(by_date(content), staged_path, partition_by=(PARTITION,))
-    staged = spark.read.schema(content.schema).parquet(staged_path)
-    write_table(staged, table, partition_by=(PARTITION,), dynamic=True)
-    written = dates_with_files(staged)
-    empty = content.drop(PARTITION).limit(0)
+        return []
+    rows = read_table(spark, f"{staging}/rows", schema)
+    written = set(collect_dates(rows))
+    if written:
+        write_table(rows, table, partition_by=(PARTITION,), dynamic=True)
+    empty = rows.drop(PARTITION).limit(0)
     for d in dates:
         if d not in written:
             write_table(empty, f"{table}/{PARTITION}={d.isoformat()}")
+    return dates
+
 
+def staged_dates(spark: SparkSession, staging: str) -> list[dt.date] | None:
+    """The dates of a staged copy, or None if it is not complete."""
+    try:
+        return collect_dates(read_table(spark, f"{staging}/dates"))
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
-def refresh_gold_hours(spark: SparkSession, tables: MedallionTables, hours: DataFrame) -> None:
-    """Recompute Gold hourly for the hours in `hours` (column hour_window) from
-    Silver as written, keep every other hour as written, then roll Gold totals
-    up again.
 
-    Only the Silver dates holding a touched hour are scanned. Gold hourly is
-    calendar-sized, so its new contents are staged in full and then replace
-    the table.
+def refresh_gold_dates(spark: SparkSession, tables: MedallionTables, dates: Iterable[dt.date]) -> None:
+    """Recompute Gold hourly for `dates` from Silver as written, keep the files
+    of every other date, then roll Gold totals up again.
+
+    Nothing is read from the Gold table that is replaced, so a run that stops
+    here can be repeated.
     """
-    hours = hours.select("hour_window").distinct()
-    dates = collect_dates(hours.select(utc_date("hour_window").alias(PARTITION)))
+    dates = sorted(set(dates))
     if not dates:
         return
     silver = read_silver(spark, tables, with_partition=True).where(F.col(PARTITION).isin(*[F.lit(d) for d in dates]))
-    # The touched hours number at most 24 per day of the time span, whatever
-    # the data volume, so broadcasting them is safe.
-    recomputed = hourly_totals(silver.drop(PARTITION)).join(F.broadcast(hours), "hour_window", "left_semi")
-    kept = read_gold_hourly(spark, tables).join(F.broadcast(hours), "hour_window", "left_anti")
-    staged_path = f"{tables.staging('gold_hourly')}/{uuid.uuid4().hex[:12]}"
-    write_table(kept.unionByName(recomputed), staged_path)
-    write_table(spark.read.schema(GOLD_HOURLY).parquet(staged_path), tables.gold_hourly)
+    hourly = with_event_date(hourly_totals(silver.drop(PARTITION)), "hour_window")
+    staging = tables.staging(f"gold-hourly-{uuid.uuid4().hex[:12]}")
+    stage_dates(spark, hourly, dates, staging)
+    publish_dates(spark, tables.gold_hourly, hourly.schema, staging)
+    remove_staged(spark, staging)
     write_gold_totals(spark, tables)
 
 
-def hours_of(df: DataFrame, ts: str = "timestamp") -> DataFrame:
-    """Distinct UTC hour starts of the rows' times, as column hour_window."""
-    return df.where(F.col(ts).isNotNull()).select(utc_hour_start(ts).alias("hour_window")).distinct()
+def remove_staged(spark: SparkSession, staging: str) -> None:
+    """Delete a staging folder that this run has written and published."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(staging)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

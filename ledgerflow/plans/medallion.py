@@ -6,9 +6,7 @@ while Bronze keeps growing. Each table is replaced as a whole, so rerunning
 after a partial failure repairs all three.
 
 Silver is partitioned by event date so incremental refreshes and backfills
-rewrite only the dates they touch. Gold hourly holds at most one row per type
-and hour, a size set by the calendar rather than the data volume, so it is one
-unpartitioned table. It is computed from the Silver snapshot (one scan of
+rewrite only the dates they touch, and Gold hourly likewise. It is computed from the Silver snapshot (one scan of
 three columns), and Gold totals are rolled up from it instead of scanning
 Silver a second time.
 """
@@ -29,6 +27,7 @@ from ledgerflow.sources.tables import read_table, write_table
 PARTITION = "event_date"
 
 _SILVER_STORED = T.StructType([*schemas.SILVER.fields, T.StructField(PARTITION, T.DateType())])
+_HOURLY_STORED = T.StructType([*schemas.GOLD_HOURLY.fields, T.StructField(PARTITION, T.DateType())])
 
 
 @dataclass(frozen=True)
@@ -73,7 +72,7 @@ def read_silver(spark: SparkSession, tables: MedallionTables, with_partition: bo
 
 def read_gold_hourly(spark: SparkSession, tables: MedallionTables) -> DataFrame:
     """Gold hourly as written (empty if it was never written)."""
-    return read_table(spark, tables.gold_hourly, schemas.GOLD_HOURLY, missing_ok=True)
+    return read_table(spark, tables.gold_hourly, _HOURLY_STORED, missing_ok=True).drop(PARTITION)
 
 
 def read_gold_totals(spark: SparkSession, tables: MedallionTables) -> DataFrame:
@@ -103,8 +102,8 @@ def write_silver(silver: DataFrame, tables: MedallionTables) -> None:
 def write_gold(spark: SparkSession, tables: MedallionTables) -> None:
     """Rebuild both Gold tables from the Silver table as written."""
     snapshot = read_silver(spark, tables)
-    hourly = hourly_totals(snapshot)
-    write_table(hourly, tables.gold_hourly)
+    hourly = with_event_date(hourly_totals(snapshot), "hour_window")
+    write_table(by_date(hourly), tables.gold_hourly, partition_by=(PARTITION,))
     write_gold_totals(spark, tables)
 
 
@@ -126,7 +125,8 @@ def refresh(spark: SparkSession, bronze: DataFrame, tables: MedallionTables) ->
 GOLD_TOTALS_SPARK_SQL = """
 SELECT transaction_type,
        count(*) AS total_transactions,
-       CAST(sum(CAST(amount AS DECIMAL(38, 6))) AS DOUBLE) AS total_amount
+       coalesce(CAST(sum(try_cast(amount AS DECIMAL(28, 6))) AS DOUBLE), 0D)
+         + sum(amount - coalesce(CAST(try_cast(amount AS DECIMAL(28, 6)) AS DOUBLE), 0D)) AS total_amount
 FROM {silver}
 GROUP BY transaction_type
 """
@@ -134,7 +134,8 @@ GROUP BY transaction_type
 GOLD_HOURLY_SPARK_SQL = """
 SELECT transaction_type,
        count(*) AS total_transactions,
-       CAST(sum(CAST(amount AS DECIMAL(38, 6))) AS DOUBLE) AS total_amount,
+       coalesce(CAST(sum(try_cast(amount AS DECIMAL(28, 6))) AS DOUBLE), 0D)
+         + sum(amount - coalesce(CAST(try_cast(amount AS DECIMAL(28, 6)) AS DOUBLE), 0D)) AS total_amount,
        window(timestamp, '1 hour').start AS hour_window
 FROM {silver}
 GROUP BY transaction_type, window(timestamp, '1 hour')

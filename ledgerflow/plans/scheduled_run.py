@@ -40,10 +40,15 @@ class RunTables:
 
 
 def ingest_and_refresh(
-    spark: SparkSession, messages_folder: str, tables: RunTables, file_pattern: str = "*.parquet"
+    spark: SparkSession,
+    messages_folder: str,
+    tables: RunTables,
+    file_pattern: str = "*.parquet",
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Land every new message file of `messages_folder`, then fully refresh
-    Silver and Gold from all Bronze landed so far; returns Gold totals."""
+    Silver and Gold from all Bronze landed so far, and from `earlier` rows if
+    Bronze began elsewhere; returns Gold totals."""
     query = ingest.ingest_stream(
         ingest.message_stream(spark, messages_folder, file_pattern),
         bronze=tables.bronze,
@@ -51,4 +56,7 @@ def ingest_and_refresh(
         checkpoint=tables.checkpoint,
     )
     query.awaitTermination()
-    return medallion.refresh(spark, ingest.read_landed_bronze(spark, tables.bronze), tables.medallion)
+    bronze = ingest.read_landed_bronze(spark, tables.bronze)
+    if earlier is not None:
+        bronze = earlier.unionByName(bronze)
+    return medallion.refresh(spark, bronze, tables.medallion)

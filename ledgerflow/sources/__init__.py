@@ -7,7 +7,7 @@ from ledgerflow.sources.tables import (
     read_messages,
     read_table,
     run_folder,
-    spread,
+    stream_path,
     table_path,
     workspace_root,
     write_table,
@@ -22,7 +22,7 @@ __all__ = [
     "read_table",
     "run_folder",
     "split_decoded",
-    "spread",
+    "stream_path",
     "table_path",
     "workspace_root",
     "write_table",

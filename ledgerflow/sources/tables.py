@@ -22,6 +22,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """Location of table `name` for a file stream, whether it is one file or a folder of part files.
+
+    Streams refuse the path of a single file, but take a pattern that matches it.
+    """
+    return table_path(root, name)[:-1] + "[t]"
+
+
 def read_table(
     spark: SparkSession, path: str, schema=None, format: str = "parquet", missing_ok: bool = False, **options
 ) -> DataFrame:
@@ -96,19 +104,3 @@ def workspace_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder for one job run under the workspace root."""
     return f"{workspace_root(spark)}/ledgerflow/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores before CPU-heavy per-row work.
-
-    A table stored as a few large row groups scans as a few tasks; a
-    round-robin repartition then lets every core decode. Inputs that already
-    split into at least as many tasks as the session has cores, and streams,
-    are returned unchanged, so large tables pay no extra shuffle.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

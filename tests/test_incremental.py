@@ -5,12 +5,13 @@ import math
 import uuid
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.plans import backfill, incremental, medallion
+from ledgerflow.plans import backfill, incremental, maintenance, medallion
 from ledgerflow.plans.medallion import MedallionTables
 
 
@@ -178,7 +179,7 @@ def test_backfill_rebuilds_range_without_duplicates(spark, tmp_path):
     in_range = {k: v for k, v in silver.items() if start <= v[4].date() <= end}
     assert in_range == {k: v for k, v in truth.items() if start <= v[4].date() <= end}
     assert "t15" in in_range and silver["t15"][4].date() == dt.date(2024, 1, 1)
-    assert "t16" not in silver
+    assert silver["t16"] == truth["t16"] and silver["t16"][4].date() == dt.date(2023, 12, 30)
     hourly = as_hourly(medallion.read_gold_hourly(spark, tables))
     range_hourly = {k: v for k, v in hourly.items() if start <= k[1].date() <= end}
     assert range_hourly == brute_hourly(in_range)
@@ -265,3 +266,47 @@ def test_first_merge_into_tables_that_do_not_exist(spark, tmp_path):
     expected = brute_silver(HISTORY)
     silver, hourly, _ = _merged(spark, tables)
     assert silver == expected and hourly == brute_hourly(expected)
+
+
+@pytest.mark.parametrize("stop_at", range(1, 9))
+def test_merge_that_stops_at_any_write_is_repaired_by_its_replay(spark, tmp_path, monkeypatch, stop_at):
+    tables = tables_in(tmp_path)
+    medallion.refresh(spark, frame(spark, HISTORY), tables)
+    writes = 0
+
+    def failing(write):
+        def run(*args, **kwargs):
+            nonlocal writes
+            writes += 1
+            if writes == stop_at:
+                raise OSError("made-up failure")
+            return write(*args, **kwargs)
+
+        return run
+
+    with monkeypatch.context() as patch:
+        for module in (incremental, maintenance, medallion):
+            patch.setattr(module, "write_table", failing(module.write_table))
+        with pytest.raises(OSError, match="made-up"):
+            incremental.merge_batch(spark, frame(spark, ARRIVALS), tables, 0)
+    incremental.merge_batch(spark, frame(spark, ARRIVALS), tables, 0)
+    expected = brute_silver(HISTORY + ARRIVALS)
+    silver, hourly, _ = _merged(spark, tables)
+    assert silver == expected and hourly == brute_hourly(expected)
+
+
+def test_batch_without_changes_leaves_an_empty_audit(spark, tmp_path):
+    tables = tables_in(tmp_path)
+    medallion.refresh(spark, frame(spark, HISTORY), tables)
+    incremental.merge_batch(spark, frame(spark, HISTORY), tables, 0)
+    assert incremental.read_changes(spark, tables).count() == 0
+
+
+def test_very_large_and_very_small_amounts_count(spark, tmp_path):
+    tables = tables_in(tmp_path)
+    amounts = [1e33, 1e-7, 2e-7, 12.34]
+    rows = [row(f"a{i}", "ACC-1", a, kind, ts(2024, 1, 1), i) for i, (a, kind) in enumerate(zip(amounts, "BSSS"))]
+    medallion.refresh(spark, frame(spark, rows), tables)
+    for table in (medallion.read_gold_hourly(spark, tables), medallion.read_gold_totals(spark, tables)):
+        totals = {r.transaction_type: r.total_amount for r in table.collect()}
+        assert totals["B"] == 1e33 and totals["S"] == pytest.approx(12.3400003, abs=1e-12)

@@ -18,6 +18,7 @@ COLUMNS = {
     "gold_type_totals": GOLD_TOTALS,
     "gold_hourly_totals": GOLD_HOURLY,
     "latest_hourly_rows": GOLD_HOURLY,
+    "scheduled_run": GOLD_HOURLY,
     "silver_row_count": "count bigint",
     "account_daily_activity": "account_id string, event_date date, transactions bigint, total_amount double, distinct_types bigint",
     "scan_bronze": BRONZE,

@@ -326,3 +326,15 @@ def test_messages_to_silver_and_hourly(spark, request, folder):
     for r in rows:
         n, total = hourly[(r.transaction_type, r.hour_window)]
         assert r.total_transactions == n and math.isclose(r.total_amount, total, rel_tol=1e-12)
+
+
+def test_pseudonym_key_is_in_no_plan(spark, capsys):
+    df = spark.createDataFrame([("ACC-1",)], "account_id string").select(keyed_token("account_id", "made-up-key").alias("t"))
+    df.collect()
+    df.explain(True)
+    shown = capsys.readouterr().out
+    padded = b"made-up-key".ljust(64, b"\0")
+    for pad in (0x36, 0x5C):
+        key = bytes(b ^ pad for b in padded)
+        assert key[:11].hex() not in shown.lower() and key[:11].decode("latin-1") not in shown
+    assert "made-up-key" not in shown
