@@ -183,7 +183,7 @@ def pack(
     source = id_and_text(docs, id_col, text_col)
     placed = staged(source.mapInArrow(first, PLACED), "packed")
     done = placed.where("not open")
-    tasks, level = source.rdd.getNumPartitions(), 0
+    tasks, level = max(1, source.rdd.getNumPartitions()), 0
     while True:
         tasks, level = -(-tasks // MERGED_TASKS), level + 1
         last = tasks == 1

@@ -70,7 +70,7 @@ def scan_new(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str
     """Scan what the ledger lacks, add it there, and return (doc_id, content) of every document.
 
     `ledger` is a folder; it may not exist yet. Of each unseen text, the
-    smallest id is the copy that gets scanned. If a run stops half-way
+    smallest id is the copy that gets scanned; rows that repeat that id and text are scanned with it. If a run stops half-way
     nothing is added and the next one scans the same texts again.
     """
     spark, source = docs.sparkSession, id_and_text(docs, id_col, text_col)

@@ -157,7 +157,7 @@ def learn_lexicon(examples: DataFrame) -> dict[str, float]:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(counts: dict[int, Counter]) -> pa.RecordBatch:
             terms = list(counts[0].keys() | counts[1].keys())
-            columns = [pa.array(terms), *(pa.array([counts[k][t] for t in terms], pa.int64()) for k in (1, 0))]
+            columns = [pa.array(terms, pa.string()), *(pa.array([counts[k][t] for t in terms], pa.int64()) for k in (1, 0))]
             return pa.record_batch(columns, ["term", "toxic", "clean"])
 
         counts = {0: Counter(), 1: Counter()}
