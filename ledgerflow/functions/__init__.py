@@ -10,7 +10,6 @@ from ledgerflow.functions.timecols import (
     lag_seconds,
     parse_iso_instant,
     utc_date,
-    utc_day_start,
     utc_hour_start,
 )
 
@@ -21,7 +20,6 @@ __all__ = [
     "lag_seconds",
     "parse_iso_instant",
     "utc_date",
-    "utc_day_start",
     "utc_hour_start",
     "valid_amount",
 ]

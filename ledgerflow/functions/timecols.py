@@ -15,7 +15,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 # 1 to 6 digits and an optional zone (Z or +HH:MM / -HH:MM).
 ISO_TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+    r"(\.[0-9]{1,6})?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?\z"
 )
 _ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 _PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
@@ -35,11 +35,6 @@ def utc_hour_start(ts) -> Column:
     return F.timestamp_micros(_floor_micros(ts, MICROS_PER_HOUR))
 
 
-def utc_day_start(ts) -> Column:
-    """Midnight UTC of the day holding `ts`, as a timestamp."""
-    return F.timestamp_micros(_floor_micros(ts, MICROS_PER_DAY))
-
-
 def utc_date(ts) -> Column:
     """UTC calendar date of `ts`."""
     days = (_floor_micros(ts, MICROS_PER_DAY) / F.lit(MICROS_PER_DAY)).cast("int")
@@ -56,11 +51,16 @@ def parse_iso_instant(text) -> Column:
 
     Accepts only YYYY-MM-DDTHH:MM:SS with an optional 1-6 digit fraction and an
     optional zone; text without a zone is UTC. Impossible dates and times
-    (month 13, February 30, hour 24) give NULL.
+    (month 13, February 30, hour 24) give NULL. The zone is subtracted here,
+    since Spark's parser takes none beyond 18 hours.
     """
     t = _col(text)
-    zoned = F.when(t.rlike(_ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
-    return F.when(t.rlike(ISO_TIMESTAMP_PATTERN), F.try_to_timestamp(zoned, F.lit(_PARSE_FORMAT)))
+    local = F.try_to_timestamp(F.concat(F.regexp_replace(t, _ZONE_SUFFIX, ""), F.lit("Z")), F.lit(_PARSE_FORMAT))
+    hours, minutes = t.substr(-5, 2).try_cast("long"), t.substr(-2, 2).try_cast("long")
+    ahead = (hours * 60 + minutes) * 60 * MICROS_PER_SECOND
+    sign = t.substr(-6, 1)
+    micros = F.unix_micros(local) - F.when(sign == "+", ahead).when(sign == "-", -ahead).otherwise(0)
+    return F.when(t.rlike(ISO_TIMESTAMP_PATTERN), F.timestamp_micros(micros))
 
 
 def iso_utc_text(ts) -> Column:

@@ -1,8 +1,13 @@
-"""How a newly landed Bronze batch relates to the history already processed."""
+"""How a newly landed Bronze batch relates to the history already processed.
+
+Both tables are read once, tagged and folded: rows that are identical in all
+Bronze columns become one row with its counts. Every later step works on the
+folded rows, so the copies of a hot id are combined before they are shuffled.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.predicates import is_valid_transaction
@@ -10,45 +15,29 @@ from ledgerflow.functions.timecols import utc_date
 from ledgerflow.schemas import BRONZE_COLUMNS
 
 
-def flag_redelivered(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Add `redelivered` to each arrival row: true when some history row is
-    identical in all eight Bronze columns (NULL equals NULL, NaN equals NaN).
-
-    Identical rows share a message id, so history is first cut to the
-    arrivals' message ids with a semi join.
-    """
-    cols = list(BRONZE_COLUMNS)
-    same_ids = history.select(*cols).join(arrivals.select("message_id").distinct(), "message_id", "left_semi")
-    seen = same_ids.distinct().select(*[F.col(c).alias(f"__h_{c}") for c in cols]).withColumn("redelivered", F.lit(True))
-    cond = [F.col(c).eqNullSafe(F.col(f"__h_{c}")) for c in cols]
-    cond_all = cond[0]
-    for c in cond[1:]:
-        cond_all = cond_all & c
-    return (
-        arrivals.select(*cols)
-        .join(seen, cond_all, "left")
-        .select(*cols, F.coalesce("redelivered", F.lit(False)).alias("redelivered"))
+def fold_copies(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each distinct Bronze row with `history_rows` and `arrival_rows`, how often either table
+    has it (NULL equals NULL, NaN equals NaN)."""
+    tagged = history.select(*BRONZE_COLUMNS, F.lit(0).alias("arrived")).unionByName(
+        arrivals.select(*BRONZE_COLUMNS, F.lit(1).alias("arrived"))
+    )
+    return tagged.groupBy(*BRONZE_COLUMNS).agg(
+        F.count_if(F.col("arrived") == 0).alias("history_rows"), F.count_if(F.col("arrived") == 1).alias("arrival_rows")
     )
 
 
 def classify_arrivals(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Per transaction_id in `arrivals`: class 'new' (unknown to history),
     'redelivery' (every arrival row repeats a history row exactly) or
-    'revision', and arrival_rows."""
-    flagged = flag_redelivered(history, arrivals)
-    per_id = flagged.groupBy("transaction_id").agg(
-        F.count(F.lit(1)).alias("arrival_rows"),
-        F.bool_and("redelivered").alias("all_redelivered"),
-    )
-    known = (
-        history.select("transaction_id")
-        .join(per_id.select("transaction_id"), "transaction_id", "left_semi")
-        .distinct()
-        .withColumn("known", F.lit(True))
+    'revision', and arrival_rows. Rows without an id are always 'new'."""
+    per_id = fold_copies(history, arrivals).groupBy("transaction_id").agg(
+        F.sum("arrival_rows").alias("arrival_rows"),
+        F.bool_or(F.col("history_rows") > 0).alias("known"),
+        F.bool_and((F.col("arrival_rows") == 0) | (F.col("history_rows") > 0)).alias("all_redelivered"),
     )
-    return per_id.join(known, "transaction_id", "left").select(
+    return per_id.where("arrival_rows > 0").select(
         "transaction_id",
-        F.when(F.col("known").isNull(), F.lit("new"))
+        F.when(F.col("transaction_id").isNull() | ~F.col("known"), F.lit("new"))
         .when(F.col("all_redelivered"), F.lit("redelivery"))
         .otherwise(F.lit("revision"))
         .alias("class"),
@@ -60,15 +49,17 @@ def touched_dates(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Dates a merge of `arrivals` may rewrite: for the ids having a valid
     arrival row that is not an exact repeat of history, the UTC dates on which
     they have a valid row in either table, with the number of such ids."""
-    flagged = flag_redelivered(history, arrivals)
-    changed_ids = flagged.where(is_valid_transaction() & ~F.col("redelivered")).select("transaction_id").distinct()
-    valid_rows = (
-        history.where(is_valid_transaction())
-        .select("transaction_id", "timestamp")
-        .unionByName(arrivals.where(is_valid_transaction()).select("transaction_id", "timestamp"))
+    per_date = (
+        fold_copies(history, arrivals)
+        .where(is_valid_transaction())
+        .groupBy("transaction_id", utc_date("timestamp").alias("event_date"))
+        .agg(F.bool_or(F.col("history_rows") == 0).alias("changed"))
     )
+    # An id has at most one row per date here, so its window stays small.
+    anywhere = F.bool_or("changed").over(Window.partitionBy("transaction_id"))
     return (
-        valid_rows.join(changed_ids, "transaction_id", "left_semi")
-        .groupBy(utc_date("timestamp").alias("event_date"))
-        .agg(F.count_distinct("transaction_id").alias("ids"))
+        per_date.select("event_date", anywhere.alias("changed"))
+        .where("changed")
+        .groupBy("event_date")
+        .agg(F.count(F.lit(1)).alias("ids"))
     )

@@ -1,4 +1,4 @@
-"""Schema contract: hold rows to a table's required columns."""
+"""Schema contract: hold a table to its declared columns and types, and its rows to the required ones."""
 
 from __future__ import annotations
 
@@ -30,10 +30,27 @@ def check_required(df: DataFrame, required: Sequence[str] | T.StructType = REQUI
     return df.withColumn("violations", violations).withColumn("accepted", F.size("violations") == 0)
 
 
+def check_columns(df: DataFrame, declared: T.StructType) -> None:
+    """Raise ValueError naming every declared column that `df` lacks or holds as another type. Extra columns are fine."""
+    present = {f.name: f.dataType for f in df.schema.fields}
+    wrong = [
+        f"{f.name} is {present[f.name].simpleString() if f.name in present else 'missing'}, declared {f.dataType.simpleString()}"
+        for f in declared.fields
+        if present.get(f.name) != f.dataType
+    ]
+    if wrong:
+        raise ValueError("columns differ from the declared schema: " + "; ".join(wrong))
+
+
 def enforce_schema(
     df: DataFrame, required: Sequence[str] | T.StructType = REQUIRED_BRONZE_COLUMNS
 ) -> tuple[DataFrame, DataFrame]:
-    """Route rows: (accepted rows, rejected rows with their `violations`)."""
+    """Route rows: (accepted rows, rejected rows with their `violations`).
+
+    Against a declared schema, column names and types are checked first.
+    """
+    if isinstance(required, T.StructType):
+        check_columns(df, required)
     checked = check_required(df, required)
     accepted = checked.filter(F.col("accepted")).drop("violations", "accepted")
     rejected = checked.filter(~F.col("accepted")).drop("accepted")

@@ -24,8 +24,8 @@ def redeliveries(messages: DataFrame) -> DataFrame:
     row per task before any shuffle, and the folded table is checkpointed so
     the log is scanned once. Counting other ids needs no pairs in the
     usual case of one payload per message id: it is the payload's id count
-    minus one. Only message ids carrying several different payloads (not
-    expected from the producer) are matched id by id.
+    minus one. Message ids carrying several different payloads (not expected
+    from the producer) are grouped by their set of payloads, and the sets matched.
     """
     # The folded pairs feed every branch below; checkpointing them to the
     # session's checkpoint directory reads the message log once.
@@ -34,27 +34,38 @@ def redeliveries(messages: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.max("delivery_attempt").alias("attempt"))
         .checkpoint()
     )
+    # Ids with the same payloads form one set, named by sums of hashes, which combine before the shuffle whatever its size.
+    low, high = F.xxhash64("payload_key"), F.xxhash64("payload_key", F.lit(1))
     per_message = pairs.groupBy("message_id").agg(
         F.sum("n").cast("long").alias("deliveries"),
         F.max("attempt").alias("max_attempt"),
         F.count(F.lit(1)).alias("payloads"),
         F.min("payload_key").alias("payload_key"),
+        F.struct(F.count(F.lit(1)).alias("size"), F.bit_xor(low).alias("low"), F.bit_xor(high).alias("high")).alias("set"),
     )
     ids_per_payload = pairs.groupBy("payload_key").agg(F.count(F.lit(1)).alias("ids"))
     single = (
         per_message.where(F.col("payloads") == 1)
-        .join(ids_per_payload, "payload_key")
-        .select("message_id", "deliveries", "max_attempt", (F.col("ids") - 1).alias("other_ids"))
+        .join(ids_per_payload, "payload_key", "left")
+        .select("message_id", "deliveries", "max_attempt", F.coalesce(F.col("ids") - 1, F.lit(0)).alias("other_ids"))
     )
-    several = per_message.where(F.col("payloads") > 1).select("message_id", "deliveries", "max_attempt")
-    several_pairs = pairs.select("message_id", "payload_key").join(several.select("message_id"), "message_id", "left_semi")
-    others = (
-        several_pairs.join(pairs.select(F.col("message_id").alias("other_id"), "payload_key"), "payload_key")
-        .where(F.col("other_id") != F.col("message_id"))
-        .groupBy("message_id")
-        .agg(F.count_distinct("other_id").alias("other_ids"))
+    # Sets are matched, not ids: a set counts with its number of ids.
+    members = per_message.groupBy("set").agg(F.count(F.lit(1)).alias("ids"), F.min("message_id").alias("message_id"))
+    payloads = members.join(pairs, "message_id").select("set", "ids", "payload_key")
+    sharing = (
+        payloads.where("set.size > 1")
+        .select("set", "payload_key")
+        .join(payloads.select(F.col("set").alias("other"), "ids", "payload_key"), "payload_key")
+        .select("set", "other", "ids")
+        .distinct()
+        .groupBy("set")
+        .agg((F.sum("ids") - 1).alias("other_ids"))
+    )
+    several = (
+        per_message.where(F.col("payloads") > 1)
+        .join(sharing, "set", "left")
+        .select("message_id", "deliveries", "max_attempt", F.coalesce("other_ids", F.lit(0)).alias("other_ids"))
     )
-    several = several.join(others, "message_id", "left").fillna(0, ["other_ids"])
     return (
         single.unionByName(several)
         .where((F.col("deliveries") > 1) | (F.col("other_ids") > 0))

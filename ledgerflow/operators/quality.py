@@ -21,6 +21,9 @@ from ledgerflow.functions.timecols import utc_hour_start
 
 RULES = ("id_not_null", "amount_positive", "required_fields")
 
+# Periods of the monitor's grid that one row expands into.
+_GRID_BLOCK = 1000
+
 
 def rule_checks() -> dict[str, Column]:
     """Each rule as a boolean column that is never NULL (NULL counts as failed)."""
@@ -117,8 +120,8 @@ def volume_null_monitor(
     row_count < drop_ratio x baseline_count; null_spike flags null_rate above
     baseline_null_rate + null_jump. A NULL comparison is not a flag.
 
-    The hourly table holds one row per hour of the time span, whatever the
-    data volume. Trailing means are computed by sending each hour's figures to
+    The hourly counts are checkpointed, so the rows are scanned once. They
+    hold one row per hour of the time span, whatever the data volume. Trailing means are computed by sending each hour's figures to
     the `lookback` hours after it and averaging per receiving hour, a
     distributed aggregation rather than a single-partition window.
     """
@@ -130,9 +133,13 @@ def volume_null_monitor(
         df.filter(ts.isNotNull())
         .groupBy(bucket.alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("row_count"), F.count_if(null_row).alias("null_rows"))
+        .checkpoint()
     )
     span = hourly.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
-    grid = span.select(F.explode(F.sequence("lo", "hi", step)).alias("hour_start"))
+    # Blocks of periods first, dealt out before each becomes its periods: one far-off time makes a long grid.
+    blocks = span.select("hi", F.explode(F.sequence("lo", "hi", step * _GRID_BLOCK)).alias("first")).repartition("first")
+    last = F.least(F.col("hi"), F.col("first") + step * (_GRID_BLOCK - 1))
+    grid = blocks.select(F.explode(F.sequence("first", last, step)).alias("hour_start"))
     filled = (
         grid.join(hourly, "hour_start", "left")
         .select(

@@ -42,7 +42,7 @@ def parse_instant(text: str):
     offset = dt.timedelta(0)
     if zone and zone != "Z":
         oh, om = int(zone[1:3]), int(zone[4:6])
-        if om > 59 or oh > 18 or (oh == 18 and om > 0):
+        if om > 59 or oh > 23:
             return None
         offset = dt.timedelta(hours=oh, minutes=om) * (1 if zone[0] == "+" else -1)
     return base + dt.timedelta(microseconds=micros) - offset

@@ -34,7 +34,7 @@ def timestamps(draw):
     digits = draw(st.integers(0, 7))
     if digits:
         text += "." + f"{moment.microsecond:06d}"[:digits].ljust(digits, "5")
-    zone = draw(st.sampled_from(["", "Z", "+02:00", "-05:30", "+18:00", "+19:00", "+01:60", " "]))
+    zone = draw(st.sampled_from(["", "Z", "+02:00", "-05:30", "+18:00", "+19:00", "-23:59", "+24:00", "+01:60", " "]))
     return draw(st.sampled_from([text + zone, text.replace("T", " "), text[:10], text[11:], "junk"]))
 
 

@@ -176,6 +176,12 @@ def test_redelivery_report_with_several_payloads_per_id(spark):
     got = {r.message_id: (r.deliveries, r.max_attempt, r.other_ids) for r in redeliveries(df).collect()}
     assert got == {1: (2, 2, 2), 2: (1, 1, 1), 3: (2, 1, 1)}
 
+    # Ids 1 to 3 send the same two payloads, 4 shares one of them, 5 sends no payload twice.
+    rows = [(i, p, 1) for i in (1, 2, 3) for p in ("", "x")] + [(4, "", 1), (4, "y", 1), (5, None, 1), (5, None, 2)]
+    df = spark.createDataFrame(rows, "message_id long, payload string, delivery_attempt int")
+    got = {r.message_id: (r.deliveries, r.other_ids) for r in redeliveries(df).collect()}
+    assert got == {1: (2, 3), 2: (2, 3), 3: (2, 3), 4: (2, 3), 5: (2, 0)}
+
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_encode_round_trips_through_decode(spark, request, folder):

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ledgerflow import schemas
 from ledgerflow.operators import quality
 
@@ -72,8 +74,6 @@ def test_check_rules_accounts_for_every_row(spark, sf001):
 
 
 def test_monitor_and_totals_over_other_periods(spark, sf001):
-    from pyspark.sql import functions as F
-
     from ledgerflow import jobs
     from ledgerflow.operators.aggregates import hourly_totals
     from ledgerflow.plans.silver import to_silver
@@ -95,3 +95,21 @@ def test_declared_schema_marks_required_columns(spark):
     accepted, rejected = enforce_schema(df, schemas.DECLARED_BRONZE)
     assert [r.transaction_id for r in accepted.collect()] == ["b"]
     assert [r.violations for r in rejected.collect()] == [["account_id"]]
+
+
+def test_columns_that_differ_from_the_declared_schema_are_named(spark):
+    import pytest
+
+    from ledgerflow.operators.contracts import enforce_schema
+
+    df = bronze(spark, []).withColumn("amount", F.col("amount").cast("string")).drop("data").withColumn("more", F.lit(1))
+    with pytest.raises(ValueError, match="amount is string, declared double; data is missing, declared string"):
+        enforce_schema(df, schemas.DECLARED_BRONZE)
+    assert enforce_schema(bronze(spark, []).withColumn("more", F.lit(1)), schemas.DECLARED_BRONZE)[0].count() == 0
+
+
+def test_monitor_grid_over_more_than_one_block(spark):
+    rows = [("a", "ACC-1", 1.0, "DEPOSIT", ts(1, 0) + dt.timedelta(hours=h), None, 1, ts(1, 0)) for h in (0, 2500)]
+    out = quality.volume_null_monitor(bronze(spark, rows))
+    assert out.count() == out.select("hour_start").distinct().count() == 2501
+    assert out.where("row_count > 0").count() == 2
