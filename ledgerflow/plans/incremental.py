@@ -6,7 +6,7 @@ repeats nothing and a run with no new files changes nothing. Each micro-batch
 is merged by `merge_batch`:
 
 1. Candidates: the batch's valid rows, reduced to one per id.
-2. Current survivors of those ids are fetched from Silver with a semi join.
+2. Current survivors of those ids are fetched from the Silver dates that hold them.
 3. One grouped pass over current survivors and candidates picks the winner
    with the same survivor order as the full refresh, so the result equals a
    full refresh over all Bronze landed so far, and keeps the current row to
@@ -47,6 +47,19 @@ FIVE = list(schemas.SILVER_COLUMNS)
 _OLD_ROW = T.StructType([*(schemas.SILVER[c] for c in SURVIVOR_ORDER), T.StructField(PARTITION, T.DateType())])
 
 
+def current_survivors(silver: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The Silver rows of the candidates' ids.
+
+    A first pass over Silver's ids alone finds the dates that hold them, since
+    the date is a partition value and not a column of the files. Whole rows are
+    then read from those dates only.
+    """
+    ids = candidates.select("transaction_id")
+    dates = collect_dates(silver.select("transaction_id", PARTITION).join(ids, "transaction_id", "left_semi"))
+    found = silver.where(F.col(PARTITION).isin(*[F.lit(d) for d in dates]))
+    return found.join(ids, "transaction_id", "left_semi")
+
+
 def _changed_survivors(current: DataFrame, candidates: DataFrame) -> DataFrame:
     """Ids whose survivor changes: one grouped pass over the current Silver
     rows of the batch's ids and the batch's candidates, taking the winner
@@ -93,8 +106,7 @@ def _plan_merge(
     candidates = spark.read.schema(schemas.SILVER).parquet(f"{staging}/candidates")
 
     silver = read_silver(spark, tables, with_partition=True)
-    current = silver.join(candidates.select("transaction_id"), "transaction_id", "left_semi")
-    changes = _changed_survivors(current, candidates)
+    changes = _changed_survivors(current_survivors(silver, candidates), candidates)
     write_table(changes, f"{staging}/changes")
     changes = spark.read.schema(changes.schema).parquet(f"{staging}/changes")
 

@@ -295,6 +295,16 @@ def test_merge_that_stops_at_any_write_is_repaired_by_its_replay(spark, tmp_path
     assert silver == expected and hourly == brute_hourly(expected)
 
 
+def test_merge_reads_whole_rows_only_from_the_dates_that_hold_its_ids(spark, tmp_path):
+    tables = tables_in(tmp_path)
+    medallion.refresh(spark, frame(spark, HISTORY), tables)
+    silver = medallion.read_silver(spark, tables, with_partition=True)
+    current = incremental.current_survivors(silver, frame(spark, [HISTORY[7], HISTORY[-3]]))
+    assert {r.transaction_id for r in current.collect()} == {"t06", "t15"}
+    scan = next(line for line in current._jdf.queryExecution().toString().splitlines() if "PartitionFilters" in line)
+    assert "2024-01-01" in scan and "2024-01-03" in scan and "2024-01-02" not in scan
+
+
 def test_batch_without_changes_leaves_an_empty_audit(spark, tmp_path):
     tables = tables_in(tmp_path)
     medallion.refresh(spark, frame(spark, HISTORY), tables)
