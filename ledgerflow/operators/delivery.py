@@ -22,10 +22,10 @@ def redeliveries(messages: DataFrame) -> DataFrame:
 
     Deliveries are first folded per (message id, payload), so copies cost one
     row per task before any shuffle, and the folded table is checkpointed so
-    the log is scanned once. Counting other ids needs no pairs in the
-    usual case of one payload per message id: it is the payload's id count
-    minus one. Message ids carrying several different payloads (not expected
-    from the producer) are grouped by their set of payloads, and the sets matched.
+    the log is scanned once. Only payloads that several message ids sent can
+    add other ids. A message id with one of those needs no pairs: it is the
+    payload's id count minus one. Message ids with several of them (not expected
+    from the producer) are grouped by their set of shared payloads, and the sets matched.
     """
     # The folded pairs feed every branch below; checkpointing them to the
     # session's checkpoint directory reads the message log once.
@@ -34,24 +34,27 @@ def redeliveries(messages: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.max("delivery_attempt").alias("attempt"))
         .checkpoint()
     )
-    # Ids with the same payloads form one set, named by sums of hashes, which combine before the shuffle whatever its size.
-    low, high = F.xxhash64("payload_key"), F.xxhash64("payload_key", F.lit(1))
-    per_message = pairs.groupBy("message_id").agg(
+    senders = pairs.groupBy("payload_key").agg(F.count(F.lit(1)).alias("senders")).where("senders > 1")
+    known = pairs.join(senders, "payload_key", "left")
+    # Ids with the same shared payloads form one set, named by sums of hashes, which combine before the shuffle whatever its size.
+    shared = F.col("senders").isNotNull()
+    low, high = F.when(shared, F.xxhash64("payload_key")), F.when(shared, F.xxhash64("payload_key", F.lit(1)))
+    per_message = known.groupBy("message_id").agg(
         F.sum("n").cast("long").alias("deliveries"),
         F.max("attempt").alias("max_attempt"),
-        F.count(F.lit(1)).alias("payloads"),
-        F.min("payload_key").alias("payload_key"),
-        F.struct(F.count(F.lit(1)).alias("size"), F.bit_xor(low).alias("low"), F.bit_xor(high).alias("high")).alias("set"),
+        F.max("senders").alias("senders"),
+        F.struct(F.count("senders").alias("size"), F.bit_xor(low).alias("low"), F.bit_xor(high).alias("high")).alias("set"),
     )
-    ids_per_payload = pairs.groupBy("payload_key").agg(F.count(F.lit(1)).alias("ids"))
-    single = (
-        per_message.where(F.col("payloads") == 1)
-        .join(ids_per_payload, "payload_key", "left")
-        .select("message_id", "deliveries", "max_attempt", F.coalesce(F.col("ids") - 1, F.lit(0)).alias("other_ids"))
+    single = per_message.where("set.size <= 1").select(
+        "message_id", "deliveries", "max_attempt", F.coalesce(F.col("senders") - 1, F.lit(0)).alias("other_ids")
     )
     # Sets are matched, not ids: a set counts with its number of ids.
-    members = per_message.groupBy("set").agg(F.count(F.lit(1)).alias("ids"), F.min("message_id").alias("message_id"))
-    payloads = members.join(pairs, "message_id").select("set", "ids", "payload_key")
+    members = (
+        per_message.where("set.size > 0")
+        .groupBy("set")
+        .agg(F.count(F.lit(1)).alias("ids"), F.min("message_id").alias("message_id"))
+    )
+    payloads = members.join(known.where(shared), "message_id").select("set", "ids", "payload_key")
     sharing = (
         payloads.where("set.size > 1")
         .select("set", "payload_key")
@@ -62,7 +65,7 @@ def redeliveries(messages: DataFrame) -> DataFrame:
         .agg((F.sum("ids") - 1).alias("other_ids"))
     )
     several = (
-        per_message.where(F.col("payloads") > 1)
+        per_message.where("set.size > 1")
         .join(sharing, "set", "left")
         .select("message_id", "deliveries", "max_attempt", F.coalesce("other_ids", F.lit(0)).alias("other_ids"))
     )
