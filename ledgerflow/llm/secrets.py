@@ -76,7 +76,8 @@ def scan_new(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str
     spark, source = docs.sparkSession, id_and_text(docs, id_col, text_col)
     versions = staged(source.select("doc_id", _address(F.col("text")).alias("content")), "versions")
     seen = read_ledger(docs, ledger).select("content")
-    unseen = versions.join(seen, "content", "left_anti").groupBy("content").agg(F.min("doc_id").alias("copy"))
+    # Grouped before the join, so that copies are folded before they move.
+    unseen = versions.groupBy("content").agg(F.min("doc_id").alias("copy")).join(seen, "content", "left_anti")
     picked = source.join(unseen, F.col("doc_id").eqNullSafe(F.col("copy")))
     # An id on several rows brings other texts along; only the addressed one is scanned.
     picked = picked.where(_address(F.col("text")) == F.col("content")).select("content", "text")
@@ -91,15 +92,24 @@ def read_ledger(docs: DataFrame, ledger: str) -> DataFrame:
     return rows.where(F.col("rule_version") == RULE_VERSION).select("content", "spans")
 
 
+def _findings(docs: DataFrame, ledger: str) -> DataFrame:
+    """One row (content, spans) for each text that holds a secret, ready to be joined to all its copies.
+
+    Grouping removes what two runs at once may have added twice. The result is
+    written, since Spark splits the copies of one text over several tasks only
+    if the other side of the join isn't grouped in the same stage.
+    """
+    found = read_ledger(docs, ledger).where(F.size("spans") > 0)
+    return staged(found.groupBy("content").agg(F.max("spans").alias("spans")), "findings")
+
+
 def scan(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document with its findings: rows (doc_id, content, spans).
 
     Null and empty texts have no spans. Rows with equal ids or texts each come back.
     """
     versions = scan_new(docs, ledger, id_col, text_col)
-    # Texts without findings need no join partner, and an aggregate removes what two runs at once may have added twice.
-    findings = read_ledger(docs, ledger).where(F.size("spans") > 0).groupBy("content").agg(F.max("spans").alias("spans"))
-    return versions.join(findings, "content", "left").select(
+    return versions.join(_findings(docs, ledger), "content", "left").select(
         "doc_id", "content", F.coalesce("spans", F.array().cast("array<struct<kind:string,start:long,end:long>>")).alias("spans")
     )
 
@@ -107,9 +117,8 @@ def scan(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "
 def redact(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
     """The documents with every secret replaced by `mark`; all rows and all other columns stay as they are."""
     scan_new(docs, ledger, id_col, text_col)
-    findings = read_ledger(docs, ledger).where(F.size("spans") > 0).groupBy("content").agg(F.max("spans").alias("spans"))
     row = docs.select(F.struct("*").alias("row"), _address(F.col(text_col)).alias("content"))
-    joined = row.join(findings, "content", "left")
+    joined = row.join(_findings(docs, ledger), "content", "left")
     text = F.col("row")[text_col]
     # Spans come by start; what an earlier one already covers is skipped.
     pieces = F.aggregate(
