@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.columns import blocks, id_and_text, strings
+from ledgerflow.llm.columns import blocks, id_and_text, staged, strings
 from ledgerflow.llm.learning import fit_logistic, remainder, sigmoid, training_sample
 
 #: Labelled documents of each kind that the lexicon and the weights are learned from.
@@ -203,7 +203,9 @@ def score(
     source = id_and_text(docs, id_col, text_col)
     marks = labels.where("toxic in (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     marks = marks.agg(F.max("toxic").cast("int").alias("toxic")).where(remainder("doc_id", 5) != 0)
-    sample = source.join(training_sample(marks, "toxic", per_label), "doc_id")
+    # Written first, the few chosen ids have a known size, so Spark needn't shuffle all texts to find theirs.
+    chosen = staged(training_sample(marks, "toxic", per_label), "sample-ids")
+    sample = staged(source.join(chosen, "doc_id").select("text", "toxic"), "sample")
     entries = learn_lexicon(sample.select("text", "toxic"))
 
     def measured(batches: Iterator[pa.RecordBatch], extra: str) -> Iterator[pa.RecordBatch]:
