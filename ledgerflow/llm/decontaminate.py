@@ -3,7 +3,8 @@
 A window as long as a benchmark item is fingerprinted wherever a document shares
 a five-word shingle with an item, since without one the similarity is zero.
 An index over the bytes of the items' fingerprints gives every item within the
-radius, and the weighted overlap of the shingles themselves decides.
+radius, and the weighted overlap of the shingles themselves decides. A document
+shorter than an item is one window, compared with every such item that it shares a shingle with.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.words: dict[str, int] = {}
-        self.by_shingle: dict[str, set[int]] = defaultdict(set)  # the lengths of the items that have it
+        self.by_shingle: dict[str, dict[int, list[int]]] = defaultdict(dict)  # the items that have it, by length
         self.by_length: dict[int, tuple[list[int], np.ndarray, list[Counter]]] = {}
         lengths = defaultdict(list)
         for item, text in items:
@@ -68,9 +69,9 @@ class BenchmarkIndex:
         for length, own in lengths.items():
             prints = np.concatenate([_packed(_bits(s).sum(axis=0)[None, :]) for _, s in own])
             self.by_length[length] = ([i for i, _ in own], prints, [Counter(s) for _, s in own])
-            for _, shingles in own:
-                for s in shingles:
-                    self.by_shingle[s].add(length)
+            for number, (_, shingles) in enumerate(own):
+                for s in set(shingles):
+                    self.by_shingle[s].setdefault(length, []).append(number)
 
     def near(self, length: int, prints: np.ndarray) -> Iterator[tuple[int, int]]:
         """Every (window, item) whose fingerprints differ in at most MAX_BITS bits.
@@ -94,13 +95,26 @@ class BenchmarkIndex:
         known = np.fromiter(map(self.words.get, words, repeat(0)), np.int64, len(words)) > 0
         runs = np.convolve(known, np.ones(SHINGLE_WORDS, np.int64), "valid") if len(words) >= SHINGLE_WORDS else []
         starts: dict[int, set[int]] = defaultdict(set)
+        longer: dict[int, set[int]] = defaultdict(set)
         for at in np.flatnonzero(np.asarray(runs) == SHINGLE_WORDS).tolist():
-            for length in self.by_shingle.get(" ".join(words[at : at + SHINGLE_WORDS]), ()):
+            for length, holders in self.by_shingle.get(" ".join(words[at : at + SHINGLE_WORDS]), {}).items():
+                if length > len(words):
+                    # With all its shingles in the item, the text is as similar as their numbers allow.
+                    if (len(words) - SHINGLE_WORDS + 1) / (length - SHINGLE_WORDS + 1) >= MIN_SIMILARITY:
+                        longer[length].update(holders)
+                    continue
                 # All windows of that length which hold this shingle.
                 starts[length].update(
                     range(max(0, at - length + SHINGLE_WORDS), min(at, len(words) - length) + 1)
                 )
         best: dict[int, tuple[float, int, int]] = {}
+        whole = Counter(_shingles(words)) if longer else Counter()
+        for length, holders in longer.items():
+            ids, _, weights = self.by_length[length]
+            for item in holders:
+                found = (similarity(whole, weights[item]), 0, len(words))
+                if found[0] >= MIN_SIMILARITY and found > best.get(ids[item], (0.0, 0, 0)):
+                    best[ids[item]] = found
         for length, at in starts.items():
             for begin, end in _ranges(sorted(at)):
                 shingles = _shingles(words[begin : end + length])
@@ -151,8 +165,8 @@ def find_leaks(
 ) -> DataFrame:
     """One row (doc_id, item_id, similarity, start_word, n_words) per document and benchmark item that it repeats.
 
-    The row names the most similar window, the first of equal ones. Case and
-    white space don't count. Null and empty texts hold nothing, and items
+    The row names the most similar window, the first of equal ones. A window is as
+    long as the item, or the whole document if that is shorter. Case and white space don't count. Null and empty texts hold nothing, and items
     under five words, too short to tell from chance, are never found. A
     repeated document row gives repeated results; no items give no rows.
     """

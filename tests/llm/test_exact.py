@@ -114,6 +114,9 @@ def test_benchmark_leaks(spark):
         for _ in range(rng.randrange(4)):
             item[rng.randrange(len(item))] = "other"
         rows.append((i, f"{prose(rng, 80)} {' '.join(item).upper()}\n{prose(rng, 30)}" if i % 3 else prose(rng, 90)))
+    # Documents shorter than the item: one word less is still a repeat, half of it is not.
+    rows += [(100 + i, " ".join(text.split()[: -1 - i])) for i, text in items[:12]]
+    rows += [(120, " ".join(items[11][1].split()[1:])), (121, " ".join(items[11][1].split()[:15]))]
 
     def shingles(words):
         return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
@@ -123,13 +126,14 @@ def test_benchmark_leaks(spark):
         words = (text or "").lower().split()
         for item, item_text in items[:12]:
             own = item_text.lower().split()
-            for at in range(len(words) - len(own) + 1):
+            for at in range(max(1, len(words) - len(own) + 1)):
                 a, b = shingles(words[at : at + len(own)]), shingles(own)
                 if (a & b).total() >= 0.8 * (a | b).total():
                     expected.add((doc, item))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = decontaminate.find_leaks(documents(spark, rows), benchmark)
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and expected
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+    assert {(100, 0), (120, 11)} <= expected and 121 not in {doc for doc, _ in expected}
     clean = decontaminate.drop_leaks(documents(spark, rows), benchmark)
     assert Counter(r.doc_id for r in clean.collect()) == Counter(d for d, _ in rows if d not in {e[0] for e in expected})
     assert decontaminate.find_leaks(documents(spark, rows), benchmark.limit(0)).count() == 0
