@@ -39,18 +39,23 @@ def plain_word(word: str) -> str:
     return word if word.isalpha() else _EDGES.sub("", word)
 
 
+BEGUN = -1
+
+
 class FuzzyLexicon:
     """Lexicon entries within one edit of a word; an entry that ends in ``*`` stands for every word that begins so.
 
-    States of the automaton are sets of (trie node, edits so far). They are
-    built when first reached and remembered, so most words cost a few lookups.
+    States of the automaton are sets of (trie node, edits so far), with BEGUN for
+    the edits once a word has gone past a matched beginning. They are built when
+    first reached and remembered, so most words cost a few lookups.
     """
 
     def __init__(self, entries: dict[str, float]):
         self.entries = list(entries)
         self.weights = [entries[e] for e in self.entries]
         self.children: list[dict[str, int]] = [{}]
-        self.ends: dict[int, int] = {}
+        self.ends: dict[int, int] = {}  # nodes where a word ends, and those where a beginning does
+        self.beginnings: dict[int, int] = {}
         self.longest: list[int] = [0]
         for number, entry in enumerate(self.entries):
             node = 0
@@ -62,7 +67,7 @@ class FuzzyLexicon:
                     self.longest.append(0)
                 node = self.children[node][letter]
                 self.longest[node] = max(self.longest[node], len(letters) * (entry[-1] != "*"))
-            self.ends[node] = number
+            (self.beginnings if entry[-1] == "*" else self.ends)[node] = number
         self.start = self._closed({(0, 0)})
         self.steps: dict[tuple[frozenset, str], frozenset] = {}
         self.known: dict[str, tuple[int, int] | None] = {}
@@ -81,8 +86,10 @@ class FuzzyLexicon:
     def _step(self, state: frozenset, letter: str) -> frozenset:
         after = set()
         for node, edits in state:
-            if node in self.ends and self.entries[self.ends[node]][-1] == "*" and edits == 0:
-                after.add((node, 0))  # a word beginning stays matched
+            if edits <= 0 and node in self.beginnings:
+                after.add((node, BEGUN))  # a word beginning stays matched
+            if edits == BEGUN:
+                continue
             if letter in self.children[node]:
                 after.add((self.children[node][letter], edits))
             if edits == 0 and node:  # the first letter has to be right
@@ -101,11 +108,8 @@ class FuzzyLexicon:
             state = self.steps[key]
             if not state:
                 return None
-        hits = [
-            (edits, self.ends[node])
-            for node, edits in state
-            if node in self.ends and (edits == 0 or self.entries[self.ends[node]][-1] != "*")
-        ]
+        hits = [(0, self.beginnings[node]) for node, edits in state if edits <= 0 and node in self.beginnings]
+        hits += [(edits, self.ends[node]) for node, edits in state if edits != BEGUN and node in self.ends]
         if not hits:
             return None
         edits, entry = min(hits)
@@ -183,9 +187,14 @@ def learn_lexicon(examples: DataFrame) -> dict[str, float]:
         .collect()
     )
     chosen: dict[str, float] = {}
+    said = set()  # beginnings of chosen words, with the words' counts
     for t in terms:
-        stem = t["term"].rstrip("*")
-        if len(chosen) < MAX_ENTRIES and not any(stem.startswith(c.rstrip("*")) or c.startswith(stem) for c in chosen):
+        stem, counts = t["term"].rstrip("*"), (t["toxic"], t["clean"])
+        if stem == t["term"]:
+            said.update((stem[:k], counts) for k in range(5, len(stem)))
+        elif (stem, counts) in said or any(f"{stem[:k]}*" in chosen for k in range(5, len(stem))):
+            continue  # it stands for that one word only, or a shorter beginning covers it
+        if len(chosen) < MAX_ENTRIES:
             odds = (t["toxic"] + 0.5) / n_toxic * n_clean / (t["clean"] + 0.5)
             chosen[t["term"]] = min(math.log(odds), 6.0)
     return chosen

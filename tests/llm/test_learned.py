@@ -51,6 +51,18 @@ def test_one_edit_is_found_and_more_are_not():
     assert lexicon.match("imp") == (1, 0) and lexicon.match("imps") is None and lexicon.match("trollish") == (2, 0)
 
 
+def test_words_stay_beside_their_beginnings(spark):
+    lexicon = toxicity.FuzzyLexicon({"gobli*": 1.0, "goblin": 1.0, "troll*": 1.0, "troll": 1.0})  # made-up insults
+    assert lexicon.match("goblet") is None and lexicon.match("goblixn") == (0, 0)
+    assert lexicon.match("goblins")[1] == 0 and lexicon.match("gooblin") == (1, 1) and lexicon.match("trol") == (3, 1)
+    # Made-up chat lines, in which each insult has one inflected form.
+    said = ["you goblin"] * 60 + ["you numbskull"] * 60 + ["such goblinity", "such numbskullery"]
+    rows = [(text, 1) for text in said] + [("you are such a friend", 0)] * 100
+    learned = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert {"goblin", "gobli*", "numbskull", "numbs*"} <= learned.keys()
+    assert toxicity.FuzzyLexicon(learned).match("gblin")[1] == 1
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
