@@ -22,7 +22,11 @@ from ledgerflow.llm.learning import fit_logistic, remainder, sigmoid, training_s
 
 #: Labelled documents of each kind that the lexicon and the weights are learned from.
 SAMPLE_PER_LABEL = 3000
-MAX_ENTRIES = 80
+#: A lexicon term is in at least this many toxic documents, and this many times as common there as in others.
+LEAST_DOCUMENTS = 5
+LEAST_ODDS = 4
+#: Steps of the automaton that are remembered at a time.
+REMEMBERED_STEPS = 100_000
 #: Entries this short must match exactly; one edit would turn them into other words.
 MIN_FUZZY_LETTERS = 5
 CONTEXT_WORDS = 12
@@ -104,6 +108,8 @@ class FuzzyLexicon:
         for letter in word:
             key = (state, letter)
             if key not in self.steps:
+                if len(self.steps) >= REMEMBERED_STEPS:
+                    self.steps.clear()
                 self.steps[key] = self._step(state, letter)
             state = self.steps[key]
             if not state:
@@ -156,7 +162,12 @@ def features(text: str, lexicon: FuzzyLexicon) -> list[float]:
 
 
 def learn_lexicon(examples: DataFrame) -> dict[str, float]:
-    """Words and word beginnings that mark toxic documents, with their log-odds. Takes (text, toxic)."""
+    """Words and word beginnings that mark toxic documents, with their log-odds. Takes (text, toxic).
+
+    Every term that passes is kept, however many there are; the size of the
+    examples bounds them. The log-odds are less one standard error, so that a
+    term seen in few documents weighs less.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(counts: dict[int, Counter]) -> pa.RecordBatch:
@@ -177,13 +188,14 @@ def learn_lexicon(examples: DataFrame) -> dict[str, float]:
     total = examples.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     n_toxic, n_clean = max(total[0], 1), max(total[1], 1)
     toxic, clean = F.col("toxic") / n_toxic, F.col("clean") / n_clean
+    # In a small sample, fewer documents have to do.
+    least = min(LEAST_DOCUMENTS, max(3, 0.01 * n_toxic))
     terms = (
         examples.mapInArrow(counted, "term string, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((F.col("toxic") >= max(3, 0.01 * n_toxic)) & (toxic > 4 * clean))
+        .where((F.col("toxic") >= least) & (toxic > LEAST_ODDS * clean))
         .orderBy(F.desc(toxic - 2 * clean), F.col("term").endswith("*"), F.length("term"), "term")
-        .limit(20 * MAX_ENTRIES)
         .collect()
     )
     chosen: dict[str, float] = {}
@@ -194,9 +206,9 @@ def learn_lexicon(examples: DataFrame) -> dict[str, float]:
             said.update((stem[:k], counts) for k in range(5, len(stem)))
         elif (stem, counts) in said or any(f"{stem[:k]}*" in chosen for k in range(5, len(stem))):
             continue  # it stands for that one word only, or a shorter beginning covers it
-        if len(chosen) < MAX_ENTRIES:
-            odds = (t["toxic"] + 0.5) / n_toxic * n_clean / (t["clean"] + 0.5)
-            chosen[t["term"]] = min(math.log(odds), 6.0)
+        in_toxic, in_clean = t["toxic"] + 0.5, t["clean"] + 0.5
+        odds = math.log(in_toxic / n_toxic * n_clean / in_clean) - math.sqrt(1 / in_toxic + 1 / in_clean)
+        chosen[t["term"]] = min(max(odds, 0.1), 6.0)
     return chosen
 
 

@@ -63,6 +63,13 @@ def test_words_stay_beside_their_beginnings(spark):
     assert toxicity.FuzzyLexicon(learned).match("gblin")[1] == 1
 
 
+def test_rare_insults_are_learned_however_many_there_are(spark):
+    insults = [f"{a}{b}{c}wit" for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]  # 150 made-up ones, each in 5 texts
+    rows = [(f"you {word}", 1) for word in insults for _ in range(5)] + [("you are such a friend", 0)] * 750
+    learned = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert set(insults) <= learned.keys() and min(learned.values()) > 0 and "you" not in learned
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
