@@ -30,6 +30,18 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"IBAN[: ]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
 _LOGIN = re.compile(r"://([^\s/@:]{1,100}:[^\s/@]{1,100})@")
 
+#: Letters and digits of an account number in each country.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
 
 def passes_luhn(digits: str) -> bool:
     """The checksum of card numbers."""
@@ -42,6 +54,17 @@ def _is_iban(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
+def _iban_end(text: str, begin: int, end: int) -> int | None:
+    """Where the account number ends, if there is one. Up to `end`, words in capitals or numbers may follow it."""
+    length = _IBAN_LENGTHS.get(text[begin : begin + 2])
+    for at in range(end, begin, -1):
+        if at == end or text[at] == " ":
+            letters = at - begin - text.count(" ", begin, at)
+            if (letters == length if length else letters >= 15) and _is_iban(text[begin:at]):
+                return at
+    return None
+
+
 def build_cues() -> ahocorasick.Automaton:
     """The automaton of cues, each with what it announces."""
     cues = ahocorasick.Automaton()
@@ -87,8 +110,8 @@ def find_personal_data(text: str, cues: ahocorasick.Automaton) -> list[dict]:
             if begin < at and (domain := _DOMAIN.match(text, at + 1)):
                 email_end = domain.end()
                 found.append(("email", begin, email_end))
-        elif kind == "iban" and (m := _IBAN.match(text, at)) and _is_iban(m[1]):
-            found.append(("iban", *m.span(1)))
+        elif kind == "iban" and (m := _IBAN.match(text, at)) and (end := _iban_end(text, *m.span(1))):
+            found.append(("iban", m.start(1), end))
         elif kind == "login" and (m := _LOGIN.match(text, at)):
             found.append(("login", *m.span(1)))
     found.sort(key=lambda x: (x[1], KINDS.index(x[0])))

@@ -194,6 +194,16 @@ def test_personal_data_adds_accounts_and_logins(spark):
     assert found[1] == ["iban", "login"] and found[900] == []
 
 
+def test_accounts_end_before_the_words_that_follow():
+    cues, account = personal_data.build_cues(), "DE89 3704 0044 0532 0130 00"  # a published example account
+    for number in (account, account.replace(" ", "")):
+        for after in ("", " BIC: COBADEFFXXX", " 2024 paid", " AND MORE", ", then", " Paid"):
+            found = personal_data.find_personal_data(f"IBAN: {number}{after}", cues)
+            assert [(s["start"], s["end"]) for s in found if s["kind"] == "iban"] == [(6, 6 + len(number))], after
+    wrong = personal_data.find_personal_data(f"IBAN: {account[:-1]}1 BIC", cues)
+    assert "iban" not in {s["kind"] for s in wrong}
+
+
 def test_repeated_passages(spark):
     rng = random.Random(7)
     shared = [prose(rng, n) for n in (19, 20, 21, 60)]
