@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from ledgerflow.llm.columns import blocks, id_and_text, staged, utf8
 from ledgerflow.llm.components import connected_components
@@ -220,21 +221,21 @@ def near_duplicates(
     copies cost nothing, whatever share of the rows they are.
     """
     printed = staged(fingerprints(id_and_text(docs, id_col, text_col), shingle_words), "fingerprints")
-    classes = _classes(printed, max_bits)
+    classes = _classes(printed, max_bits).drop("root")
     return printed.join(classes, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def _classes(printed: DataFrame, max_bits: int) -> DataFrame:
-    """Rows (fingerprint, component_id) of distinct fingerprints."""
+    """Rows (fingerprint, root, component_id) of distinct fingerprints; root names the class, also where ids don't."""
     distinct = staged(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     roots = connected_components(links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return rooted.join(smallest, "root").select("fingerprint", "component_id")
+    return rooted.join(smallest, "root").select("fingerprint", "root", "component_id")
 
 
 def keep_one_of_each(
@@ -246,12 +247,21 @@ def keep_one_of_each(
 ) -> DataFrame:
     """The documents without near-duplicates: of each class the one with the smallest id stays, all columns unchanged.
 
-    Of several rows with that id, one stays. A class whose ids are all null keeps one row.
+    Of several rows of a class with that id, one stays. A class whose ids are all null keeps one row.
     """
-    classes = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    keep = classes.where("doc_id <=> component_id").select(F.col("doc_id").alias("keep")).distinct()
-    row = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"))
-    first = row.join(keep, F.col("id").eqNullSafe(F.col("keep")), "left_semi")
-    # Only an id that occurs on several rows has anything to drop here.
-    numbered = first.selectExpr("row", "row_number() over (partition by id order by id) as nth")
+    printed = staged(fingerprints(id_and_text(docs, id_col, text_col), shingle_words), "fingerprints")
+    smallest = printed.join(_classes(printed, max_bits), "fingerprint").where("doc_id <=> component_id")
+    keep = smallest.groupBy(F.col("doc_id").alias("keep"), "root").agg(F.min("fingerprint").alias("print"))
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, text_col):
+            values = np.array([fingerprint(t, shingle_words) for t in utf8(batch[text_col])], np.uint64)
+            yield pa.record_batch([batch.to_struct_array(), pa.array(values.view(np.int64))], ["row", "fingerprint"])
+
+    # An id may be missing or stand on different texts, so only with its fingerprint does it tell a row's class.
+    rows = docs.mapInArrow(hashed, StructType().add("row", docs.schema).add("fingerprint", LongType()))
+    rows = rows.withColumn("id", F.col("row").getField(id_col).cast("long"))
+    same = F.col("id").eqNullSafe(F.col("keep")) & (F.col("fingerprint") == F.col("print"))
+    first = rows.join(keep, same, "left_semi")
+    numbered = first.selectExpr("row", "row_number() over (partition by id, fingerprint order by id) as nth")
     return numbered.where("nth = 1").select("row.*")

@@ -105,6 +105,14 @@ def test_near_duplicates(spark):
     assert Counter(r.doc_id for r in kept.collect()) == Counter(set(smallest.values()))
 
 
+def test_each_class_keeps_a_row_also_without_ids_of_its_own(spark):
+    rng = random.Random(9)
+    texts = [prose(rng, 100) for _ in range(4)]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (8, texts[2])]
+    kept = simhash.keep_one_of_each(documents(spark, rows)).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter({(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])})
+
+
 def test_benchmark_leaks(spark):
     rng = random.Random(5)
     items = [(i, prose(rng, 20 + i)) for i in range(12)] + [(20, "too short"), (21, None), (None, "x " * 9)]
