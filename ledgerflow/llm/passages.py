@@ -128,12 +128,12 @@ def repeated_ranges(source: DataFrame) -> DataFrame:
             new[1:] |= repeated[1:] != repeated[:-1]
             begins = np.flatnonzero(new)
             sizes = np.diff(np.append(begins, len(doc)))
-            # Five bytes tell windows under the same key apart.
-            short = whole.view(np.uint8).reshape(-1, 8)[~repeated, :5]
+            # The whole hash is sent: a part of it would take different windows for equal in a large corpus.
+            sent_hashes = whole[~repeated]
             held = np.where(repeated[begins], 0, sizes)
-            offsets = np.concatenate([[0], np.cumsum(held) * 5]).astype(np.int32)
+            offsets = np.concatenate([[0], np.cumsum(held) * 8]).astype(np.int32)
             hashes = pa.Array.from_buffers(
-                pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(short))]
+                pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(sent_hashes)]
             )
             numbers = (key[begins].view(np.int64), doc[begins], start[begins].astype(np.int32), sizes.astype(np.int32))
             rows = pa.record_batch([*map(pa.array, numbers), hashes], ["key", "doc_id", "start", "n", "hashes"])
@@ -143,16 +143,13 @@ def repeated_ranges(source: DataFrame) -> DataFrame:
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, ["key"]):
             table = table.combine_chunks()
-            key, doc, start, n = (np.asarray(table[c]) for c in ("key", "doc_id", "start", "n"))
-            held = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint8).reshape(-1, 5)
+            doc, start, n = (np.asarray(table[c]) for c in ("doc_id", "start", "n"))
+            held = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint64)
             open_rows = np.flatnonzero(np.asarray(pc.binary_length(table["hashes"])) > 0)
             sizes = n[open_rows]
             row = np.repeat(open_rows, sizes)
             at = start[row] + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            group = np.cumsum(np.append(True, key[1:] != key[:-1]))[row].astype(np.uint64)
-            value = np.zeros((len(row), 8), np.uint8)
-            value[:, :5] = held
-            later = np.flatnonzero(_later(value.view(np.uint64)[:, 0] | group << np.uint64(40), doc[row], at))
+            later = np.flatnonzero(_later(held, doc[row], at))
             docs, starts = doc[row[later]], at[later]
             order = np.lexsort([starts, docs])
             docs, starts = docs[order], starts[order]

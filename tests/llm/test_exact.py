@@ -232,6 +232,13 @@ def test_repeated_passages(spark):
     assert len(found) == len(rows)
 
 
+def test_passages_with_partly_equal_hashes_stay(spark):
+    # The hashes of these two passages share an anchor and their lower 40 bits.
+    same = "w1685 w339 w2528 w1264 w660 w1758 w453 w62 w0 w1 w2 w3 w4 w5 w6 w7 w8 w9"
+    found = passages.remove_repeats(documents(spark, [(1, f"{same} w1716 w236"), (2, f"{same} w47 w954")])).collect()
+    assert [r.n_removed for r in found] == [0, 0]
+
+
 def test_packing_holds_every_token_once(spark):
     rng = random.Random(8)
     path = packing.default_tokenizer()
