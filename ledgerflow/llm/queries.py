@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
+    centroids,
     decontaminate,
+    importance,
     language,
     packing,
     passages,
@@ -15,6 +17,7 @@ from ledgerflow.llm import (
     quality_rules,
     secrets,
     simhash,
+    token_counts,
     toxicity,
 )
 from ledgerflow.llm.columns import read_documents
@@ -88,3 +91,23 @@ def document_quality_score(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is of good quality; a lenient cut, since a lost document can't be had back."""
     scored = quality_model.score(read_documents(spark, folder), read_table(spark, table_path(folder, "labels")))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with its squared distance, the inertia and a digest of the centroid."""
+    members, centres = centroids.cluster(read_table(spark, table_path(folder, "embeddings")))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    centres = centres.select("cluster", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+    return members.join(centres, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn in favour of those whose words are common in the benchmark."""
+    drawn = importance.resample(read_documents(spark, folder), read_table(spark, table_path(folder, "benchmark")))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds a context of 512 tokens."""
+    counts = token_counts.count_tokens(read_documents(spark, folder), token_counts.default_tokenizer())
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
