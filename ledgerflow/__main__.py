@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 from ledgerflow import jobs
 
-_INPUT_READERS = ("bronze", "messages")
+_INPUT_READERS = ("bronze", "stored_bronze", "landed_batches", "messages")
 
 
 def available_jobs() -> dict:

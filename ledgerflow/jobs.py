@@ -10,19 +10,21 @@ return what they wrote, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.operators import arrivals, cleaning, contracts, delivery, privacy, profiling, quality
+from ledgerflow.operators import arrivals, cleaning, contracts, delivery, privacy, profiling, quality, rule_sets
 from ledgerflow.operators.aggregates import account_daily_activity as daily_activity
 from ledgerflow.operators.aggregates import hourly_totals, latest_rows, row_count
-from ledgerflow.plans import backfill, incremental, medallion
+from ledgerflow.plans import backfill, incremental, landings, medallion, monitor, restatements
 from ledgerflow.plans.medallion import MedallionTables
 from ledgerflow.plans.scheduled_run import RunTables, ingest_and_refresh
 from ledgerflow.sources.messages import decode_messages, encode_messages, split_decoded
+from ledgerflow.sources.synthetic import generate_runs
 from ledgerflow.sources.tables import (
     read_bronze,
     read_messages,
@@ -40,6 +42,7 @@ log = logging.getLogger(__name__)
 BRONZE = "bronze_transactions"
 ARRIVALS = "bronze_arrivals"
 MESSAGES = "bank_messages"
+LANDINGS = "bronze_landings"
 
 # Spark setting that holds the pseudonymisation secret.
 SECRET_SETTING = "spark.ledgerflow.pseudonym.secret"
@@ -59,6 +62,18 @@ def bronze(spark: SparkSession, data_dir: str, name: str = BRONZE) -> DataFrame:
     return read_bronze(spark, table_path(data_dir, name))
 
 
+def stored_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Bronze table with the columns and types its files have."""
+    _prepare(spark)
+    return read_table(spark, table_path(data_dir, BRONZE))
+
+
+def landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successive later Bronze batches, told apart by `landed_at`."""
+    _prepare(spark)
+    return read_table(spark, table_path(data_dir, LANDINGS), schemas.LANDINGS)
+
+
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered-message log of the folder."""
     _prepare(spark)
@@ -140,9 +155,24 @@ def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze rows that satisfy the declared Bronze schema (all required columns present)."""
-    accepted, _ = contracts.enforce_schema(bronze(spark, data_dir), schemas.DECLARED_BRONZE)
-    return accepted
+    """Bronze rows that satisfy the declared Bronze schema (all required columns present).
+
+    The table is read as stored, so a column that is missing or has another type is an error that names it.
+    """
+    accepted, _ = contracts.enforce_schema(stored_bronze(spark, data_dir), schemas.DECLARED_BRONZE)
+    return accepted.select(*schemas.BRONZE_COLUMNS)
+
+
+def declared_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh Silver and Gold, then hold all four tables to their declared columns, types and required values."""
+    tables = _fresh_tables(spark, "schema-audit")
+    medallion.refresh(spark, bronze(spark, data_dir), tables)
+    written = {"silver": tables.silver, "gold_totals": tables.gold_totals, "gold_hourly": tables.gold_hourly}
+    # A recursive read gives the columns of the files, without those that only name folders.
+    stored = {name: read_table(spark, path, recursiveFileLookup="true") for name, path in written.items()}
+    stored["bronze"] = stored_bronze(spark, data_dir)
+    audits = [contracts.audit_columns(stored[name], declared, name) for name, declared in schemas.DECLARED_TABLES.items()]
+    return functools.reduce(DataFrame.unionByName, audits)
 
 
 def gold_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,6 +222,26 @@ def volume_null_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.volume_null_monitor(bronze(spark, data_dir))
 
 
+def rule_set_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold Bronze to the rules of `quality_rules`: quarantine rows that fail a blocking one, build Silver
+    from the others, and return each rule's result."""
+    tables = _fresh_tables(spark, "rule-set")
+    rules = rule_sets.read_rules(read_table(spark, table_path(data_dir, "quality_rules")))
+    checked = rule_sets.check_rules(bronze(spark, data_dir), rules)
+    write_table(checked.quarantined(), tables.quarantine)
+    medallion.write_silver(medallion.to_silver(checked.passed()), tables)
+    return checked.report()
+
+
+def monitor_alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the monitor current over successive Bronze batches; return the alerts each one raised or cleared."""
+    tables = monitor.MonitorTables(run_folder(spark, "monitor"))
+    monitor.start_monitor(spark, tables, bronze(spark, data_dir))
+    monitor.monitor_landings(spark, landed_batches(spark, data_dir), tables)
+    log = monitor.read_alerts(spark, tables)
+    return log.select(F.timestamp_micros("batch").alias("landed_at"), "hour_start", "alert", "raised", "row_count", "null_rows")
+
+
 # ---------------------------------------------------------------- privacy
 
 
@@ -211,6 +261,13 @@ def pseudonymise_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return privacy.pseudonymise_accounts(rows, secret)
 
 
+def masked_bronze_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of Bronze for readers without clearance, with account ids redacted also inside message texts."""
+    released = f"{run_folder(spark, 'release')}/bronze"
+    write_table(privacy.release_masked(bronze(spark, data_dir)), released)
+    return read_bronze(spark, released)
+
+
 # ---------------------------------------------------------------- Bronze profiles
 
 
@@ -224,6 +281,11 @@ def late_arrivals_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.late_arrivals_by_hour(bronze(spark, data_dir), 15)
 
 
+def stream_vs_batch_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event hour, Silver ids that a 15-minute lateness bound would lose or keep in another version."""
+    return profiling.late_copies_by_hour(bronze(spark, data_dir), 15)
+
+
 def silver_reconciliation_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event date: Bronze rows, invalid rows, valid ids and repeated valid rows."""
     return profiling.reconciliation_by_day(bronze(spark, data_dir))
@@ -340,6 +402,16 @@ def silver_survivor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.read_changes(spark, tables).drop("source", "batch_id")
 
 
+def gold_restatement_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge successive Bronze batches into a refreshed Silver and Gold; return the published hourly figures
+    that each batch changed, with their values before and after."""
+    tables = _fresh_tables(spark, "restatements")
+    medallion.refresh(spark, bronze(spark, data_dir), tables)
+    landings.merge_landings(spark, landed_batches(spark, data_dir), tables)
+    log = restatements.read_restatements(spark, tables)
+    return log.withColumn("landed_at", F.timestamp_micros("batch_id")).select("landed_at", *log.columns[:-2])
+
+
 def arrival_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction id of the new batch as new, redelivery or revision."""
     return arrivals.classify_arrivals(bronze(spark, data_dir), bronze(spark, data_dir, ARRIVALS))
@@ -444,3 +516,12 @@ def stream_messages_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
         medallion_stream.start_gold_totals(spark, tables),
     )
     return read_table(spark, tables.gold_totals, schemas.GOLD_TOTALS)
+
+
+# ---------------------------------------------------------------- load tests
+
+
+def synthetic_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that the load-test runs of `load_runs` ask for, repeatable from their seeds."""
+    _prepare(spark)
+    return generate_runs(read_table(spark, table_path(data_dir, "load_runs")))

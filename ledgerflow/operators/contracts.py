@@ -55,3 +55,43 @@ def enforce_schema(
     accepted = checked.filter(F.col("accepted")).drop("violations", "accepted")
     rejected = checked.filter(~F.col("accepted")).drop("accepted")
     return accepted, rejected
+
+
+# Words of the declaration for the types it uses; FLOAT and INTEGER have 64 bits.
+_TYPE_WORDS = {"string": "STRING", "double": "FLOAT", "bigint": "INTEGER", "timestamp": "TIMESTAMP"}
+
+
+def _type_word(field: T.StructField | None) -> str | None:
+    return _TYPE_WORDS.get(field.dataType.simpleString(), "OTHER") if field else None
+
+
+def audit_columns(df: DataFrame, declared: T.StructType, table_name: str) -> DataFrame:
+    """Hold a table as stored to its declared columns: one row per column that is declared or stored.
+
+    Columns: table_name, column_name, declared_type, stored_type, null_rows, finding. The finding is the
+    first that applies of missing, undeclared, wrong_type, nulls (in a required column) and ok. Names
+    compare exactly, their order is free. `df` must be read without imposing a schema. All NULLs are
+    counted in one pass.
+    """
+    stored = {f.name: (i, f) for i, f in enumerate(df.schema.fields)}
+    wanted = {f.name: f for f in declared.fields}
+    # By position, since Spark does not tell apart names that differ in case only.
+    numbered = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    counts = numbered.agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(c) for c in numbered.columns])
+    found = []
+    for name in [*wanted, *(n for n in stored if n not in wanted)]:
+        field, (position, held) = wanted.get(name), stored.get(name, (None, None))
+        nulls = F.lit(None).cast("long") if held is None else F.col("rows") - F.col(f"c{position}")
+        if held is None:
+            finding = F.lit("missing")
+        elif field is None:
+            finding = F.lit("undeclared")
+        elif field.dataType != held.dataType:
+            finding = F.lit("wrong_type")
+        else:
+            finding = F.when((nulls > 0) & F.lit(not field.nullable), "nulls").otherwise("ok")
+        texts = {"table_name": table_name, "column_name": name, "declared_type": _type_word(field), "stored_type": _type_word(held)}
+        found.append(
+            F.struct(*[F.lit(v).cast("string").alias(k) for k, v in texts.items()], nulls.alias("null_rows"), finding.alias("finding"))
+        )
+    return counts.select(F.inline(F.array(*found)))

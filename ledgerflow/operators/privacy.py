@@ -26,6 +26,23 @@ def redact_shape(c) -> Column:
     return F.translate(col, _UPPER + _LOWER + _DIGITS, "X" * 26 + "x" * 26 + "n" * 10)
 
 
+# An account id inside other text: the prefix in any mix of case, and all digits that follow.
+_ID_IN_TEXT = "[Aa][Cc][Cc]-[0-9]+"
+
+
+def redact_ids_in_text(c) -> Column:
+    """Redact every account id inside a text to its shape, leaving all other text as it is; NULL stays NULL.
+
+    The text is cut at the ids and joined again with each id redacted, so long texts take linear time.
+    """
+    text = F.col(c) if isinstance(c, str) else c
+    between = F.split(text, _ID_IN_TEXT, -1)
+    ids = F.regexp_extract_all(text, F.lit(_ID_IN_TEXT), F.lit(0))
+    masked = F.concat(F.array(F.lit("")), F.transform(ids, redact_shape))
+    joined = F.array_join(F.zip_with(masked, between, lambda shape, rest: F.concat(shape, rest)), "")
+    return F.when(text.rlike(_ID_IN_TEXT), joined).otherwise(text)
+
+
 def keyed_token(c, secret: str) -> Column:
     """HMAC-SHA256 of the UTF-8 text under `secret`, as 64 hex digits; NULL stays NULL."""
     key = secret.encode("utf-8")
@@ -47,6 +64,11 @@ def mask_accounts(df: DataFrame, column: str = "account_id", out: str = "account
     return masked.drop(column) if out != column else masked
 
 
+def release_masked(df: DataFrame, id_col: str = "account_id", text_col: str = "data") -> DataFrame:
+    """Every row and column, with account ids redacted in their own column and wherever `text_col` repeats them."""
+    return df.withColumns({id_col: redact_shape(id_col), text_col: redact_ids_in_text(text_col)})
+
+
 def pseudonymise_accounts(df: DataFrame, secret: str, column: str = "account_id", out: str = "account_token") -> DataFrame:
     """Replace `column` by its keyed pseudonym, named `out`."""
     token = keyed_token(column, secret)

@@ -18,6 +18,7 @@ from ledgerflow.functions.timecols import (
     utc_date,
     utc_hour_start,
 )
+from ledgerflow.operators.cleaning import SURVIVOR_ORDER, keep_valid
 from ledgerflow.schemas import KNOWN_TRANSACTION_TYPES
 
 # The producer's account id format: "ACC-" and an integer 1000-9999 in four digits.
@@ -145,3 +146,26 @@ def hourly_distinct_accounts(bronze: DataFrame, rsd: float = 0.02) -> DataFrame:
         .agg(F.approx_count_distinct("account_id", rsd).alias("accounts_estimate"))
     )
 
+
+
+def late_copies_by_hour(bronze: DataFrame, minutes: int = 15) -> DataFrame:
+    """What a streaming lateness bound costs: per UTC hour, Silver ids whose streaming copy is missing or another version.
+
+    An id's batch copy is its smallest valid row in survivor order. Its streaming copy is the first
+    published of its valid rows that came at most `minutes` after their event time; ties go to the smallest
+    message id. Both are found in one grouping, which folds an id's copies before the shuffle.
+    Columns: hour_start (of the batch copy), silver_ids, missing_ids, changed_ids.
+    """
+    version = F.struct(*SURVIVOR_ORDER)
+    in_time = lag_seconds("publish_time", "timestamp") <= 60 * minutes
+    first = F.struct("publish_time", "message_id", version.alias("version"))
+    per_id = (
+        keep_valid(bronze.select("transaction_id", "message_id", "publish_time", *SURVIVOR_ORDER))
+        .groupBy("transaction_id")
+        .agg(F.min(version).alias("batch"), F.min(F.when(in_time, first)).alias("stream"))
+    )
+    return per_id.groupBy(utc_hour_start("batch.timestamp").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("silver_ids"),
+        F.count_if(F.col("stream").isNull()).alias("missing_ids"),
+        F.count_if(F.col("stream.version") != F.col("batch")).alias("changed_ids"),
+    )

@@ -101,6 +101,21 @@ def column_null_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def hourly_counts(df: DataFrame, period: str = "1 hour") -> DataFrame:
+    """Per UTC event hour that has rows: row_count, and null_rows with a NULL account, amount or type.
+
+    `period` may name another fixed length. Rows without a timestamp are left out.
+    """
+    ts = F.col("timestamp")
+    null_row = F.col("account_id").isNull() | F.col("amount").isNull() | F.col("transaction_type").isNull()
+    bucket = utc_hour_start(ts) if period == "1 hour" else F.window(ts, period).start
+    return (
+        df.filter(ts.isNotNull())
+        .groupBy(bucket.alias("hour_start"))
+        .agg(F.count(F.lit(1)).alias("row_count"), F.count_if(null_row).alias("null_rows"))
+    )
+
+
 def volume_null_monitor(
     df: DataFrame,
     lookback: int = 24,
@@ -121,20 +136,26 @@ def volume_null_monitor(
     baseline_null_rate + null_jump. A NULL comparison is not a flag.
 
     The hourly counts are checkpointed, so the rows are scanned once. They
-    hold one row per hour of the time span, whatever the data volume. Trailing means are computed by sending each hour's figures to
-    the `lookback` hours after it and averaging per receiving hour, a
-    distributed aggregation rather than a single-partition window.
+    hold one row per hour of the time span, whatever the data volume.
+    """
+    return monitor_hours(hourly_counts(df, period).checkpoint(), lookback, drop_ratio, null_jump, period)
+
+
+def monitor_hours(
+    hourly: DataFrame,
+    lookback: int = 24,
+    drop_ratio: float = 0.5,
+    null_jump: float = 0.05,
+    period: str = "1 hour",
+    tolerance: float = 0.0,
+) -> DataFrame:
+    """The monitor's rows from counts per hour, as `hourly_counts` gives them (see `volume_null_monitor`).
+
+    `hourly` is read several times, so it should be stored. Trailing means are computed by sending each
+    hour's figures to the `lookback` hours after it and averaging per receiving hour, a
+    distributed aggregation rather than a single-partition window. A null rate within `tolerance` of the limit is no spike.
     """
-    ts = F.col("timestamp")
-    null_row = F.col("account_id").isNull() | F.col("amount").isNull() | F.col("transaction_type").isNull()
     step = F.expr(f"INTERVAL {period}")
-    bucket = utc_hour_start(ts) if period == "1 hour" else F.window(ts, period).start
-    hourly = (
-        df.filter(ts.isNotNull())
-        .groupBy(bucket.alias("hour_start"))
-        .agg(F.count(F.lit(1)).alias("row_count"), F.count_if(null_row).alias("null_rows"))
-        .checkpoint()
-    )
     span = hourly.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
     # Blocks of periods first, dealt out before each becomes its periods: one far-off time makes a long grid.
     blocks = span.select("hi", F.explode(F.sequence("lo", "hi", step * _GRID_BLOCK)).alias("first")).repartition("first")
@@ -169,7 +190,7 @@ def volume_null_monitor(
         "baseline_count",
         "baseline_null_rate",
         F.coalesce(F.col("row_count") < F.lit(drop_ratio) * F.col("baseline_count"), F.lit(False)).alias("volume_drop"),
-        F.coalesce(F.col("null_rate") > F.col("baseline_null_rate") + F.lit(null_jump), F.lit(False)).alias("null_spike"),
+        F.coalesce(F.col("null_rate") > F.col("baseline_null_rate") + F.lit(null_jump + tolerance), F.lit(False)).alias("null_spike"),
     )
 
 

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from ledgerflow import schemas
 from ledgerflow.operators.cleaning import SURVIVOR_ORDER
+from ledgerflow.plans import restatements
 from ledgerflow.plans.maintenance import (
     collect_dates,
     publish_dates,
@@ -64,8 +65,8 @@ def _changed_survivors(current: DataFrame, candidates: DataFrame) -> DataFrame:
     """Ids whose survivor changes: one grouped pass over the current Silver
     rows of the batch's ids and the batch's candidates, taking the winner
     (smallest in survivor order, as in the full refresh) and the current row.
-    Columns: the five of the new survivor, old_date and old_timestamp (NULL
-    for ids new to Silver)."""
+    Columns: the five of the new survivor, old_date, old_timestamp and old_type
+    (NULL for ids new to Silver)."""
     order = [*SURVIVOR_ORDER]
     old = F.struct(*order, PARTITION)
     tagged = current.select("transaction_id", *order, old.alias("__old")).unionByName(
@@ -80,26 +81,42 @@ def _changed_survivors(current: DataFrame, candidates: DataFrame) -> DataFrame:
         *[F.col(f"__win.{c}").alias(c) for c in order],
         F.col(f"__old.{PARTITION}").alias("old_date"),
         F.col("__old.timestamp").alias("old_timestamp"),
-    ).select(*FIVE, "old_date", "old_timestamp")
+        F.col("__old.transaction_type").alias("old_type"),
+    ).select(*FIVE, "old_date", "old_timestamp", "old_type")
 
 
 def merge_batch(
-    spark: SparkSession, batch: DataFrame, tables: MedallionTables, batch_id: int, source: str = "manual"
+    spark: SparkSession,
+    batch: DataFrame,
+    tables: MedallionTables,
+    batch_id: int,
+    source: str = "manual",
+    log_figures: bool = False,
 ) -> None:
     """Merge one batch of Bronze rows into Silver and Gold (see module docstring).
 
-    `source` tells streams with batch numbers of their own apart.
+    `source` tells streams with batch numbers of their own apart. With `log_figures`, the
+    hourly figures that the batch changes are logged with their old and new values.
     """
     staging = tables.staging(f"merge-{source}-{batch_id}")
     if staged_dates(spark, staging) is None:
-        _plan_merge(spark, batch, tables, batch_id, source, staging)
+        _plan_merge(spark, batch, tables, batch_id, source, staging, log_figures)
     stored = read_silver(spark, tables, with_partition=True).schema
-    refresh_gold_dates(spark, tables, publish_dates(spark, tables.silver, stored, staging))
+    dates = publish_dates(spark, tables.silver, stored, staging)
+    refresh_gold_dates(spark, tables, dates)
+    if log_figures and dates:
+        restatements.log_figures(spark, tables, staging, source, batch_id)
     remove_staged(spark, staging)
 
 
 def _plan_merge(
-    spark: SparkSession, batch: DataFrame, tables: MedallionTables, batch_id: int, source: str, staging: str
+    spark: SparkSession,
+    batch: DataFrame,
+    tables: MedallionTables,
+    batch_id: int,
+    source: str,
+    staging: str,
+    log_figures: bool,
 ) -> None:
     """Stage the new content of the Silver dates that the batch changes, and record the changes."""
     write_table(to_silver(batch), f"{staging}/candidates")
@@ -114,6 +131,8 @@ def _plan_merge(
     dates = collect_dates(new_rows.select(PARTITION).unionByName(changes.select(F.col("old_date").alias(PARTITION))))
     if dates:
         record_changes(changes, tables, batch_id, source)
+        if log_figures:
+            restatements.stage_figures(spark, tables, changes, staging)
     keep = silver.where(F.col(PARTITION).isin(*[F.lit(d) for d in dates])).join(
         changes.select("transaction_id"), "transaction_id", "left_anti"
     )

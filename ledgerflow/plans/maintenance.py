@@ -96,6 +96,12 @@ def refresh_gold_dates(spark: SparkSession, tables: MedallionTables, dates: Iter
 
 
 def remove_staged(spark: SparkSession, staging: str) -> None:
-    """Delete a staging folder that this run has written and published."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(staging)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    """Delete a staging folder that this run has written and published.
+
+    The list of dates goes first. If the deletion stops half-way, what is left then counts
+    as incomplete and is never published again.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(staging).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.delete(path(f"{staging}/dates"), True)
+    files.delete(path(staging), True)

@@ -52,6 +52,10 @@ class MedallionTables:
     def changes(self) -> str:
         return f"{self.root}/silver_changes"
 
+    @property
+    def restatements(self) -> str:
+        return f"{self.root}/gold_restatements"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"

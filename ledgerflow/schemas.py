@@ -22,6 +22,9 @@ BRONZE = T.StructType([
     T.StructField("publish_time", T.TimestampType()),
 ])
 
+# Successive Bronze batches in one table: all rows of a batch landed at the same time.
+LANDINGS = T.StructType([*BRONZE.fields, T.StructField("landed_at", T.TimestampType())])
+
 # Bronze as declared: the five message fields are required, `data` optional.
 # Tables read back from Parquet report every column as nullable, so this is
 # checked row by row (see operators.contracts), not trusted from the file.
@@ -44,6 +47,21 @@ GOLD_HOURLY = T.StructType([
     T.StructField("hour_window", T.TimestampType()),
 ])
 
+
+
+def _declared(columns: T.StructType, optional: tuple[str, ...] = ()) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType, f.name in optional) for f in columns.fields])
+
+
+# What readers may rely on: the columns of each table, required unless nullable. Bronze
+# also stores how each message was delivered, which is not declared.
+DECLARED_TABLES = {
+    "bronze": _declared(T.StructType([f for f in BRONZE.fields if f.name in (*MESSAGE_FIELDS, "data")]), ("data",)),
+    "silver": _declared(SILVER),
+    "gold_totals": _declared(GOLD_TOTALS),
+    "gold_hourly": _declared(GOLD_HOURLY, ("hour_window",)),
+}
+
 # One delivery of a message from the transaction topic, before any check.
 MESSAGES = T.StructType([
     T.StructField("message_id", T.LongType()),

@@ -1,8 +1,7 @@
 """DuckDB statements of what the queries return, kept as `.sql` files beside their code.
 
-Each statement reads the input tables as views named `bronze_transactions`,
-`bronze_arrivals` and `bank_messages`, and states a query's result
-independently of Spark; the test suite compares the two.
+Each statement reads the input tables as views named like them, for example `bronze_transactions`,
+and states a query's result independently of Spark; the test suite compares the two.
 """
 
 from __future__ import annotations

@@ -11,6 +11,9 @@ deduplicated or filtered by amount: every accepted delivery lands.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +23,8 @@ from ledgerflow.sources.messages import decode_messages, split_decoded
 from ledgerflow.sources.tables import read_table, write_table
 
 BATCH = "batch_id"
+# Folder in Bronze for compacted copies of its batches; the underscore hides it from plain readers and streams.
+COMPACTED = "_compacted"
 
 REJECTS = T.StructType([
     T.StructField("message_id", T.LongType()),
@@ -50,8 +55,12 @@ def ingest_stream(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    landed: Callable[[str], None] | None = None,
 ) -> StreamingQuery:
-    """Start the ingest of a message stream into Bronze and the reject table."""
+    """Start the ingest of a message stream into Bronze and the reject table.
+
+    `landed` is called with each Bronze folder that was written.
+    """
 
     def land(batch: DataFrame, batch_id: int) -> None:
         decoded = batch.persist()
@@ -59,6 +68,8 @@ def ingest_stream(
         write_table(accepted, f"{bronze}/{BATCH}={batch_id}")
         write_table(rejected, f"{rejects}/{BATCH}={batch_id}")
         decoded.unpersist()
+        if landed:
+            landed(f"{bronze}/{BATCH}={batch_id}")
 
     writer = decode_messages(messages).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     if available_now:
@@ -68,12 +79,40 @@ def ingest_stream(
     return writer.start()
 
 
+@dataclass(frozen=True)
+class LandedFolders:
+    """The folders that together hold each landed row once, the numbers of the batches among them, and replaced folders."""
+
+    current: list[str]
+    batches: list[int]
+    replaced: list[str]
+
+
+def landed_folders(spark: SparkSession, bronze: str) -> LandedFolders:
+    """Which folders of a landed Bronze to read. Only complete ones count, those that Spark has marked with _SUCCESS."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(bronze).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def complete(pattern: str) -> dict[int, str]:
+        names = [m.getPath().getParent().getName() for m in files.globStatus(path(f"{bronze}/{pattern}=*/_SUCCESS")) or []]
+        numbers = [int(name.split("=")[1]) for name in names]
+        return {n: f"{bronze}/{pattern}={n}" for n in numbers}
+
+    copies, batches = complete(f"{COMPACTED}/upto"), complete(BATCH)
+    upto = max(copies, default=-1)
+    later = sorted(n for n in batches if n > upto)
+    replaced = [f for n, f in copies.items() if n < upto] + [f for n, f in batches.items() if n <= upto]
+    return LandedFolders([f for n, f in copies.items() if n == upto] + [batches[n] for n in later], later, sorted(replaced))
+
+
 def read_landed_bronze(spark: SparkSession, bronze: str) -> DataFrame:
-    """Bronze rows landed by the ingest, without the micro-batch folder column."""
-    stored = T.StructType([*schemas.BRONZE.fields, T.StructField(BATCH, T.LongType())])
-    return read_table(spark, bronze, stored).drop(BATCH)
+    """Bronze rows landed by the ingest, whether compacted since or not; none if nothing has landed yet."""
+    folders = landed_folders(spark, bronze).current
+    if not folders:
+        return spark.createDataFrame([], schemas.BRONZE)
+    return spark.read.schema(schemas.BRONZE).option("recursiveFileLookup", "true").parquet(*folders)
 
 
 def read_rejects(spark: SparkSession, rejects: str) -> DataFrame:
     stored = T.StructType([*REJECTS.fields, T.StructField(BATCH, T.LongType())])
-    return read_table(spark, rejects, stored).drop(BATCH)
+    return read_table(spark, rejects, stored, missing_ok=True).drop(BATCH)

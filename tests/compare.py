@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("bronze_transactions", "bronze_arrivals", "bank_messages")
+TABLES = ("bronze_transactions", "bronze_arrivals", "bank_messages", "bronze_landings", "quality_rules")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -59,6 +59,16 @@ COLUMNS = {
     "date_range_backfill": SILVER,
     "backfill_gold_hourly": GOLD_HOURLY,
     "bronze_ingest_stream": BRONZE,
+    "declared_schema_audit": "table_name string, column_name string, declared_type string, stored_type string, "
+    "null_rows bigint, finding string",
+    "gold_restatement_log": "landed_at timestamp, transaction_type string, hour_window timestamp, transactions_before bigint, "
+    "amount_before double, transactions_after bigint, amount_after double",
+    "masked_bronze_release": BRONZE,
+    "monitor_alert_log": "landed_at timestamp, hour_start timestamp, alert string, raised boolean, row_count bigint, null_rows bigint",
+    "rule_set_gate": "rule_id bigint, status string, failed_rows bigint, failed_ids bigint",
+    "stream_vs_batch_silver": "hour_start timestamp, silver_ids bigint, missing_ids bigint, changed_ids bigint",
+    "synthetic_transactions": "run_id bigint, seq bigint, transaction_id string, account_id string, amount double, "
+    "transaction_type string, timestamp timestamp, data string",
     "stream_reject_counts": "publish_hour timestamp, reason string, deliveries bigint",
     "stream_silver": SILVER,
     "stream_gold_hourly": GOLD_HOURLY,
