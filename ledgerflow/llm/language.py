@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.columns import blocks, id_and_text, utf8
+from ledgerflow.llm.columns import blocks, id_and_text, staged, utf8
 from ledgerflow.llm.learning import remainder, training_sample
 
 UNKNOWN = "und"
@@ -87,7 +87,9 @@ def fit(source: DataFrame, languages: DataFrame, per_language: int = SAMPLE_PER_
     known = languages.select("lang").distinct().count()
     if not known:
         return None
-    chosen = training_sample(languages, "lang", min(per_language, max(20, SAMPLE_TOTAL // known)))
+    sample = training_sample(languages, "lang", min(per_language, max(20, SAMPLE_TOTAL // known)))
+    # Written first, the few chosen ids have a known size, so Spark needn't shuffle all texts to find theirs.
+    chosen = staged(sample, "sample-ids")
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
@@ -102,17 +104,24 @@ def fit(source: DataFrame, languages: DataFrame, per_language: int = SAMPLE_PER_
     return LanguageModel(names, x, np.array([names.index(r["lang"]) for r in rows]))
 
 
-def identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def identify(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lang_col: str = "lang",
+    per_language: int = SAMPLE_PER_LANGUAGE,
+) -> DataFrame:
     """One row (doc_id, held_out, lang_pred, score, ambiguous) per document.
 
-    Learns from the known languages of `docs` outside the third that is held out. Null
+    Learns from the known languages of `docs` outside the third that is held out: from at most about
+    `per_language` documents of each language, and from SAMPLE_TOTAL of all together, or 20 of each if those are more. Null
     texts and texts without a letter are ``und`` with score 0, as is
     everything if no language is known. Repeated rows get the same answer.
     """
     source = id_and_text(docs, id_col, text_col)
     known = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(lang_col).alias("lang"))
     known = known.where(F.col("lang").isNotNull() & (remainder("doc_id", 3) != 1)).groupBy("doc_id").agg(F.min("lang").alias("lang"))
-    model = fit(source, known)
+    model = fit(source, known, per_language)
     schema = "doc_id long, lang_pred string, score double, ambiguous boolean"
 
     def decided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
