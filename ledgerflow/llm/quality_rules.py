@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.columns import id_and_text, staged
+from ledgerflow.llm.learning import training_sample
 from ledgerflow.llm.text_statistics import add_counts
 
 #: A text below this many words, or with over half its words in repeated windows, is rejected at once.
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+#: Labelled documents of either quality that `keep_good` learns from.
+SAMPLE_PER_LABEL = 20_000
 
 
 @dataclass(frozen=True)
@@ -177,10 +180,15 @@ def _prune(rows: DataFrame, rule: tuple[Condition, ...], min_precision: float, m
     return rule[: best[1]]
 
 
-def labelled(scored: DataFrame, labels: DataFrame) -> DataFrame:
-    """Join rows of (doc_id, values) with their quality label; a document with several labels counts as low if any is 0."""
+def _marks(labels: DataFrame) -> DataFrame:
+    """Rows (doc_id, low); a document with several labels counts as low if any is 0."""
     marks = labels.where("quality is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-    return scored.join(marks.agg((F.min("quality") == 0).alias("low")), "doc_id").select("doc_id", "values", "low")
+    return marks.agg((F.min("quality") == 0).alias("low"))
+
+
+def labelled(scored: DataFrame, labels: DataFrame) -> DataFrame:
+    """Join rows of (doc_id, values) with their quality label."""
+    return scored.join(_marks(labels), "doc_id").select("doc_id", "values", "low")
 
 
 def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -200,12 +208,18 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     )
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def keep_good(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", per_label: int = SAMPLE_PER_LABEL
+) -> DataFrame:
     """The documents that pass, with all their columns unchanged.
 
-    The verdict is an expression over each row, so texts are never shuffled.
+    The rules are learned from at most about `per_label` documents of either quality, whose ids are few enough to
+    be sent to every task. The verdict is an expression over each row, so texts are never shuffled. Null and empty texts
+    go, as they fail the base limits; repeated rows stay or go together.
     """
-    counted = add_counts(id_and_text(docs, id_col, text_col), "text").select("doc_id", "counts")
+    sample = staged(training_sample(_marks(labels), "low", per_label), "sample-ids")
+    examples = id_and_text(docs, id_col, text_col).join(sample, "doc_id", "left_semi")
+    counted = add_counts(examples, "text").select("doc_id", "counts")
     rules = _learn_from(counted, labels)
     row = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     judged = add_counts(row, "text").where(
