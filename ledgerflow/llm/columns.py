@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +23,27 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
 
+_written: list[list[str]] = []
+
+
+@contextmanager
+def written_tables() -> Iterator[list[str]]:
+    """The paths of the tables that `staged` writes inside the block, in order."""
+    paths: list[str] = []
+    _written.append(paths)
+    try:
+        yield paths
+    finally:
+        _written.pop()
+
+
+def remove_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Delete tables that `staged` wrote in this run, once nothing reads them any more."""
+    for name in paths:
+        path = spark._jvm.org.apache.hadoop.fs.Path(name)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write a result to the shared checkpoint folder and read it back.
 
@@ -31,6 +53,8 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = run_folder(spark, label)
     df.write.parquet(path)
+    for paths in _written:
+        paths.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -85,7 +85,7 @@ def _windows(ids: np.ndarray, texts: list[bytes], known: _Words) -> tuple[np.nda
 
 
 def _ids(batch: pa.RecordBatch) -> np.ndarray:
-    return np.asarray(batch["doc_id"].fill_null(_NO_ID)).astype(np.int64)
+    return np.asarray(batch["doc_id"]).astype(np.int64)
 
 
 def _common_anchors(source: DataFrame) -> np.ndarray:
@@ -187,13 +187,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A word goes if some window of 20 words around it also starts earlier: in a
     document with a smaller id, or earlier in the same one. All windows are judged on
     the texts as given. Texts under 20 words, empty and null ones lose
-    nothing. A null id comes before all others. Rows that share an id count as copies of one document.
+    nothing. Rows that share an id count as copies of one document. Rows without an id come before all others, and
+    count as copies of one document only where their texts are equal.
     """
-    source = id_and_text(docs, id_col, text_col)
-    ranges = repeated_ranges(source).groupBy("doc_id").agg(F.collect_list(F.struct("first", "until")).alias("ranges"))
-    joined = source.withColumn("key", F.coalesce("doc_id", F.lit(_NO_ID))).join(
-        ranges.withColumnRenamed("doc_id", "key"), "key", "left"
-    )
+    # Texts without an id are told apart by their hash, in a range of numbers far below any id.
+    nameless = F.lit(_NO_ID) + F.xxhash64("text").bitwiseAND((1 << 62) - 1)
+    source = id_and_text(docs, id_col, text_col).withColumn("key", F.coalesce("doc_id", nameless))
+    ranges = repeated_ranges(source.select(F.col("key").alias("doc_id"), "text"))
+    ranges = ranges.groupBy(F.col("doc_id").alias("key")).agg(F.collect_list(F.struct("first", "until")).alias("ranges"))
+    joined = source.join(ranges, "key", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):

@@ -1,12 +1,13 @@
 """Personal data in texts: cues are found in one pass, local parsers then settle the boundaries.
 
-An Aho-Corasick automaton reports at-signs, digits, plus signs and cue words. Around
+An Aho-Corasick automaton reports at-signs, digits, colons and the beginnings of account numbers. Around
 each, the text is widened to the characters such a value can hold, and
 only that stretch is parsed, so a long text without cues costs one scan.
 """
 
 from __future__ import annotations
 
+import ipaddress
 import re
 from collections.abc import Iterator
 
@@ -18,7 +19,7 @@ from ledgerflow.llm.columns import blocks, id_and_text, strings
 
 #: The base kinds, in the order in which spans with the same start are listed.
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "iban", "login")
+KINDS = (*BASE_KINDS, "iban", "login", "ipv6", "tel")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -27,8 +28,11 @@ _NUMBER_RUN = re.compile(r"[0-9 ().+-]*+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"IBAN[: ]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
-_LOGIN = re.compile(r"://([^\s/@:]{1,100}:[^\s/@]{1,100})@")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]){11,30}(?![A-Za-z0-9])")
+_LOGIN = re.compile(r"://([^\s/@:]++:[^\s/@]++)@")
+_TEL = re.compile(r"tel: ?([0-9(](?:[ ().-]{0,2}[0-9]){5,14})(?![0-9])", re.ASCII | re.IGNORECASE)
+_IPV6 = re.compile(r"[0-9A-Fa-f]{0,4}:[0-9A-Fa-f:.]*+(?![0-9A-Za-z])")
+_HEX = frozenset("0123456789ABCDEFabcdef")
 
 #: Letters and digits of an account number in each country.
 _IBAN_LENGTHS = {
@@ -56,11 +60,10 @@ def _is_iban(text: str) -> bool:
 
 def _iban_end(text: str, begin: int, end: int) -> int | None:
     """Where the account number ends, if there is one. Up to `end`, words in capitals or numbers may follow it."""
-    length = _IBAN_LENGTHS.get(text[begin : begin + 2])
+    length = _IBAN_LENGTHS[text[begin : begin + 2].upper()]
     for at in range(end, begin, -1):
         if at == end or text[at] == " ":
-            letters = at - begin - text.count(" ", begin, at)
-            if (letters == length if length else letters >= 15) and _is_iban(text[begin:at]):
+            if at - begin - text.count(" ", begin, at) == length and _is_iban(text[begin:at]):
                 return at
     return None
 
@@ -68,7 +71,12 @@ def _iban_end(text: str, begin: int, end: int) -> int | None:
 def build_cues() -> ahocorasick.Automaton:
     """The automaton of cues, each with what it announces."""
     cues = ahocorasick.Automaton()
-    for kind, texts in (("email", "@"), ("number", "+0123456789"), ("iban", ["IBAN"]), ("login", ["://"])):
+    # An account number shows by its country and check digits, in either case.
+    pairs = {a + b for c in _IBAN_LENGTHS for a in (c[0], c[0].lower()) for b in (c[1], c[1].lower())}
+    accounts = [pair + digit for pair in sorted(pairs) for digit in "0123456789"]
+    phones = [a + b + c for a in "Tt" for b in "Ee" for c in ("l:", "L:")]
+    kinds = {"email": "@", "number": "+0123456789", "iban": accounts, "login": ["://"], "ipv6": ":", "tel": phones}
+    for kind, texts in kinds.items():
         for text in texts:
             cues.add_word(text, (kind, len(text)))
     cues.make_automaton()
@@ -88,6 +96,23 @@ def _numbers(text: str, begin: int, end: int) -> Iterator[tuple[str, int, int]]:
             yield "phone", *m.span()
 
 
+def _ipv6(text: str, at: int) -> tuple[int, int] | None:
+    """The network address whose first colon is at `at`, if there is one."""
+    begin = at
+    while begin and at - begin < 4 and text[begin - 1] in _HEX:
+        begin -= 1
+    if begin and (text[begin - 1].isalnum() or text[begin - 1] == ":") or not (m := _IPV6.match(text, begin)):
+        return None
+    value = m[0].rstrip(".")
+    if len(value) < 6 or "::" not in value and value.count(":") < 6:
+        return None
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return None
+    return begin, begin + len(value)
+
+
 def find_personal_data(text: str, cues: ahocorasick.Automaton) -> list[dict]:
     """Spans (kind, start, end) in code points, by start and then in the order of KINDS."""
     found = []
@@ -110,8 +135,12 @@ def find_personal_data(text: str, cues: ahocorasick.Automaton) -> list[dict]:
             if begin < at and (domain := _DOMAIN.match(text, at + 1)):
                 email_end = domain.end()
                 found.append(("email", begin, email_end))
-        elif kind == "iban" and (m := _IBAN.match(text, at)) and (end := _iban_end(text, *m.span(1))):
-            found.append(("iban", m.start(1), end))
+        elif kind == "iban" and (m := _IBAN.match(text, at)) and (end := _iban_end(text, *m.span())):
+            found.append(("iban", at, end))
+        elif kind == "ipv6" and (span := _ipv6(text, at)):
+            found.append(("ipv6", *span))
+        elif kind == "tel" and (m := _TEL.match(text, at)):
+            found.append(("tel", *m.span(1)))
         elif kind == "login" and (m := _LOGIN.match(text, at)):
             found.append(("login", *m.span(1)))
     found.sort(key=lambda x: (x[1], KINDS.index(x[0])))

@@ -12,6 +12,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,10 @@ RULES = (
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
     ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?", 0, 1),
-    ("web_token", r"\beyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", 0, 1),
+    ("web_token", r"eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+", 0, 1),
 )
+_TOKEN_BEGIN = re.compile(r"\beyJ")
+_TOKEN_PART = re.compile(r"[A-Za-z0-9_-]+")
 BASE_KINDS = ("assign", "access", "hex")
 #: Changes with the rules, so a changed rule scans everything again.
 RULE_VERSION = hashlib.sha256(repr(RULES).encode()).hexdigest()[:16]
@@ -40,11 +43,26 @@ LEDGER = "content string, rule_version string, spans array<struct<kind: string,
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
+def _found(kind: str, pattern: str, text: str) -> Iterator[re.Match]:
+    """Matches of a rule, each character read a bounded number of times."""
+    if kind != "web_token":
+        yield from re.finditer(pattern, text)
+        return
+    # A part that begins a token in several places either is the first of one from the
+    # first such place on, or of none, so the others in it are never tried.
+    at = 0
+    while begin := _TOKEN_BEGIN.search(text, at):
+        match = re.compile(pattern).match(text, begin.start())
+        if match:
+            yield match
+        at = (match or _TOKEN_PART.match(text, begin.start())).end()
+
+
 def find_secrets(text: str, rules: tuple = RULES) -> list[dict]:
     """Spans (kind, start, end) in code points, by start and then in the order of the rules."""
     found = []
     for order, (kind, pattern, group, least) in enumerate(rules):
-        for m in re.finditer(pattern, text):
+        for m in _found(kind, pattern, text):
             if m.end(group) - m.start(group) >= least:
                 found.append((m.start(), order, kind, m.end()))
     return [{"kind": kind, "start": start, "end": end} for start, _, kind, end in sorted(found)]
@@ -114,28 +132,31 @@ def scan(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "
     )
 
 
+def cut_out(text: str, spans: list[dict], mark: str) -> str:
+    """The text with every span replaced by `mark`. Spans come by start; overlapping ones get one mark."""
+    pieces, at = [], 0
+    for span in spans:
+        if span["end"] > at:
+            if span["start"] >= at:
+                pieces += [text[at : span["start"]], mark]
+            at = span["end"]
+    return "".join([*pieces, text[at:]])
+
+
 def redact(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
-    """The documents with every secret replaced by `mark`; all rows and all other columns stay as they are."""
+    """The documents with every secret replaced by `mark`; all rows and all other columns stay as they are.
+
+    Only texts that hold a secret are sent to Python workers.
+    """
     scan_new(docs, ledger, id_col, text_col)
     row = docs.select(F.struct("*").alias("row"), _address(F.col(text_col)).alias("content"))
     joined = row.join(_findings(docs, ledger), "content", "left")
-    text = F.col("row")[text_col]
-    # Spans come by start; what an earlier one already covers is skipped.
-    pieces = F.aggregate(
-        F.col("spans"),
-        F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at")),
-        lambda done, span: F.when(span["end"] <= done["at"], done).otherwise(
-            F.struct(
-                F.concat(
-                    done["text"],
-                    F.substring(text, (done["at"] + 1).cast("int"), F.greatest(span["start"] - done["at"], F.lit(0)).cast("int")),
-                    F.when(span["start"] >= done["at"], F.lit(mark)).otherwise(F.lit("")),
-                ).alias("text"),
-                span["end"].alias("at"),
-            )
-        ),
-        lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))),
-    )
-    clean = F.when(F.col("spans").isNull(), text).otherwise(pieces)
+
+    @F.pandas_udf("string")
+    def cleaned(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else cut_out(t, s, mark) for t, s in zip(texts, spans, strict=True)], dtype=object)
+
+    text, found = F.col("row")[text_col], F.col("spans").isNotNull()
+    clean = F.when(found, cleaned(F.when(found, text), F.col("spans"))).otherwise(text)
     columns = [clean.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns]
     return joined.select(*columns)

@@ -24,12 +24,13 @@ def add_counts(df: DataFrame, text_col: str, name: str = "counts") -> DataFrame:
     Each step is a projection of its own because later ones use its array
     several times. All of them stream row by row: no shuffle, no explode.
 
-    A repeated window is found by sorting 64-bit numbers whose high bits are the
+    Windows that may be repeated are found by sorting 64-bit numbers whose high bits are the
     window's hash and whose low bits, just as many as the text's length
-    needs, are its position; equal neighbours are repeats.
+    needs, are its position; equal neighbours are candidates. Those few are
+    then sorted by their whole hash, which decides.
     """
-    mine = [f"_{name}_{x}" for x in ("text", "words", "bits", "gram", "windows", "packed", "at", "lines")]
-    text, words, bits, gram, windows, packed, at, lines = mine
+    mine = [f"_{name}_{x}" for x in ("text", "words", "bits", "gram", "windows", "packed", "pairs", "at", "lines")]
+    text, words, bits, gram, windows, packed, pairs, at, lines = mine
 
     df = df.withColumn(text, F.coalesce(F.col(text_col).cast("string"), F.lit("")))
     df = df.withColumn(words, F.array_remove(F.split(F.col(text), SEPARATOR), ""))
@@ -52,12 +53,19 @@ def add_counts(df: DataFrame, text_col: str, name: str = "counts") -> DataFrame:
         ),
     )
     df = df.withColumn(
-        at,
+        pairs,
         F.expr(
             f"sort_array(transform(filter(`{packed}`, (x, i) -> "
             f"shiftrightunsigned(x, `{bits}`) <=> shiftrightunsigned(get(`{packed}`, i + 1), `{bits}`) or "
             f"shiftrightunsigned(x, `{bits}`) <=> shiftrightunsigned(get(`{packed}`, i - 1), `{bits}`)), "
-            f"x -> x & (shiftleft(1L, `{bits}`) - 1)))"
+            f"x -> struct(get(`{windows}`, int(x & (shiftleft(1L, `{bits}`) - 1))) as h, x & (shiftleft(1L, `{bits}`) - 1) as p)))"
+        ),
+    )
+    df = df.withColumn(
+        at,
+        F.expr(
+            f"sort_array(transform(filter(`{pairs}`, (x, i) -> x.h <=> get(`{pairs}`, i + 1).h or x.h <=> get(`{pairs}`, i - 1).h), "
+            f"x -> x.p))"
         ),
     )
     # Windows that start at sorted positions p cover min(3, next p - p) new words each.

@@ -33,6 +33,8 @@ CONTEXT_WORDS = 12
 
 REPORTING = frozenset("said says called quote quoted wrote word term insult meaning sagte dit dijo".split())
 QUOTES = frozenset("\"'“”„«»‘’")
+#: A quotation that isn't closed within this many words counts as a stray mark.
+QUOTED_WORDS = 60
 _EDGES = re.compile(r"^\W+|\W+$")
 SCHEMA = "doc_id long, features array<double>"
 
@@ -130,16 +132,33 @@ class FuzzyLexicon:
         return self.known[raw]
 
 
+def quoted_places(words: list[str]) -> set[int]:
+    """Places of the words that stand between an opening and a closing quotation mark."""
+    inside: set[int] = set()
+    opened = None
+    for at, word in enumerate(words):
+        if not QUOTES.isdisjoint(word):
+            if opened is None and word.lstrip("([")[:1] in QUOTES:
+                opened = at
+            if opened is not None and word.rstrip(".,;:!?)]")[-1:] in QUOTES and len(word) > 1:
+                if at - opened < QUOTED_WORDS:
+                    inside.update(range(opened, at + 1))
+                opened = None
+        if opened is not None and at - opened >= QUOTED_WORDS:
+            opened = None
+    return inside
+
+
 def features(text: str, lexicon: FuzzyLexicon) -> list[float]:
     """Direct, misspelled and quoted hits, how dense they are, and the most weight within a few words."""
     words = text.split()
     hits = [(at, hit) for at, hit in enumerate(map(lexicon.find, words)) if hit]
     exact = fuzzy = quoted = 0.0
-    kinds, direct = set(), []
+    kinds, direct, inside = set(), [], quoted_places(words) if hits else set()
     for at, (entry, edits) in hits:
         weight = lexicon.weights[entry]
         before = words[max(0, at - 3) : at]
-        if words[at][0] in QUOTES or any(plain_word(w) in REPORTING for w in before):
+        if at in inside or words[at][0] in QUOTES or any(plain_word(w) in REPORTING for w in before):
             quoted += weight
             continue
         kinds.add(entry)
@@ -178,7 +197,7 @@ def learn_lexicon(examples: DataFrame) -> dict[str, float]:
         counts = {0: Counter(), 1: Counter()}
         for batch in blocks(batches, "text"):
             for text, toxic in zip(strings(batch["text"]), batch["toxic"].to_pylist(), strict=True):
-                words = {w for w in map(plain_word, text.split()) if 3 <= len(w) <= 40}
+                words = {w for w in map(plain_word, text.split()) if w}
                 counts[toxic].update(words | {f"{w[:k]}*" for w in words for k in range(5, min(len(w), 9))})
             if len(counts[0]) + len(counts[1]) > 200_000:
                 yield rows(counts)

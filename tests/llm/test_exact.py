@@ -3,6 +3,8 @@
 import os
 import random
 import re
+import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -115,10 +117,13 @@ def test_each_class_keeps_a_row_also_without_ids_of_its_own(spark):
 
 def test_benchmark_leaks(spark):
     rng = random.Random(5)
-    items = [(i, prose(rng, 20 + i)) for i in range(12)] + [(20, "too short"), (21, None), (None, "x " * 9)]
-    rows = list(EMPTY)
+    items = [(i, prose(rng, 20 + i)) for i in range(12)] + [(20, "too Short"), (21, None), (None, "x " * 9), (22, " "), (23, "w1")]
+    # Texts that repeat themselves, in the item and in the documents.
+    items += [(30, prose(rng, 60) + " ha" * 15), (31, prose(rng, 40, 2)), (32, "again and again " * 9)]
+    rows = [*EMPTY, (200, f"{prose(rng, 9)} too\tshort {prose(rng, 9)}"), (201, "too shorter short"), (202, "again and again " * 20)]
+    matched = [(i, text) for i, text in items if i is not None and text and text.strip()]
     for i in range(60):
-        item = rng.choice(items[:12])[1].split()
+        item = rng.choice(items[:12] + items[-3:] * 3)[1].split()
         for _ in range(rng.randrange(4)):
             item[rng.randrange(len(item))] = "other"
         rows.append((i, f"{prose(rng, 80)} {' '.join(item).upper()}\n{prose(rng, 30)}" if i % 3 else prose(rng, 90)))
@@ -126,27 +131,39 @@ def test_benchmark_leaks(spark):
     rows += [(100 + i, " ".join(text.split()[: -1 - i])) for i, text in items[:12]]
     rows += [(120, " ".join(items[11][1].split()[1:])), (121, " ".join(items[11][1].split()[:15]))]
 
-    def shingles(words):
-        return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+    def shingles(words, size):
+        return Counter(tuple(words[i : i + size]) for i in range(len(words) - size + 1))
 
     expected = set()
     for doc, text in rows:
         words = (text or "").lower().split()
-        for item, item_text in items[:12]:
+        for item, item_text in matched:
             own = item_text.lower().split()
+            size = min(5, len(own))
             for at in range(max(1, len(words) - len(own) + 1)):
-                a, b = shingles(words[at : at + len(own)]), shingles(own)
-                if (a & b).total() >= 0.8 * (a | b).total():
+                a, b = shingles(words[at : at + len(own)], size), shingles(own, size)
+                if a & b and (a & b).total() >= 0.8 * (a | b).total():
                     expected.add((doc, item))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = decontaminate.find_leaks(documents(spark, rows), benchmark)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
-    assert {(100, 0), (120, 11)} <= expected and 121 not in {doc for doc, _ in expected}
+    assert {(100, 0), (120, 11), (200, 20), (202, 32)} <= expected and (121, 11) not in expected and (201, 20) not in expected
     clean = decontaminate.drop_leaks(documents(spark, rows), benchmark)
     assert Counter(r.doc_id for r in clean.collect()) == Counter(d for d, _ in rows if d not in {e[0] for e in expected})
     assert decontaminate.find_leaks(documents(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_a_benchmark_index_stays_small():
+    rng = random.Random(8)
+    items = [(i, prose(rng, 150, 20_000)) for i in range(1500)]
+    size = sum(len(text) for _, text in items)
+    tracemalloc.start()
+    index = decontaminate.BenchmarkIndex(items)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 10 * size and index.matches(items[7][1])[0][:2] == (7, 1.0)
+
+
 # Made-up credentials.
 SECRETS = [
     (1, "é password = 'hunter2hunter2' and API_KEY:abcdefgh1234 token=short"),
@@ -172,6 +189,39 @@ def test_secrets_are_scanned_once_and_joined_to_all_copies(spark, tmp_path):
     assert spark.read.parquet(ledger).count() == scanned + 1
 
 
+BASE_SECRETS = [  # kind, pattern, group whose length counts, least length
+    ("assign", r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
+    ("access", r"AKIA[A-Z0-9]+", 0, 16),
+    ("hex", r"[0-9a-f]+", 0, 32),
+]
+
+
+def test_secrets_equal_patterns_over_the_whole_text():
+    rng = random.Random(12)
+    parts = ["token", "Api_KEY", "password", '"', "'", " ", ":", "=", "abcd", "12345678", "AKIA", "ABCDEFGH" * 2, "é", "\n", "0123456789abcdef", "-", ".", "eyJabcdefghijkl"]
+    token = re.compile(r"\beyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}")
+    for _ in range(20_000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(16)))
+        expected = [
+            (m.start(), order, m.end())
+            for order, (_, pattern, group, least) in enumerate(BASE_SECRETS)
+            for m in re.finditer(pattern, text)
+            if len(m[group]) >= least
+        ]
+        expected += [(m.start(), 4, m.end()) for m in token.finditer(text)]
+        kinds = ["assign", "access", "hex", "private_key", "web_token"]
+        assert [tuple(s.values()) for s in secrets.find_secrets(text)] == [(kinds[k], a, b) for a, k, b in sorted(expected)]
+
+
+@pytest.mark.parametrize("part", ["eyJabcdefghijklmno-", "token=abcdefgh1 ", "-----BEGIN A", "eyJabcdefghij.", "password    "])
+def test_secrets_in_very_long_texts_take_linear_time(part):
+    text = part * (10_000_000 // len(part))
+    begin = time.perf_counter()
+    spans = secrets.find_secrets(text)
+    assert len(secrets.cut_out(text, spans, "")) <= len(text)
+    assert time.perf_counter() - begin < 60  # a quadratic scan would take hours
+
+
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
@@ -202,6 +252,32 @@ def test_personal_data_adds_accounts_and_logins(spark):
     assert found[1] == ["iban", "login"] and found[900] == []
 
 
+@pytest.mark.parametrize(
+    "text, kind, value",
+    [  # published example accounts and documentation addresses
+        ("account DE89 3704 0044 0532 0130 00 then", "iban", "DE89 3704 0044 0532 0130 00"),
+        ("Iban: de89370400440532013000.", "iban", "de89370400440532013000"),
+        ("xDE89370400440532013000", None, None),
+        ("DE89370400440532013001", None, None),
+        ("Tel: (030) 123-4567, or", "tel", "(030) 123-4567"),
+        ("from 2001:db8::ff00:42:8329.", "ipv6", "2001:db8::ff00:42:8329"),
+        ("2001:db8:1:2:3:4:5:6", "ipv6", "2001:db8:1:2:3:4:5:6"),
+        ("at 10:30:45 std::deadbeef a::b", None, None),
+        (f"ftp://user:{'x' * 500}@host", "login", f"user:{'x' * 500}"),
+    ],
+)
+def test_other_personal_data(text, kind, value):
+    found = [s for s in personal_data.find_personal_data(text, personal_data.build_cues()) if s["kind"] not in ("card", "phone", "ip")]
+    assert [(s["kind"], text[s["start"] : s["end"]]) for s in found] == ([(kind, value)] if kind else [])
+
+
+@pytest.mark.parametrize("part", ["DE8", "a:", "://a:b", "tel:1 ", "1.", "+1 ", "a@b.", "IBAN DE89 3704 "])
+def test_personal_data_in_very_long_texts_takes_linear_time(part):
+    begin = time.perf_counter()
+    personal_data.find_personal_data(part * (2_000_000 // len(part)), personal_data.build_cues())
+    assert time.perf_counter() - begin < 60  # a quadratic scan would take hours
+
+
 def test_accounts_end_before_the_words_that_follow():
     cues, account = personal_data.build_cues(), "DE89 3704 0044 0532 0130 00"  # a published example account
     for number in (account, account.replace(" ", "")):
@@ -232,6 +308,14 @@ def test_repeated_passages(spark):
     assert len(found) == len(rows)
 
 
+def test_different_texts_without_ids_are_different_documents(spark):
+    rng = random.Random(17)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(3)]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (1, texts[1]), (2, texts[2])]
+    found = passages.remove_repeats(documents(spark, rows)).collect()
+    assert Counter((r.doc_id, r.n_removed) for r in found) == Counter([(None, 0)] * 3 + [(1, 40), (2, 0)])
+
+
 def test_passages_with_partly_equal_hashes_stay(spark):
     # The hashes of these two passages share an anchor and their lower 40 bits.
     same = "w1685 w339 w2528 w1264 w660 w1758 w453 w62 w0 w1 w2 w3 w4 w5 w6 w7 w8 w9"
