@@ -1,6 +1,7 @@
 """How a newly landed Bronze batch relates to the history already processed.
 
-Both tables are read once, tagged and folded: rows that are identical in all
+Of the history only rows whose id is in the batch are kept, so a small batch never
+shuffles it. Both tables are then tagged and folded: rows that are identical in all
 Bronze columns become one row with its counts. Every later step works on the
 folded rows, so the copies of a hot id are combined before they are shuffled.
 """
@@ -16,9 +17,10 @@ from ledgerflow.schemas import BRONZE_COLUMNS
 
 
 def fold_copies(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Each distinct Bronze row with `history_rows` and `arrival_rows`, how often either table
-    has it (NULL equals NULL, NaN equals NaN)."""
-    tagged = history.select(*BRONZE_COLUMNS, F.lit(0).alias("arrived")).unionByName(
+    """Each distinct Bronze row of the ids in `arrivals`, with `history_rows` and `arrival_rows`, how often either
+    table has it (NULL equals NULL, NaN equals NaN)."""
+    ids = arrivals.select("transaction_id").distinct()
+    tagged = history.join(ids, "transaction_id", "left_semi").select(*BRONZE_COLUMNS, F.lit(0).alias("arrived")).unionByName(
         arrivals.select(*BRONZE_COLUMNS, F.lit(1).alias("arrived"))
     )
     return tagged.groupBy(*BRONZE_COLUMNS).agg(
