@@ -89,7 +89,7 @@ def test_quotation_marks_reach_over_several_words():
     lexicon = toxicity.FuzzyLexicon({"goblin": 1.0})
     for text in ('The report cites the message "you are a goblin" as an example.', "She wrote: “a goblin, really” and left"):
         assert toxicity.features(text, lexicon)[0] == 0 < toxicity.features(text, lexicon)[2]
-    for text in ('the 5" goblin', '"hello" you goblin', f'" {"word " * 80} goblin'):
+    for text in ('the 5" goblin', '"hello" you goblin', '" ' + "thing " * 80 + "goblin"):
         assert toxicity.features(text, lexicon)[0] > 0
 
 
