@@ -1,9 +1,11 @@
 """Remove passages that occur earlier in the corpus, found by rolling hashes of every word window.
 
-Every window of 20 words gets a Rabin-Karp hash. So that equal windows meet in one
-task without sending each on its own, neighbouring windows travel together under
-the smallest hash of the eight-word sequences they contain; equal windows
-contain the same one. Windows repeated within a task's block are settled there.
+Every window of 20 words gets a Rabin-Karp hash. The smallest hash of the eight-word
+sequences in a window is its anchor; equal windows have the same one. Anchors are
+counted over the whole corpus first, about one for every seven words. Only windows
+whose anchor occurs in several places can be repeated, so only those are sent on.
+Neighbours travel together under their anchor, so that equal windows meet in one task.
+Windows repeated within a task's block are settled there.
 """
 
 from __future__ import annotations
@@ -14,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.columns import blocks, id_and_text, utf8
@@ -25,6 +28,8 @@ ANCHOR = 8
 #: Documents looked at to find anchors so common that their windows are dealt out one by one.
 SKEW_SAMPLE = 20_000
 COMMON_SHARE = 0.002
+#: Windows of an anchor found in more places than this are dealt out one by one, so no task grows with the corpus.
+GATHERED_PLACES = 5_000
 REMEMBERED_WORDS = 200_000
 
 _BASE = 0x9E3779B97F4A7C15
@@ -65,8 +70,8 @@ def _smallest_in(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[: len(x) - (width - reach)], x[width - reach :])
 
 
-def _windows(ids: np.ndarray, texts: list[bytes], known: _Words) -> tuple[np.ndarray, ...]:
-    """Document, start, hash and anchor of every window, by document id and start."""
+def _hashed(ids: np.ndarray, texts: list[bytes], known: _Words) -> tuple[np.ndarray, ...]:
+    """Texts laid end to end by id: where each window starts, its document, place in it, hash and anchor; all part hashes."""
     if len(known) > REMEMBERED_WORDS:
         known.clear()
     order = np.argsort(ids, kind="stable")
@@ -74,24 +79,50 @@ def _windows(ids: np.ndarray, texts: list[bytes], known: _Words) -> tuple[np.nda
     sizes = np.array([len(s) for s in split], np.int64)
     words = np.fromiter((known[w] for s in split for w in s), np.uint64, int(sizes.sum()))
     if len(words) < WINDOW:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
+        none, no_hash = np.empty(0, np.int64), np.empty(0, np.uint64)
+        return none, none, none, no_hash, no_hash, no_hash
     whole, parts = _rolling(words, (WINDOW, ANCHOR))
     anchors = _smallest_in(parts, WINDOW - ANCHOR + 1)
     doc = np.repeat(np.arange(len(sizes)), sizes)
     inside = np.flatnonzero(doc[: len(whole)] == doc[WINDOW - 1 :])
     doc = doc[inside]
     begins = np.cumsum(sizes) - sizes
-    return ids[order][doc], inside - begins[doc], whole[inside], anchors[inside]
+    return inside, ids[order][doc], inside - begins[doc], whole[inside], anchors[inside], parts
+
+
+def _windows(ids: np.ndarray, texts: list[bytes], known: _Words) -> tuple[np.ndarray, ...]:
+    """Document, start, hash and anchor of every window, by document id and start."""
+    return _hashed(ids, texts, known)[1:5]
+
+
+def _anchor_places(ids: np.ndarray, texts: list[bytes], known: _Words) -> tuple[np.ndarray, ...]:
+    """Each document's anchors, and in how many places of it each one stands."""
+    at, doc, _, _, anchor, parts = _hashed(ids, texts, known)
+    owner, stands = np.zeros(len(parts), np.int64), np.zeros(len(parts), bool)
+    for shift in range(WINDOW - ANCHOR + 1):
+        smallest = parts[at + shift] == anchor
+        stands[at[smallest] + shift] = True
+        owner[at[smallest] + shift] = doc[smallest]
+    doc, anchor = owner[stands], parts[stands]
+    order = np.lexsort([anchor, doc])
+    doc, anchor = doc[order], anchor[order]
+    first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (anchor[1:] != anchor[:-1]))[: len(doc)])
+    return doc[first], anchor[first], np.diff(np.append(first, len(doc)))
 
 
 def _ids(batch: pa.RecordBatch) -> np.ndarray:
-    return np.asarray(batch["doc_id"]).astype(np.int64)
+    return np.asarray(batch["document"]).astype(np.int64)
+
+
+def _hashes_in(lists: pa.ListArray) -> np.ndarray:
+    """All hashes in a column of lists."""
+    return np.asarray(lists.flatten()).astype(np.int64).view(np.uint64)
 
 
 def _common_anchors(source: DataFrame) -> np.ndarray:
     """Anchors in a large share of the documents. Only where windows go depends on them, never what is found."""
     total = source.count()
-    sample = source.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(max(1, total // SKEW_SAMPLE))) == 0)
+    sample = source.where(F.pmod(F.xxhash64("document", F.lit(7)), F.lit(max(1, total // SKEW_SAMPLE))) == 0)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Words()
@@ -107,19 +138,49 @@ def _common_anchors(source: DataFrame) -> np.ndarray:
     return np.array(sorted(r["anchor"] for r in rows), np.int64).view(np.uint64)
 
 
+def _repeated_anchors(source: DataFrame, common: Broadcast) -> DataFrame:
+    """Per document id, its anchors that stand in several places of the corpus, and which of them stand in very many.
+
+    Common anchors are left out: they are known to be repeated.
+    """
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Words()
+        for batch in blocks(batches, "text"):
+            doc, anchor, places = _anchor_places(_ids(batch), utf8(batch["text"]), known)
+            rare = ~np.isin(anchor, common.value)
+            columns = doc[rare], anchor[rare].view(np.int64), places[rare].astype(np.int64)
+            yield pa.record_batch([*map(pa.array, columns)], ["document", "anchor", "places"])
+
+    places = F.sum("places").over(Window.partitionBy("anchor"))
+    found = source.mapInArrow(placed, "document long, anchor long, places long").withColumn("places", places)
+    crowded = F.when(F.col("places") > GATHERED_PLACES, F.col("anchor"))
+    return (
+        found.where("places > 1")
+        .groupBy("document")
+        .agg(F.collect_list("anchor").alias("anchors"), F.collect_list(crowded).alias("crowded"))
+    )
+
+
 def repeated_ranges(source: DataFrame) -> DataFrame:
-    """Ranges of words (doc_id, first, until) covered by windows that start earlier elsewhere. Takes (doc_id, text)."""
+    """Ranges of words (document, first, until) covered by windows that start earlier elsewhere.
+
+    Takes a column `text`, and a column `document` with the numbers that order documents and tell them apart.
+    """
     common = source.sparkSession.sparkContext.broadcast(_common_anchors(source))
-    schema = "key long, doc_id long, start int, n int, hashes binary"
+    schema = "key long, document long, start int, n int, hashes binary"
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Words()
         for batch in blocks(batches, "text", 12 << 20):
             doc, start, whole, anchor = _windows(_ids(batch), utf8(batch["text"]), known)
+            crowded = np.append(common.value, _hashes_in(batch["crowded"]))
+            wanted = np.isin(anchor, np.append(common.value, _hashes_in(batch["anchors"])))
+            doc, start, whole, anchor = doc[wanted], start[wanted], whole[wanted], anchor[wanted]
             if not len(doc):
                 continue
             repeated = _later(whole, doc, start)
-            spread = np.isin(anchor, common.value)
+            spread = np.isin(anchor, crowded)
             key = np.where(spread, _mixed(anchor ^ whole), anchor)
             # Settled windows go along as bare ranges, under a key of their document.
             key = np.where(repeated, _mixed(doc.astype(np.uint64)), key)
@@ -136,14 +197,14 @@ def repeated_ranges(source: DataFrame) -> DataFrame:
                 pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(sent_hashes)]
             )
             numbers = (key[begins].view(np.int64), doc[begins], start[begins].astype(np.int32), sizes.astype(np.int32))
-            rows = pa.record_batch([*map(pa.array, numbers), hashes], ["key", "doc_id", "start", "n", "hashes"])
+            rows = pa.record_batch([*map(pa.array, numbers), hashes], ["key", "document", "start", "n", "hashes"])
             for k in range(0, rows.num_rows, 50_000):
                 yield rows.slice(k, 50_000)
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, ["key"]):
             table = table.combine_chunks()
-            doc, start, n = (np.asarray(table[c]) for c in ("doc_id", "start", "n"))
+            doc, start, n = (np.asarray(table[c]) for c in ("document", "start", "n"))
             held = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint64)
             open_rows = np.flatnonzero(np.asarray(pc.binary_length(table["hashes"])) > 0)
             sizes = n[open_rows]
@@ -164,11 +225,13 @@ def repeated_ranges(source: DataFrame) -> DataFrame:
                     pa.array(np.concatenate([starts[first], start[settled]]).astype(np.int64)),
                     pa.array(np.concatenate([starts[last] + WINDOW, start[settled] + n[settled] - 1 + WINDOW]).astype(np.int64)),
                 ],
-                ["doc_id", "first", "until"],
+                ["document", "first", "until"],
             )
 
-    dealt = source.mapInArrow(sent, schema).repartition("key").sortWithinPartitions("key", "doc_id", "start")
-    return dealt.mapInArrow(judged, "doc_id long, first long, until long")
+    # A left join: documents may hold common anchors only. It shares its shuffle of the texts with the removal.
+    marked = source.join(_repeated_anchors(source, common), "document", "left")
+    dealt = marked.mapInArrow(sent, schema).repartition("key").sortWithinPartitions("key", "document", "start")
+    return dealt.mapInArrow(judged, "document long, first long, until long")
 
 
 def _later(value: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -192,10 +255,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     # Texts without an id are told apart by their hash, in a range of numbers far below any id.
     nameless = F.lit(_NO_ID) + F.xxhash64("text").bitwiseAND((1 << 62) - 1)
-    source = id_and_text(docs, id_col, text_col).withColumn("key", F.coalesce("doc_id", nameless))
-    ranges = repeated_ranges(source.select(F.col("key").alias("doc_id"), "text"))
-    ranges = ranges.groupBy(F.col("doc_id").alias("key")).agg(F.collect_list(F.struct("first", "until")).alias("ranges"))
-    joined = source.join(ranges, "key", "left")
+    source = id_and_text(docs, id_col, text_col).withColumn("document", F.coalesce("doc_id", nameless))
+    ranges = repeated_ranges(source).groupBy("document").agg(F.collect_list(F.struct("first", "until")).alias("ranges"))
+    joined = source.join(ranges, "document", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):

@@ -288,11 +288,13 @@ def test_accounts_end_before_the_words_that_follow():
     assert "iban" not in {s["kind"] for s in wrong}
 
 
-def test_repeated_passages(spark):
+@pytest.mark.parametrize("gathered", [passages.GATHERED_PLACES, 3])
+def test_repeated_passages(spark, monkeypatch, gathered):
+    monkeypatch.setattr(passages, "GATHERED_PLACES", gathered)
     rng = random.Random(7)
     shared = [prose(rng, n) for n in (19, 20, 21, 60)]
     rows = [(i, f"{prose(rng, 30)} {rng.choice(shared)} {rng.choice(shared)}\n{prose(rng, 10)}") for i in range(60)]
-    rows += [r for r in EMPTY if r[0] is not None] + [(70, rows[3][1]), (71, "a " * 50)]
+    rows += [r for r in EMPTY if r[0] is not None] + [(70, rows[3][1]), (71, "a " * 50), (72, "b c " * 3000)]
     seen, expected = set(), {}
     for doc, text in sorted(dict(rows).items()):
         words = (text or "").split()
