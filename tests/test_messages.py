@@ -4,6 +4,7 @@ import hmac
 import json
 import math
 import os
+import random
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow import jobs
+from ledgerflow.operators import delivery
 from ledgerflow.operators.privacy import keyed_token, redact_shape
 from ledgerflow.sources.messages import decode_messages
 from tests.plain_decoder import decode
@@ -171,18 +173,29 @@ def test_redelivery_report_with_several_payloads_per_id(spark):
     df = spark.createDataFrame(rows, "message_id long, payload string, delivery_attempt int").withColumn(
         "publish_time", F.current_timestamp()
     )
-    from ledgerflow.operators.delivery import redeliveries
-
-    got = {r.message_id: (r.deliveries, r.max_attempt, r.other_ids) for r in redeliveries(df).collect()}
+    got = {r.message_id: (r.deliveries, r.max_attempt, r.other_ids) for r in delivery.redeliveries(df).collect()}
     assert got == {1: (2, 2, 2), 2: (1, 1, 1), 3: (2, 1, 1)}
 
     # Ids 1 to 3 send the same two payloads, 4 shares one of them, 5 sends no payload twice.
     rows = [(i, p, 1) for i in (1, 2, 3) for p in ("", "x")] + [(4, "", 1), (4, "y", 1), (5, None, 1), (5, None, 2)]
     df = spark.createDataFrame(rows, "message_id long, payload string, delivery_attempt int")
-    got = {r.message_id: (r.deliveries, r.other_ids) for r in redeliveries(df).collect()}
+    got = {r.message_id: (r.deliveries, r.other_ids) for r in delivery.redeliveries(df).collect()}
     assert got == {1: (2, 3), 2: (2, 3), 3: (2, 3), 4: (2, 3), 5: (2, 0)}
 
 
+@pytest.mark.parametrize("crowded", [0, 3, 12, delivery.CROWDED_SETS])
+def test_redelivery_report_with_crowded_payloads(spark, monkeypatch, crowded):
+    # Made-up deliveries: most ids send one of two common bodies besides bodies that few others send.
+    monkeypatch.setattr(delivery, "CROWDED_SETS", crowded)
+    rng = random.Random(11)
+    bodies = {i: {rng.choice("AAAB"), *(f"p{rng.randrange(40)}" for _ in range(rng.randrange(4)))} for i in range(60)}
+    bodies |= {60 + i: {f"p{rng.randrange(40)}", f"p{rng.randrange(40)}"} for i in range(20)} | {90: {"A", "B"}, 91: {"own"}}
+    df = spark.createDataFrame([(i, p, 1) for i, own in bodies.items() for p in own], "message_id long, payload string, delivery_attempt int")
+    got = {r.message_id: (r.deliveries, r.other_ids) for r in delivery.redeliveries(df).collect()}
+    others = {i: sum(not own.isdisjoint(b) for b in bodies.values()) - 1 for i, own in bodies.items()}
+    assert got == {i: (len(own), others[i]) for i, own in bodies.items() if len(own) > 1 or others[i]}
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_encode_round_trips_through_decode(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
