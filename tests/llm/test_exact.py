@@ -190,7 +190,7 @@ def test_secrets_are_scanned_once_and_joined_to_all_copies(spark, tmp_path):
 
 
 BASE_SECRETS = [  # kind, pattern, group whose length counts, least length
-    ("assign", r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
+    ("assign", r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]+", 0, 32),
 ]
@@ -198,7 +198,7 @@ BASE_SECRETS = [  # kind, pattern, group whose length counts, least length
 
 def test_secrets_equal_patterns_over_the_whole_text():
     rng = random.Random(12)
-    parts = ["token", "Api_KEY", "password", '"', "'", " ", ":", "=", "abcd", "12345678", "AKIA", "ABCDEFGH" * 2, "é", "\n", "0123456789abcdef", "-", ".", "eyJabcdefghijkl"]
+    parts = ["token", "Api_KEY", "password", "passwd", "Secret", '"', "'", " ", ":", "=", "abcd", "12345678", "AKIA", "ABCDEFGH" * 2, "é", "\n", "0123456789abcdef", "-", ".", "eyJabcdefghijkl"]
     token = re.compile(r"\beyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}")
     for _ in range(20_000):
         text = "".join(rng.choice(parts) for _ in range(rng.randrange(16)))
