@@ -367,10 +367,15 @@ BACKFILL_START = dt.date(2024, 3, 10)
 BACKFILL_END = dt.date(2024, 3, 12)
 
 
-def _refreshed_then_merged(spark: SparkSession, data_dir: str) -> MedallionTables:
+# Spark setting for the parts that each date of a clustered Silver is stored in. The default suits one machine.
+BUCKETS_SETTING = "spark.ledgerflow.silver.buckets"
+DEFAULT_BUCKETS = 8
+
+
+def _refreshed_then_merged(spark: SparkSession, data_dir: str, silver_buckets: int = 0) -> MedallionTables:
     """Full refresh over bronze_transactions, then an incremental merge of the
     bronze_arrivals batch read as a file stream."""
-    tables = _fresh_tables(spark, "incremental")
+    tables = MedallionTables(run_folder(spark, "incremental"), silver_buckets)
     medallion.refresh(spark, bronze(spark, data_dir), tables)
     incremental.refresh_incremental(
         spark,
@@ -386,6 +391,12 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return medallion.read_silver(spark, _refreshed_then_merged(spark, data_dir))
 
 
+def clustered_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after the same merge, kept clustered by transaction id so that merges don't shuffle its ids."""
+    buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    return medallion.read_silver(spark, _refreshed_then_merged(spark, data_dir, buckets))
+
+
 def incremental_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold hourly after the incremental merge."""
     return medallion.read_gold_hourly(spark, _refreshed_then_merged(spark, data_dir))

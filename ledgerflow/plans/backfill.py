@@ -68,6 +68,6 @@ def backfill(spark: SparkSession, bronze: DataFrame, tables: MedallionTables, st
     )
     content = winners.where(F.col(PARTITION).isin(*[F.lit(d) for d in dates])).unionByName(kept)
     stage_dates(spark, content, dates, staging)
-    publish_dates(spark, tables.silver, _STORED, staging)
+    publish_dates(spark, tables.silver, _STORED, staging, tables.clustered_silver)
     refresh_gold_dates(spark, tables, dates)
     remove_staged(spark, staging)

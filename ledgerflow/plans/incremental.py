@@ -102,7 +102,7 @@ def merge_batch(
     if staged_dates(spark, staging) is None:
         _plan_merge(spark, batch, tables, batch_id, source, staging, log_figures)
     stored = read_silver(spark, tables, with_partition=True).schema
-    dates = publish_dates(spark, tables.silver, stored, staging)
+    dates = publish_dates(spark, tables.silver, stored, staging, tables.clustered_silver)
     refresh_gold_dates(spark, tables, dates)
     if log_figures and dates:
         restatements.log_figures(spark, tables, staging, source, batch_id)

@@ -30,6 +30,7 @@ from ledgerflow.plans.medallion import (
     with_event_date,
     write_gold_totals,
 )
+from ledgerflow.sources.clustered import ClusteredTable
 from ledgerflow.sources.tables import read_table, write_table
 
 
@@ -46,17 +47,26 @@ def stage_dates(spark: SparkSession, content: DataFrame, dates: Iterable[dt.date
     write_table(listed.coalesce(1), f"{staging}/dates")
 
 
-def publish_dates(spark: SparkSession, table: str, schema: T.StructType, staging: str) -> list[dt.date]:
+def publish_dates(
+    spark: SparkSession, table: str, schema: T.StructType, staging: str, clustered: ClusteredTable | None = None
+) -> list[dt.date]:
     """Make the staged dates of `table` hold exactly what was staged; other dates keep their files.
 
     Publishing the same staged copy again gives the same table, also after a
-    stop between any two writes. Returns the dates.
+    stop between any two writes. `clustered` takes the place of `table` if given. Returns the dates.
     """
     dates = staged_dates(spark, staging)
     if not dates:
         return []
     rows = read_table(spark, f"{staging}/rows", schema)
     written = set(collect_dates(rows))
+    if clustered:
+        if written:
+            clustered.replace_partitions(rows)
+        for d in dates:
+            if d not in written:
+                clustered.empty_partition(spark, d)
+        return dates
     if written:
         write_table(rows, table, partition_by=(PARTITION,), dynamic=True)
     empty = rows.drop(PARTITION).limit(0)

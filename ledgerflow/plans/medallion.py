@@ -22,6 +22,7 @@ from ledgerflow import schemas
 from ledgerflow.functions.timecols import utc_date
 from ledgerflow.operators.aggregates import hourly_totals, roll_up_hours
 from ledgerflow.plans.silver import to_silver
+from ledgerflow.sources.clustered import ClusteredTable
 from ledgerflow.sources.tables import read_table, write_table
 
 PARTITION = "event_date"
@@ -32,14 +33,25 @@ _HOURLY_STORED = T.StructType([*schemas.GOLD_HOURLY.fields, T.StructField(PARTIT
 
 @dataclass(frozen=True)
 class MedallionTables:
-    """Locations of the Silver and Gold tables under one root folder."""
+    """Locations of the Silver and Gold tables under one root folder.
+
+    With `silver_buckets`, Silver is also clustered by transaction id, in that many parts
+    a date. Merges then find and replace survivors without shuffling it.
+    """
 
     root: str
+    silver_buckets: int = 0
 
     @property
     def silver(self) -> str:
         return f"{self.root}/silver"
 
+    @property
+    def clustered_silver(self) -> ClusteredTable | None:
+        if not self.silver_buckets:
+            return None
+        return ClusteredTable(self.silver, _SILVER_STORED, PARTITION, "transaction_id", self.silver_buckets)
+
     @property
     def gold_totals(self) -> str:
         return f"{self.root}/gold_totals"
@@ -70,7 +82,8 @@ def with_event_date(df: DataFrame, ts: str = "timestamp") -> DataFrame:
 
 def read_silver(spark: SparkSession, tables: MedallionTables, with_partition: bool = False) -> DataFrame:
     """Silver as written (empty if it was never written)."""
-    df = read_table(spark, tables.silver, _SILVER_STORED, missing_ok=True)
+    clustered = tables.clustered_silver
+    df = clustered.read(spark) if clustered else read_table(spark, tables.silver, _SILVER_STORED, missing_ok=True)
     return df if with_partition else df.select(*schemas.SILVER_COLUMNS)
 
 
@@ -98,9 +111,12 @@ def by_date(df: DataFrame) -> DataFrame:
 
 def write_silver(silver: DataFrame, tables: MedallionTables) -> None:
     """Replace Silver with `silver` (five columns), partitioned by event date
-    into files of the advisory size."""
+    into files of the advisory size, or into the buckets asked for."""
     rows = with_event_date(silver.select(*schemas.SILVER_COLUMNS))
-    write_table(by_date(rows), tables.silver, partition_by=(PARTITION,))
+    if tables.clustered_silver:
+        tables.clustered_silver.replace(rows)
+    else:
+        write_table(by_date(rows), tables.silver, partition_by=(PARTITION,))
 
 
 def write_gold(spark: SparkSession, tables: MedallionTables) -> None:
