@@ -51,6 +51,7 @@ COLUMNS = {
     "messages_to_silver": SILVER,
     "messages_to_gold_hourly": GOLD_HOURLY,
     "incremental_refresh": SILVER,
+    "clustered_incremental_refresh": SILVER,
     "incremental_gold_hourly": GOLD_HOURLY,
     "incremental_gold_totals": GOLD_TOTALS,
     "incremental_touched_dates": "event_date date, ids bigint",
