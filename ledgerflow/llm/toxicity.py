@@ -27,8 +27,10 @@ LEAST_DOCUMENTS = 5
 LEAST_ODDS = 4
 #: Steps of the automaton that are remembered at a time.
 REMEMBERED_STEPS = 100_000
-#: Entries this short must match exactly; one edit would turn them into other words.
+#: Entries with fewer letters must match exactly; one edit would turn them into other words.
 MIN_FUZZY_LETTERS = 5
+#: An edit in the first letter makes another word more often, so it takes a longer entry.
+MIN_FIRST_LETTER_EDIT = 6
 CONTEXT_WORDS = 12
 
 REPORTING = frozenset("said says called quote quoted wrote word term insult meaning sagte dit dijo".split())
@@ -45,15 +47,16 @@ def plain_word(word: str) -> str:
     return word if word.isalpha() else _EDGES.sub("", word)
 
 
-BEGUN = -1
+#: How a state of the automaton got to a node: past a matched beginning, without an edit, by one, by one in the first letter.
+BEGUN, EXACT, EDITED, EDITED_FIRST = -1, 0, 1, 2
+LEAST_LETTERS = {EXACT: 0, EDITED: MIN_FUZZY_LETTERS, EDITED_FIRST: MIN_FIRST_LETTER_EDIT}
 
 
 class FuzzyLexicon:
     """Lexicon entries within one edit of a word; an entry that ends in ``*`` stands for every word that begins so.
 
-    States of the automaton are sets of (trie node, edits so far), with BEGUN for
-    the edits once a word has gone past a matched beginning. They are built when
-    first reached and remembered, so most words cost a few lookups.
+    States of the automaton are sets of (trie node, how it was reached). They are
+    built when first reached and remembered, so most words cost a few lookups.
     """
 
     def __init__(self, entries: dict[str, float]):
@@ -74,34 +77,35 @@ class FuzzyLexicon:
                 node = self.children[node][letter]
                 self.longest[node] = max(self.longest[node], len(letters) * (entry[-1] != "*"))
             (self.beginnings if entry[-1] == "*" else self.ends)[node] = number
+        self.longest[0] = max(self.longest)
         self.start = self._closed({(0, 0)})
         self.steps: dict[tuple[frozenset, str], frozenset] = {}
         self.known: dict[str, tuple[int, int] | None] = {}
 
+    def _edited(self, node: int, target: int) -> set[tuple[int, int]]:
+        """`target` as reached by an edit at `node`, if an entry below it is long enough for one."""
+        how = EDITED if node else EDITED_FIRST
+        return {(target, how)} if self.longest[target] >= LEAST_LETTERS[how] else set()
+
     def _closed(self, state: set) -> frozenset:
         """Add what is reached by leaving out letters of the entry. Only words, not beginnings, may be misspelled."""
-        skipped = {
-            (child, 1)
-            for node, edits in state
-            if edits == 0 and node
-            for child in self.children[node].values()
-            if self.longest[child] >= MIN_FUZZY_LETTERS
-        }
-        return frozenset(state | skipped)
+        closed = set(state)
+        for node, how in state:
+            if how == EXACT:
+                closed.update(*(self._edited(node, child) for child in self.children[node].values()))
+        return frozenset(closed)
 
     def _step(self, state: frozenset, letter: str) -> frozenset:
         after = set()
-        for node, edits in state:
-            if edits <= 0 and node in self.beginnings:
+        for node, how in state:
+            if how in (BEGUN, EXACT) and node in self.beginnings:
                 after.add((node, BEGUN))  # a word beginning stays matched
-            if edits == BEGUN:
+            if how == BEGUN:
                 continue
             if letter in self.children[node]:
-                after.add((self.children[node][letter], edits))
-            if edits == 0 and node:  # the first letter has to be right
-                if self.longest[node] >= MIN_FUZZY_LETTERS:
-                    after.add((node, 1))  # a letter too many
-                after |= {(c, 1) for c in self.children[node].values() if self.longest[c] >= MIN_FUZZY_LETTERS}
+                after.add((self.children[node][letter], how))
+            if how == EXACT:  # a letter too many, or a wrong one
+                after.update(*(self._edited(node, n) for n in (node, *self.children[node].values())))
         return self._closed(after)
 
     def match(self, word: str) -> tuple[int, int] | None:
@@ -116,8 +120,10 @@ class FuzzyLexicon:
             state = self.steps[key]
             if not state:
                 return None
-        hits = [(0, self.beginnings[node]) for node, edits in state if edits <= 0 and node in self.beginnings]
-        hits += [(edits, self.ends[node]) for node, edits in state if edits != BEGUN and node in self.ends]
+        hits = [(0, self.beginnings[n]) for n, how in state if how in (BEGUN, EXACT) and n in self.beginnings]
+        for node, how in state:
+            if how != BEGUN and node in self.ends and len(self.entries[self.ends[node]]) >= LEAST_LETTERS[how]:
+                hits.append((int(how != EXACT), self.ends[node]))
         if not hits:
             return None
         edits, entry = min(hits)

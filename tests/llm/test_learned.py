@@ -43,7 +43,7 @@ def test_one_edit_is_found_and_more_are_not():
     for _ in range(2000):
         word = list("goblin")
         for _ in range(rng.randrange(3)):
-            at = rng.randrange(1, len(word))
+            at = rng.randrange(len(word))
             word[at : at + rng.randrange(2)] = rng.choice(["", rng.choice(letters)])
         word = "".join(word)
         hit = lexicon.match(word)
@@ -51,6 +51,26 @@ def test_one_edit_is_found_and_more_are_not():
     assert lexicon.match("imp") == (1, 0) and lexicon.match("imps") is None and lexicon.match("trollish") == (2, 0)
 
 
+def test_short_entries_allow_fewer_edits_also_beside_longer_ones():
+    entries = ["imp", "impis", "impish", "goblin", "gobli", "gob"]  # made-up insults
+    lexicon = toxicity.FuzzyLexicon(dict.fromkeys(entries, 1.0))
+
+    def allowed(word, entry):
+        later = word[:1] == entry[0] and edits(word[1:], entry[1:]) <= 1
+        return word == entry or len(entry) >= 5 and later or len(entry) >= 6 and edits(word, entry) <= 1
+
+    rng = random.Random(2)
+    for _ in range(3000):
+        word = list(rng.choice(entries))
+        for _ in range(rng.randrange(3)):
+            at = rng.randrange(len(word) + 1)
+            word[at : at + rng.randrange(2)] = rng.choice(["", rng.choice("gobimpshlnx")])
+        word = "".join(word)
+        hit = lexicon.match(word)
+        assert (hit is not None) == any(allowed(word, e) for e in entries), word
+        assert hit is None or allowed(word, entries[hit[0]]) and hit[1] == edits(word, entries[hit[0]]), word
+
+
 def test_words_stay_beside_their_beginnings(spark):
     lexicon = toxicity.FuzzyLexicon({"gobli*": 1.0, "goblin": 1.0, "troll*": 1.0, "troll": 1.0})  # made-up insults
     assert lexicon.match("goblet") is None and lexicon.match("goblixn") == (0, 0)
