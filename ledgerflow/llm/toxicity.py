@@ -37,6 +37,7 @@ REPORTING = frozenset("said says called quote quoted wrote word term insult mean
 QUOTES = frozenset("\"'“”„«»‘’")
 #: A quotation that isn't closed within this many words counts as a stray mark.
 QUOTED_WORDS = 60
+_QUOTE = re.compile(f"[{''.join(QUOTES)}]")
 _EDGES = re.compile(r"^\W+|\W+$")
 SCHEMA = "doc_id long, features array<double>"
 
@@ -143,7 +144,7 @@ def quoted_places(words: list[str]) -> set[int]:
     inside: set[int] = set()
     opened = None
     for at, word in enumerate(words):
-        if not QUOTES.isdisjoint(word):
+        if _QUOTE.search(word):
             if opened is None and word.lstrip("([")[:1] in QUOTES:
                 opened = at
             if opened is not None and word.rstrip(".,;:!?)]")[-1:] in QUOTES and len(word) > 1:
@@ -160,7 +161,7 @@ def features(text: str, lexicon: FuzzyLexicon) -> list[float]:
     words = text.split()
     hits = [(at, hit) for at, hit in enumerate(map(lexicon.find, words)) if hit]
     exact = fuzzy = quoted = 0.0
-    kinds, direct, inside = set(), [], quoted_places(words) if hits else set()
+    kinds, direct, inside = set(), [], quoted_places(words) if hits and _QUOTE.search(text) else set()
     for at, (entry, edits) in hits:
         weight = lexicon.weights[entry]
         before = words[max(0, at - 3) : at]
