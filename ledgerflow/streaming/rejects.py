@@ -30,11 +30,14 @@ def reject_counts(messages: DataFrame) -> DataFrame:
 
 
 def reject_counts_stream(messages: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start keeping `table` equal to the reject counts of everything seen so far."""
+    """Start keeping `table` equal to the reject counts of everything seen so far.
+
+    The counts are shuffled into one file, so that each state partition is still updated by a task of its own.
+    """
     writer = (
         reject_counts(messages)
         .writeStream.outputMode("complete")
-        .foreachBatch(lambda df, _: write_table(df.coalesce(1), table))
+        .foreachBatch(lambda df, _: write_table(df.repartition(1), table))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import jobs, schemas
 from ledgerflow.sources.messages import decode_messages, split_decoded
+from ledgerflow.sources.tables import stream_path
 from ledgerflow.streaming import ingest, medallion_stream, rejects
 
 
@@ -103,6 +104,27 @@ def test_reject_counts_do_not_depend_on_batches_or_restarts(spark, request, tmp_
     assert jobs.stream_reject_counts(spark, data_dir).exceptAll(expected).count() == 0
 
 
+def _most_tasks(spark, query):
+    """The largest number of tasks in any stage that the query ran."""
+    tracker = spark.sparkContext.statusTracker()
+    jobs_run = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(str(query.runId))]
+    return max(tracker.getStageInfo(s).numTasks for job in jobs_run for s in job.stageIds)
+
+
+def test_running_tables_are_updated_by_a_task_per_state_partition(spark, sf001, tmp_path):
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    messages = ingest.message_stream(spark, stream_path(sf001, jobs.MESSAGES))
+    counts = rejects.reject_counts_stream(messages, str(tmp_path / "counts"), str(tmp_path / "ck"))
+    counts.awaitTermination()
+    assert _most_tasks(spark, counts) == partitions
+
+    tables = medallion_stream.StreamTables(str(tmp_path / "out"))
+    spark.read.parquet(f"{sf001}/bronze_transactions.parquet").select(*schemas.SILVER_COLUMNS).coalesce(1).write.parquet(tables.silver)
+    totals = medallion_stream.start_gold_totals(spark, tables)
+    totals.awaitTermination()
+    assert _most_tasks(spark, totals) == partitions
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_stream_from_messages_keeps_one_row_per_id(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
