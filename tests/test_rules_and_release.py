@@ -68,6 +68,23 @@ def test_a_rule_set_without_rules_holds_nothing_back(spark):
     assert [tuple(r) for r in empty.report().collect()] == [(1, "passed", 0, 0), (2, "passed", 0, 0)]
 
 
+def _widest_grouping(plan):
+    """The most columns that any grouping by key in an optimized plan puts out."""
+    inputs = [plan.children().apply(i) for i in range(plan.children().size())]
+    keyed = plan.nodeName() == "Aggregate" and plan.groupingExpressions().nonEmpty()
+    return max([plan.output().size() if keyed else 0, *map(_widest_grouping, inputs)])
+
+
+def test_rows_are_grouped_in_little_room_however_many_rules(spark):
+    many = [Rule(i, "at_most", "amount", float(i)) for i in range(130)] + [Rule(200, "unique", "account_id")]
+    few, all_rules = (rule_sets.check_rules(frame(spark, HISTORY), r).report() for r in (many[:2], many))
+    widths = [_widest_grouping(r._jdf.queryExecution().optimizedPlan()) for r in (few, all_rules)]
+    assert widths[1] <= widths[0] + 4
+    failing = {i: [r[0] for r in HISTORY if r[2] is None or not r[2] <= i] for i in range(130)}
+    got = {r.rule_id: (r.failed_rows, r.failed_ids) for r in all_rules.collect()}
+    assert {i: got[i] for i in failing} == {i: (len(ids), len(set(ids))) for i, ids in failing.items()}
+
+
 def test_audit_names_missing_extra_and_wrongly_typed_columns(spark):
     table = spark.createDataFrame([("a", 1, None, "x"), (None, 2, None, "y")], "transaction_type string, total_transactions int, `odd.name` double, Total_Amount string")
     found = {r.column_name: tuple(r)[2:] for r in contracts.audit_columns(table, schemas.DECLARED_TABLES["gold_hourly"], "t").collect()}
