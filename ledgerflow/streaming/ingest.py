@@ -15,6 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +26,8 @@ from ledgerflow.sources.tables import read_table, write_table
 BATCH = "batch_id"
 # Folder in Bronze for compacted copies of its batches; the underscore hides it from plain readers and streams.
 COMPACTED = "_compacted"
+# Messages of one micro-batch that share a file.
+LANDED_FILE_ROWS = 200_000
 
 REJECTS = T.StructType([
     T.StructField("message_id", T.LongType()),
@@ -59,19 +62,23 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Start the ingest of a message stream into Bronze and the reject table.
 
+    Messages are dealt out evenly before they are decoded, as a large file may be readable by one task only.
+    They are counted once decoded, so that a small micro-batch still lands in one file.
     `landed` is called with each Bronze folder that was written.
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        decoded = batch.persist()
-        accepted, rejected = split_decoded(decoded)
+        dealt = batch.withColumn("__place", F.monotonically_increasing_id()).repartition("__place").drop("__place")
+        decoded = decode_messages(dealt).persist()
+        files = decoded.count() // LANDED_FILE_ROWS + 1
+        accepted, rejected = split_decoded(decoded.coalesce(files))
         write_table(accepted, f"{bronze}/{BATCH}={batch_id}")
         write_table(rejected, f"{rejects}/{BATCH}={batch_id}")
         decoded.unpersist()
         if landed:
             landed(f"{bronze}/{BATCH}={batch_id}")
 
-    writer = decode_messages(messages).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     else:

@@ -125,6 +125,15 @@ def test_running_tables_are_updated_by_a_task_per_state_partition(spark, sf001,
     assert _most_tasks(spark, totals) == partitions
 
 
+def test_one_file_of_messages_is_decoded_by_many_tasks_and_lands_in_one_file(spark, sf001, tmp_path):
+    jobs.messages(spark, sf001).coalesce(1).write.parquet(str(tmp_path / "messages"))
+    stream = ingest.message_stream(spark, str(tmp_path / "messages"))
+    query = ingest.ingest_stream(stream, str(tmp_path / "bronze"), str(tmp_path / "rejects"), str(tmp_path / "ck"))
+    query.awaitTermination()
+    assert _most_tasks(spark, query) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(list((tmp_path / "bronze").glob("*/*.parquet"))) == 1
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_stream_from_messages_keeps_one_row_per_id(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
